@@ -48,7 +48,7 @@ def parse_mdy_date(c: Column, pattern: str = "M/d/yyyy") -> Column:
     patterns are handed to Spark's strict parser as they are; the pattern is
     never guessed.
     """
-    parsed = F.try_to_date(c, F.lit(pattern))
+    parsed = F.try_to_date(c, pattern)
     if pattern == "M/d/yyyy":
         return F.when(c.rlike(MDY_PATTERN), parsed)
     return parsed
