@@ -114,10 +114,16 @@ class _Design:
         n_seas = sum(2 * self.s.order(n) for n in SEASONALITIES)
         return np.concatenate([w, np.full(n_seas, self.s.seasonality_penalty)])
 
-    def evaluate(self, theta: np.ndarray, t_days: np.ndarray, cap_s: float | None):
-        """Scaled prediction and its Jacobian with respect to ``theta``."""
-        xg = self.trend_columns(t_days)
-        xs = self.seasonal_columns(t_days)
+    def columns(self, t_days: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return self.trend_columns(t_days), self.seasonal_columns(t_days)
+
+    def evaluate(self, theta: np.ndarray, t_days: np.ndarray, cap_s: float | None, cols=None):
+        """Scaled prediction and its Jacobian with respect to ``theta``.
+
+        ``cols`` are the design columns at ``t_days`` when already built; the
+        fit builds them once and reuses them in every iteration.
+        """
+        xg, xs = cols if cols is not None else self.columns(t_days)
         bg, bs = theta[: xg.shape[1]], theta[xg.shape[1]:]
         u = xg @ bg
         if self.s.growth == "logistic":
@@ -170,8 +176,10 @@ def fit(t_days: np.ndarray, y: np.ndarray, settings: Settings, cap: float | None
         xg = design.trend_columns(t_days)
         theta[:n_trend] = np.linalg.lstsq(xg, ys, rcond=None)[0]
 
+    cols = design.columns(t_days)
+
     def objective(th):
-        pred, jac = design.evaluate(th, t_days, cap_s)
+        pred, jac = design.evaluate(th, t_days, cap_s, cols)
         r = ys - pred
         return float(r @ r + (lam * th) @ th), r, jac
 
@@ -179,7 +187,11 @@ def fit(t_days: np.ndarray, y: np.ndarray, settings: Settings, cap: float | None
     mu = 0.0 if _linear(settings) else 1e-3
     for _ in range(max_iter):
         a = jac.T @ jac + np.diag(lam + mu)
-        step = np.linalg.lstsq(a, jac.T @ r - lam * theta, rcond=None)[0]
+        rhs = jac.T @ r - lam * theta
+        try:
+            step = np.linalg.solve(a, rhs)
+        except np.linalg.LinAlgError:
+            step = np.linalg.lstsq(a, rhs, rcond=None)[0]
         cand = theta + step
         c_obj, c_r, c_jac = objective(cand)
         if c_obj <= obj:

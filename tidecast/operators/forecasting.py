@@ -41,7 +41,7 @@ from pyspark.sql.types import (
 )
 
 from tidecast.functions.cleaning import is_finite
-from tidecast.models import arima, seasonal_trend
+from tidecast.models import arima, seasonal_trend, single_threaded_blas
 from tidecast.models.seasonal_trend import Settings
 
 ARIMA = "arima"
@@ -193,6 +193,7 @@ def fit_seasonal_trend(
     params = {n: getattr(settings, n) for n in asdict(settings)}
 
     def fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
+        single_threaded_blas()
         key = _key_row(pdf, k)
         obs = _observed(pdf)
         if len(obs) < min_obs:
@@ -271,6 +272,7 @@ def fit_arima_periods(
     schema = _schema(series, k, [StructField("period", IntegerType()), *MODEL_FIELDS, StructField("val_rmse", DoubleType())])
 
     def fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
+        single_threaded_blas()
         key = _key_row(pdf, k)
         m = int(pdf["period"].iloc[0])
         obs = _observed(pdf)
@@ -362,6 +364,7 @@ def predict(
     schema = _schema(frame, k, [StructField("family", StringType()), *PREDICTION_FIELDS])
 
     def predict_group(fr: pd.DataFrame, md: pd.DataFrame) -> pd.DataFrame:
+        single_threaded_blas()
         if fr.empty or md.empty:
             return _frame([], schema)
         model = md.iloc[0].to_dict()
@@ -428,6 +431,7 @@ def backtest(
     schema = _schema(series, k, BACKTEST_FIELDS)
 
     def run_group(pdf: pd.DataFrame) -> pd.DataFrame:
+        single_threaded_blas()
         key = _key_row(pdf, k)
         m = int(pdf["period"].iloc[0]) if "period" in pdf.columns else None
         obs = _observed(pdf)
@@ -526,6 +530,7 @@ def score_candidates(
     schema = _schema(candidates, k, [*TRIAL_FIELDS, *[StructField(p, StringType()) for p in params]])
 
     def score_group(data: pd.DataFrame, cands: pd.DataFrame) -> pd.DataFrame:
+        single_threaded_blas()
         if cands.empty:
             return _frame([], schema)
         key = _key_row(cands, k)

@@ -12,6 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidecast.models import single_threaded_blas
 from tidecast.models.seasonal_trend import Settings
 from tidecast.operators import forecasting as fc
 from tidecast.operators import series
@@ -151,6 +152,7 @@ def fit_with_settings(train: DataFrame, settings_table: DataFrame, keys: list[st
     params = list(PARAMETERS)
 
     def fit_group(data: pd.DataFrame, chosen: pd.DataFrame) -> pd.DataFrame:
+        single_threaded_blas()
         if data.empty or chosen.empty:
             return fc._frame([], schema)
         key = fc._key_row(data, keys)
