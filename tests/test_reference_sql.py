@@ -1,0 +1,45 @@
+"""Each query against its DuckDB statement over the same tables.
+
+Run on the smallest scale and on the copy of the tables with nulls,
+repeated rows and repeated keys.
+"""
+
+from __future__ import annotations
+
+import pytest
+
+from conftest import assert_frames_match, duck, spark_rows
+from tidecast.plans import feed_jobs, forecast_jobs, run_jobs, series_jobs, stream_jobs, table_jobs
+
+CASES = {
+    "cast_measurement": (series_jobs.cast_measurement, series_jobs.CAST_MEASUREMENT_SQL),
+    "parse_date": (series_jobs.parse_date, series_jobs.PARSE_DATE_SQL),
+    "calendar_features": (series_jobs.calendar_features, series_jobs.CALENDAR_FEATURES_SQL),
+    "mean_by_time": (series_jobs.mean_by_time, series_jobs.MEAN_BY_TIME_SQL),
+    "time_bounds": (series_jobs.time_bounds, series_jobs.TIME_BOUNDS_SQL),
+    "holdout_split": (series_jobs.holdout_split, series_jobs.HOLDOUT_SPLIT_SQL),
+    "monthly_series": (series_jobs.monthly_series, series_jobs.MONTHLY_SERIES_SQL),
+    "current_sensors": (series_jobs.current_sensors, series_jobs.CURRENT_SENSORS_SQL),
+    "rmse": (forecast_jobs.rmse, forecast_jobs.RMSE_SQL),
+    "current_forecast": (forecast_jobs.current_forecast, forecast_jobs.CURRENT_FORECAST_SQL),
+    "trial_summary": (run_jobs.trial_summary, run_jobs.TRIAL_SUMMARY_SQL),
+    "best_trial": (run_jobs.best_trial, run_jobs.BEST_TRIAL_SQL),
+    "hourly_series": (feed_jobs.hourly_series, feed_jobs.HOURLY_SERIES_SQL),
+    "feed_sequence_gaps": (feed_jobs.feed_sequence_gaps, feed_jobs.FEED_SEQUENCE_GAPS_SQL),
+    "upsert_clean_series": (table_jobs.upsert_clean_series, stream_jobs.STREAM_UPSERT_CLEAN_SERIES_SQL),
+    "stream_ingest_readings": (stream_jobs.stream_ingest_readings, stream_jobs.STREAM_INGEST_READINGS_SQL),
+    "stream_upsert_clean_series": (stream_jobs.stream_upsert_clean_series, stream_jobs.STREAM_UPSERT_CLEAN_SERIES_SQL),
+    "stream_feed_dedupe": (stream_jobs.stream_feed_dedupe, stream_jobs.STREAM_FEED_DEDUPE_SQL),
+    "stream_hourly_series": (stream_jobs.stream_hourly_series, stream_jobs.STREAM_HOURLY_SERIES_SQL),
+    "stream_forecast_accuracy": (stream_jobs.stream_forecast_accuracy, stream_jobs.STREAM_FORECAST_ACCURACY_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+@pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
+def test_query_matches_reference_sql(spark, request, name, tables):
+    tables_dir = request.getfixturevalue(tables)
+    job, sql = CASES[name]
+    actual = spark_rows(job(spark, tables_dir))
+    expected = duck(sql, tables_dir)
+    assert_frames_match(actual, expected)

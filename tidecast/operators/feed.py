@@ -28,11 +28,23 @@ def utc_day(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
+def delivered_value() -> Column:
+    """The value of a message: that of its earliest copy carrying one.
+
+    Copies of a message normally agree, but a copy can arrive with the value
+    missing; a later copy that carries it fills the gap.
+    """
+    v = F.col("value")
+    return F.min_by(v, F.when(v.isNotNull(), F.col("arrived_at"))).alias("value")
+
+
 def first_arrivals(feed: DataFrame) -> DataFrame:
     """One row per message with its earliest arrival (partial aggregation)."""
     return feed.groupBy("message_id").agg(
-        *[F.first(c).alias(c) for c in MESSAGE_FIELDS], F.min("arrived_at").alias("arrived_at")
-    )
+        *[F.min(c).alias(c) for c in ("sensor_id", "seq", "event_ts")],
+        delivered_value(),
+        F.min("arrived_at").alias("arrived_at"),
+    ).select("message_id", *MESSAGE_FIELDS, "arrived_at")
 
 
 def hourly_series(messages: DataFrame) -> DataFrame:

@@ -25,3 +25,25 @@ def feed_sequence_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hourly_future_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     hours = table(spark, tables_dir, "sensor_feed").select("sensor_id", feed.utc_hour(F.col("event_ts")).alias("hour"))
     return series.future_frame(hours, ["sensor_id"], 24, "hour", time_col="hour")
+
+
+# Reference statements in DuckDB SQL over the same tables, used by the tests.
+
+# Each message once, with its earliest arrival.
+FIRST_ARRIVALS_SQL = """
+SELECT message_id, min(sensor_id) AS sensor_id, min(seq) AS seq, min(event_ts) AS event_ts,
+       arg_min(value, arrived_at) AS value, min(arrived_at) AS arrived_at
+FROM sensor_feed GROUP BY message_id
+"""
+
+HOURLY_SERIES_SQL = f"""
+SELECT sensor_id, date_trunc('hour', event_ts) AS hour, count(*) AS n,
+       avg(CASE WHEN isfinite(value) THEN value END) AS y
+FROM ({FIRST_ARRIVALS_SQL}) GROUP BY ALL
+"""
+
+FEED_SEQUENCE_GAPS_SQL = """
+SELECT sensor_id, min(seq) AS min_seq, max(seq) AS max_seq, count(DISTINCT seq) AS distinct_seq,
+       max(seq) - min(seq) + 1 - count(DISTINCT seq) AS missing, count(*) - count(DISTINCT message_id) AS copies
+FROM sensor_feed GROUP BY sensor_id
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidecast.operators import evaluate
 from tidecast.plans.common import KEYS, aligned, daily, forecasts
+from tidecast.plans.series_jobs import DAILY_SERIES_SQL
 
 
 def align_actuals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,3 +60,22 @@ def forecast_tail(spark: SparkSession, tables_dir: str) -> DataFrame:
 def history_forecast_overlay(spark: SparkSession, tables_dir: str) -> DataFrame:
     latest = evaluate.latest_run_forecast(forecasts(spark, tables_dir, require_yhat=False), "seasonal_trend", KEYS)
     return evaluate.history_forecast_overlay(daily(spark, tables_dir), latest, KEYS)
+
+
+# Reference statements in DuckDB SQL over the same tables, used by the tests.
+
+DISTINCT_FORECASTS_SQL = "SELECT DISTINCT * FROM forecast_log WHERE yhat IS NOT NULL"
+
+RMSE_SQL = f"""
+SELECT f.run_id, f.sensor_code, count(*) AS n, sqrt(avg((d.y - f.yhat) * (d.y - f.yhat))) AS rmse
+FROM ({DISTINCT_FORECASTS_SQL}) f JOIN ({DAILY_SERIES_SQL}) d ON f.sensor_code = d.sensor_code AND f.ds = d.ds
+WHERE isfinite(d.y)
+GROUP BY f.run_id, f.sensor_code
+"""
+
+CURRENT_FORECAST_SQL = f"""
+SELECT sensor_code, family, ds, run_id, made_at, yhat, yhat_lower, yhat_upper
+FROM (SELECT *, row_number() OVER (PARTITION BY sensor_code, family, ds ORDER BY made_at DESC, run_id DESC) AS rn
+      FROM ({DISTINCT_FORECASTS_SQL}))
+WHERE rn = 1
+"""

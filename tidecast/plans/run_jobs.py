@@ -57,3 +57,22 @@ def trial_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tpe_choice_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trials.choice_scores(_trials(spark, tables_dir))
+
+
+# Reference statements in DuckDB SQL over the same tables, used by the tests.
+
+TRIAL_SUMMARY_SQL = """
+SELECT parent_run_id, sensor_code, count(DISTINCT trial_no) AS trials,
+       count(DISTINCT CASE WHEN status = 'fail' THEN trial_no END) AS failed,
+       min(loss) AS best_loss, min(finished_at) AS first_finished, max(finished_at) AS last_finished
+FROM (SELECT DISTINCT * FROM tuning_trials)
+GROUP BY parent_run_id, sensor_code
+"""
+
+BEST_TRIAL_SQL = """
+SELECT parent_run_id, sensor_code, trial_no, seasonality_mode, growth, yearly_seasonality, weekly_seasonality,
+       daily_seasonality, loss
+FROM (SELECT *, row_number() OVER (PARTITION BY parent_run_id, sensor_code ORDER BY loss, trial_no) AS rn
+      FROM (SELECT DISTINCT * FROM tuning_trials) WHERE status = 'ok' AND loss IS NOT NULL)
+WHERE rn = 1
+"""

@@ -148,3 +148,63 @@ def load_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     }
     return load(spark, config)
 
+
+
+# Reference statements of some of these queries in DuckDB SQL over the same
+# tables (one view per table), used by the tests as an independent check.
+
+# Line values: trimmed value text read as a plain decimal ('NaN' is NaN), date
+# text read as M/d/yyyy with one- or two-digit month and day, real dates only.
+CLEAN_LINE_VALUES_SQL = r"""
+SELECT source_file, line_no, sensor_code, obs_date, obs_value, remarks, ingested_at,
+       CASE WHEN regexp_matches(v, '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(v AS DOUBLE)
+            WHEN v = 'NaN' THEN 'NaN'::DOUBLE END AS measurement,
+       CASE WHEN regexp_matches(obs_date, '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$')
+            THEN CAST(try_strptime(obs_date, '%m/%d/%Y') AS DATE) END AS date
+FROM (SELECT *, regexp_replace(obs_value, '^\s+|\s+$', '', 'g') AS v FROM readings)
+"""
+
+# The daily series: distinct lines, dated ones, mean of finite values per sensor and date.
+DAILY_SERIES_SQL = f"""
+SELECT sensor_code, date AS ds, avg(CASE WHEN isfinite(measurement) THEN measurement END) AS y
+FROM (SELECT DISTINCT * FROM ({CLEAN_LINE_VALUES_SQL}))
+WHERE date IS NOT NULL
+GROUP BY sensor_code, date
+"""
+
+CAST_MEASUREMENT_SQL = f"SELECT source_file, line_no, obs_value, measurement FROM ({CLEAN_LINE_VALUES_SQL})"
+
+PARSE_DATE_SQL = f"SELECT source_file, line_no, obs_date, date FROM ({CLEAN_LINE_VALUES_SQL})"
+
+CALENDAR_FEATURES_SQL = f"""
+SELECT source_file, line_no, date,
+       CAST(dayofyear(date) AS INTEGER) AS day_of_year, CAST(quarter(date) AS INTEGER) AS quarter,
+       CAST(month(date) AS INTEGER) AS month, CAST(year(date) AS INTEGER) AS year
+FROM ({CLEAN_LINE_VALUES_SQL})
+"""
+
+MEAN_BY_TIME_SQL = DAILY_SERIES_SQL
+
+TIME_BOUNDS_SQL = f"""
+SELECT sensor_code, min(ds) AS ds_min, max(ds) AS ds_max, count(*) AS n_obs
+FROM ({DAILY_SERIES_SQL}) WHERE y IS NOT NULL GROUP BY sensor_code
+"""
+
+HOLDOUT_SPLIT_SQL = f"""
+SELECT sensor_code, ds, y, row_number() OVER (PARTITION BY sensor_code ORDER BY ds DESC) <= 30 AS is_test
+FROM ({DAILY_SERIES_SQL}) WHERE y IS NOT NULL
+"""
+
+MONTHLY_SERIES_SQL = f"""
+SELECT sensor_code, CAST(date_trunc('month', ds) AS DATE) AS month, avg(y) AS y, count(*) AS n_days
+FROM ({DAILY_SERIES_SQL}) WHERE y IS NOT NULL GROUP BY ALL
+"""
+
+CURRENT_SENSORS_SQL = """
+SELECT sensor_code, sensor_id, site_name, region, latitude, longitude, elevation_m, installed_on, retired_on,
+       value_cap, updated_at, n_rows
+FROM (SELECT *, row_number() OVER (PARTITION BY sensor_code ORDER BY updated_at DESC, sensor_id DESC) AS rn,
+             count(*) OVER (PARTITION BY sensor_code) AS n_rows
+      FROM sensors)
+WHERE rn = 1
+"""

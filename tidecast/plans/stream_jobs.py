@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidecast.plans.common import forecasts
+from tidecast.plans.feed_jobs import FIRST_ARRIVALS_SQL
+from tidecast.plans.forecast_jobs import DISTINCT_FORECASTS_SQL
+from tidecast.plans.series_jobs import CLEAN_LINE_VALUES_SQL, DAILY_SERIES_SQL
 from tidecast.sources.io import fresh_dir, table
 from tidecast.streaming import pipelines
 
@@ -52,3 +55,38 @@ def stream_feed_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_hourly_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     target, checkpoint = _folders(spark, "stream_hourly")
     return pipelines.hourly_series(_stream(spark, tables_dir, "sensor_feed"), target, checkpoint)
+
+
+# Reference statements in DuckDB SQL over the same tables, used by the tests:
+# the tables each stream should hold once all input has been read.
+
+STREAM_INGEST_READINGS_SQL = f"""
+SELECT DISTINCT source_file, line_no, sensor_code, date, measurement, remarks, ingested_at
+FROM ({CLEAN_LINE_VALUES_SQL})
+"""
+
+STREAM_UPSERT_CLEAN_SERIES_SQL = f"""
+SELECT sensor_code, date, measurement, ingested_at, source_file, line_no
+FROM (SELECT *, row_number() OVER (PARTITION BY sensor_code, date
+                                   ORDER BY ingested_at DESC, source_file DESC, line_no DESC) AS rn
+      FROM ({CLEAN_LINE_VALUES_SQL}) WHERE date IS NOT NULL)
+WHERE rn = 1
+"""
+
+STREAM_FEED_DEDUPE_SQL = FIRST_ARRIVALS_SQL
+
+STREAM_HOURLY_SERIES_SQL = f"""
+SELECT sensor_id, date_trunc('hour', event_ts) AS hour, count(*) AS n,
+       avg(CASE WHEN isfinite(value) THEN value END) AS y
+FROM ({FIRST_ARRIVALS_SQL})
+WHERE arrived_at <= date_trunc('hour', event_ts) + INTERVAL 49 HOUR
+GROUP BY ALL
+"""
+
+STREAM_FORECAST_ACCURACY_SQL = f"""
+SELECT f.sensor_code, f.family, count(*) AS n, sqrt(avg((d.y - f.yhat) * (d.y - f.yhat))) AS rmse,
+       avg(abs(d.y - f.yhat)) AS mae, max(f.ds) AS last_ds
+FROM ({DISTINCT_FORECASTS_SQL}) f JOIN ({DAILY_SERIES_SQL}) d ON f.sensor_code = d.sensor_code AND f.ds = d.ds
+WHERE isfinite(d.y)
+GROUP BY f.sensor_code, f.family
+"""

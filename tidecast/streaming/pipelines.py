@@ -8,15 +8,16 @@ so a stopped or failed query restarts where it left off.
 Two kinds of sink are used:
 
 * a file sink in append mode, which commits every micro-batch exactly once
-  through its metadata log (clean lines, de-duplicated messages);
+  through its metadata log (clean lines);
 * a batch log written by ``foreachBatch``: batch ``b`` writes only folder
   ``batch=b`` with dynamic partition overwrite, so a batch replayed after a
   restart rewrites the same folder with the same rows and nothing is counted
   twice. The current table is resolved from the log when read.
 
-De-duplication keeps the ids it has seen in the streaming state store
-(partitioned by id, checkpointed with the query), not by re-reading the
-target, so each batch costs in proportion to the batch.
+De-duplication keeps what it has seen in the streaming state store
+(partitioned by id, checkpointed with the query): the line ids for export
+lines, and the earliest arrival and value per message id for telemetry. It
+never re-reads the target, so each batch costs in proportion to the batch.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidecast.functions.cleaning import is_finite
-from tidecast.operators.feed import utc_hour
+from tidecast.operators.feed import first_arrivals, utc_hour
 from tidecast.operators.series import LINE_ID, clean_lines
 
 BATCH = "batch"
@@ -149,18 +150,19 @@ def dedupe_messages(feed: DataFrame, target: str, checkpoint: str) -> DataFrame:
     table holds the latest logged row per message, so a copy arriving later
     changes nothing.
     """
-    agg = feed.groupBy("message_id").agg(
-        *[F.min(c).alias(c) for c in ("sensor_id", "seq", "event_ts")],
-        F.min_by("value", "arrived_at").alias("value"),
-        F.min("arrived_at").alias("arrived_at"),
-    )
+    run_available(_message_updates(feed, target), checkpoint)
+    current = latest_per_key(read_log(feed.sparkSession, target), ["message_id"], MESSAGE_COLUMNS)
+    return current.select(*MESSAGE_COLUMNS)
+
+
+def _message_updates(feed: DataFrame, target: str):
+    """Stream writer logging, per batch, the messages whose aggregate changed."""
+    agg = first_arrivals(feed)
 
     def log(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, target, batch_id)
 
-    run_available(agg.writeStream.outputMode("update").foreachBatch(log), checkpoint)
-    current = latest_per_key(read_log(feed.sparkSession, target), ["message_id"], MESSAGE_COLUMNS)
-    return current.select(*MESSAGE_COLUMNS)
+    return agg.writeStream.outputMode("update").foreachBatch(log)
 
 
 def counts_within_lateness(hours: int = LATENESS_HOURS) -> Column:
@@ -172,27 +174,17 @@ def counts_within_lateness(hours: int = LATENESS_HOURS) -> Column:
 def hourly_series(feed: DataFrame, target: str, checkpoint: str, lateness_hours: int = LATENESS_HOURS) -> DataFrame:
     """Hourly count and mean value per sensor from messages within the lateness limit.
 
-    Late copies are dropped first, then each message id is kept once (its
-    copies share sensor, time and value, so any copy will do). Each batch
-    logs its partial counts and sums per sensor and hour; the table adds
-    them up.
+    Copies arriving after the limit are dropped first; a message counts if
+    any copy is left, which is exactly when its earliest arrival is within
+    the limit. The remaining copies are folded per message as in
+    :func:`dedupe_messages`, and the table aggregates the current messages
+    per sensor and UTC hour.
     """
+    run_available(_message_updates(feed.where(counts_within_lateness(lateness_hours)), target), checkpoint)
+    current = latest_per_key(read_log(feed.sparkSession, target), ["message_id"], MESSAGE_COLUMNS)
     v = F.col("value")
-    kept = feed.where(counts_within_lateness(lateness_hours)).dropDuplicates(["message_id"])
-
-    def log(batch: DataFrame, batch_id: int) -> None:
-        partial = batch.groupBy("sensor_id", utc_hour(F.col("event_ts")).alias("hour")).agg(
-            F.count(F.lit(1)).alias("n"),
-            F.sum(F.when(is_finite(v), v)).alias("s"),
-            F.count(F.when(is_finite(v), 1)).alias("c"),
-        )
-        write_batch(partial, target, batch_id)
-
-    run_available(kept.writeStream.foreachBatch(log), checkpoint)
-    return (
-        read_log(feed.sparkSession, target)
-        .groupBy("sensor_id", "hour")
-        .agg(F.sum("n").alias("n"), F.try_divide(F.sum("s"), F.sum("c")).alias("y"))
+    return current.groupBy("sensor_id", utc_hour(F.col("event_ts")).alias("hour")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg(F.when(is_finite(v), v)).alias("y")
     )
 
 
