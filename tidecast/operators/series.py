@@ -119,8 +119,15 @@ def mean_by_time(
 
 
 def daily_series(readings: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
-    """Raw export lines to the daily series ``keys..., ds, y``."""
-    lines = clean_lines(distinct_lines(readings)).select(*_keys(keys), "date", "measurement")
+    """Raw export lines to the daily series ``keys..., ds, y``.
+
+    Copies of a line are identical, so the lines are de-duplicated with a
+    plain ``distinct`` over the few columns the series needs: a hash
+    aggregate with no buffers, instead of a sort-based one carrying every
+    column of the line.
+    """
+    needed = [*LINE_ID, *[k for k in _keys(keys) if k not in LINE_ID], "obs_date", "obs_value"]
+    lines = clean_lines(readings.select(*needed).distinct()).select(*_keys(keys), "date", "measurement")
     return mean_by_time(lines, keys)
 
 
