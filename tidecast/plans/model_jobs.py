@@ -16,7 +16,7 @@ from tidecast.models import single_threaded_blas
 from tidecast.models.seasonal_trend import Settings
 from tidecast.operators import forecasting as fc
 from tidecast.operators import series
-from tidecast.operators.evaluate import metric_summary
+from tidecast.operators.evaluate import forecast_metrics, metric_summary
 from tidecast.operators.registry import current_sensors
 from tidecast.operators.series import join_on_keys
 from tidecast.operators.trials import PARAMETERS, best_trial
@@ -138,7 +138,10 @@ def seasonal_trend_tuning_run(spark: SparkSession, tables_dir: str) -> DataFrame
     loaded = scan_run_partition(spark, f"{root}/models", run_id)
     frame = series.future_frame(train.select(*KEYS, "ds"), KEYS, 2 * HORIZON, "day").where(F.col("is_future"))
     frame = frame.drop("is_future").join(s.select(*KEYS, "ds", "y"), on=[*KEYS, "ds"], how="left")
-    out = fc.predict(loaded, frame, KEYS, include_history=False)
+    write_run_partition(fc.predict(loaded, frame, KEYS, include_history=False), f"{root}/forecasts", run_id)
+    out = scan_run_partition(spark, f"{root}/forecasts", run_id)
+    scored = out.where(F.col("y").isNotNull() & F.col("yhat").isNotNull())
+    write_run_partition(forecast_metrics(scored, by=KEYS), f"{root}/holdout_metrics", run_id)
     return out.withColumn("run_id", F.lit(run_id))
 
 
