@@ -1,4 +1,4 @@
-"""Each query against its DuckDB statement over the same tables.
+"""Each query against its equivalent DuckDB statement over the same tables.
 
 Run on the smallest scale and on the copy of the tables with nulls,
 repeated rows and repeated keys.
@@ -37,7 +37,7 @@ CASES = {
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
-def test_query_matches_reference_sql(spark, request, name, tables):
+def test_query_matches_duckdb_statement(spark, request, name, tables):
     tables_dir = request.getfixturevalue(tables)
     job, sql = CASES[name]
     actual = spark_rows(job(spark, tables_dir))

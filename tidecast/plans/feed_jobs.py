@@ -27,7 +27,7 @@ def hourly_future_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series.future_frame(hours, ["sensor_id"], 24, "hour", time_col="hour")
 
 
-# Reference statements in DuckDB SQL over the same tables, used by the tests.
+# Equivalent statements in DuckDB SQL over the same tables, used by the tests.
 
 # Each message once, with its earliest arrival.
 FIRST_ARRIVALS_SQL = """

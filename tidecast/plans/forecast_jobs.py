@@ -62,7 +62,7 @@ def history_forecast_overlay(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluate.history_forecast_overlay(daily(spark, tables_dir), latest, KEYS)
 
 
-# Reference statements in DuckDB SQL over the same tables, used by the tests.
+# Equivalent statements in DuckDB SQL over the same tables, used by the tests.
 
 DISTINCT_FORECASTS_SQL = "SELECT DISTINCT * FROM forecast_log WHERE yhat IS NOT NULL"
 

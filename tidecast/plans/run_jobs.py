@@ -59,7 +59,7 @@ def tpe_choice_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trials.choice_scores(_trials(spark, tables_dir))
 
 
-# Reference statements in DuckDB SQL over the same tables, used by the tests.
+# Equivalent statements in DuckDB SQL over the same tables, used by the tests.
 
 TRIAL_SUMMARY_SQL = """
 SELECT parent_run_id, sensor_code, count(DISTINCT trial_no) AS trials,

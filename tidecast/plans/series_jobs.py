@@ -150,7 +150,7 @@ def load_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 
-# Reference statements of some of these queries in DuckDB SQL over the same
+# Equivalent statements of some of these queries in DuckDB SQL over the same
 # tables (one view per table), used by the tests as an independent check.
 
 # Line values: trimmed value text read as a plain decimal ('NaN' is NaN), date

@@ -57,7 +57,7 @@ def stream_hourly_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pipelines.hourly_series(_stream(spark, tables_dir, "sensor_feed"), target, checkpoint)
 
 
-# Reference statements in DuckDB SQL over the same tables, used by the tests:
+# Equivalent statements in DuckDB SQL over the same tables, used by the tests:
 # the tables each stream should hold once all input has been read.
 
 STREAM_INGEST_READINGS_SQL = f"""
