@@ -20,6 +20,16 @@ CASES = {
     "holdout_split": (series_jobs.holdout_split, series_jobs.HOLDOUT_SPLIT_SQL),
     "monthly_series": (series_jobs.monthly_series, series_jobs.MONTHLY_SERIES_SQL),
     "current_sensors": (series_jobs.current_sensors, series_jobs.CURRENT_SENSORS_SQL),
+    "series_head": (series_jobs.series_head, series_jobs.SERIES_HEAD_SQL),
+    "drop_warmup": (series_jobs.drop_warmup, series_jobs.DROP_WARMUP_SQL),
+    "future_frame": (series_jobs.future_frame, series_jobs.FUTURE_FRAME_SQL),
+    "trailing_range": (series_jobs.trailing_range, series_jobs.TRAILING_RANGE_SQL),
+    "gap_report": (series_jobs.gap_report, series_jobs.GAP_REPORT_SQL),
+    "align_actuals": (forecast_jobs.align_actuals, forecast_jobs.ALIGN_ACTUALS_SQL),
+    "forecast_tail": (forecast_jobs.forecast_tail, forecast_jobs.FORECAST_TAIL_SQL),
+    "interval_coverage_report": (forecast_jobs.interval_coverage_report, forecast_jobs.INTERVAL_COVERAGE_REPORT_SQL),
+    "forecast_horizon_accuracy": (forecast_jobs.forecast_horizon_accuracy, forecast_jobs.FORECAST_HORIZON_ACCURACY_SQL),
+    "late_arrivals_report": (feed_jobs.late_arrivals_report, feed_jobs.LATE_ARRIVALS_REPORT_SQL),
     "rmse": (forecast_jobs.rmse, forecast_jobs.RMSE_SQL),
     "current_forecast": (forecast_jobs.current_forecast, forecast_jobs.CURRENT_FORECAST_SQL),
     "trial_summary": (run_jobs.trial_summary, run_jobs.TRIAL_SUMMARY_SQL),

@@ -47,3 +47,10 @@ SELECT sensor_id, min(seq) AS min_seq, max(seq) AS max_seq, count(DISTINCT seq)
        max(seq) - min(seq) + 1 - count(DISTINCT seq) AS missing, count(*) - count(DISTINCT message_id) AS copies
 FROM sensor_feed GROUP BY sensor_id
 """
+
+LATE_ARRIVALS_REPORT_SQL = f"""
+SELECT sensor_id, CAST(event_ts AS DATE) AS day, count(*) AS messages,
+       count(*) FILTER (WHERE epoch_us(arrived_at) - epoch_us(event_ts) > 3600000000) AS late,
+       CAST(floor(max(epoch_us(arrived_at) - epoch_us(event_ts)) / 1000000) AS BIGINT) AS max_delay_s
+FROM ({FIRST_ARRIVALS_SQL}) GROUP BY ALL
+"""

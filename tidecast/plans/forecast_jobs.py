@@ -79,3 +79,32 @@ FROM (SELECT *, row_number() OVER (PARTITION BY sensor_code, family, ds ORDER BY
       FROM ({DISTINCT_FORECASTS_SQL}))
 WHERE rn = 1
 """
+
+ALIGNED_SQL = f"""
+SELECT f.run_id, f.sensor_code, f.family, f.ds, d.y, f.yhat, f.yhat_lower, f.yhat_upper, f.made_at
+FROM ({DISTINCT_FORECASTS_SQL}) f JOIN ({DAILY_SERIES_SQL}) d ON f.sensor_code = d.sensor_code AND f.ds = d.ds
+WHERE isfinite(d.y)
+"""
+
+ALIGN_ACTUALS_SQL = f"SELECT run_id, sensor_code, family, ds, y, yhat, yhat_lower, yhat_upper FROM ({ALIGNED_SQL})"
+
+FORECAST_TAIL_SQL = """
+SELECT run_id, sensor_code, ds, yhat FROM (
+  SELECT *, row_number() OVER (PARTITION BY run_id, sensor_code ORDER BY ds DESC) AS rn
+  FROM (SELECT DISTINCT * FROM forecast_log))
+WHERE rn <= 7
+"""
+
+INTERVAL_COVERAGE_REPORT_SQL = f"""
+SELECT family, sensor_code, count(*) AS n,
+       avg(CASE WHEN y BETWEEN yhat_lower AND yhat_upper THEN 1.0 ELSE 0.0 END) AS coverage,
+       avg(yhat_upper - yhat_lower) AS mean_width
+FROM ({ALIGNED_SQL}) WHERE yhat_lower IS NOT NULL AND yhat_upper IS NOT NULL
+GROUP BY family, sensor_code
+"""
+
+FORECAST_HORIZON_ACCURACY_SQL = f"""
+SELECT family, CAST(ds - CAST(made_at AS DATE) AS INTEGER) AS lead, count(*) AS n,
+       sqrt(avg((y - yhat) * (y - yhat))) AS rmse, avg(abs(y - yhat)) AS mae, avg(yhat - y) AS bias
+FROM ({ALIGNED_SQL}) GROUP BY ALL
+"""

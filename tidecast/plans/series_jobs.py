@@ -208,3 +208,38 @@ FROM (SELECT *, row_number() OVER (PARTITION BY sensor_code ORDER BY updated_at
       FROM sensors)
 WHERE rn = 1
 """
+
+SERIES_HEAD_SQL = f"""
+SELECT sensor_code, ds, y FROM (
+  SELECT *, row_number() OVER (PARTITION BY sensor_code ORDER BY ds) AS rn FROM ({DAILY_SERIES_SQL}))
+WHERE rn <= 5
+"""
+
+DROP_WARMUP_SQL = f"""
+SELECT sensor_code, ds, y FROM (
+  SELECT *, row_number() OVER (PARTITION BY sensor_code ORDER BY ds) AS rn FROM ({DAILY_SERIES_SQL}) WHERE y IS NOT NULL)
+WHERE rn > 1
+"""
+
+FUTURE_FRAME_SQL = f"""
+WITH obs AS (SELECT sensor_code, ds FROM ({DAILY_SERIES_SQL}) WHERE y IS NOT NULL)
+SELECT DISTINCT sensor_code, ds, false AS is_future FROM obs
+UNION ALL
+SELECT sensor_code, CAST(last + i * INTERVAL 1 DAY AS DATE) AS ds, true AS is_future
+FROM (SELECT sensor_code, max(ds) AS last FROM obs GROUP BY sensor_code), range(1, 31) AS steps(i)
+"""
+
+TRAILING_RANGE_SQL = f"""
+SELECT sensor_code, ds, y FROM (
+  SELECT *, max(ds) OVER (PARTITION BY sensor_code) AS last_ds FROM ({DAILY_SERIES_SQL}))
+WHERE ds BETWEEN last_ds - 545 AND last_ds - 120
+"""
+
+GAP_REPORT_SQL = f"""
+SELECT sensor_code, min(ds) AS first_ds, max(ds) AS last_ds, max(ds) - min(ds) + 1 AS expected_days,
+       count(*) AS observed_days, max(ds) - min(ds) + 1 - count(*) AS missing_days,
+       coalesce(max(gap), 0) AS longest_gap
+FROM (SELECT *, ds - lag(ds) OVER (PARTITION BY sensor_code ORDER BY ds) - 1 AS gap
+      FROM ({DAILY_SERIES_SQL}) WHERE y IS NOT NULL)
+GROUP BY sensor_code
+"""
