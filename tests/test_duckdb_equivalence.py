@@ -30,6 +30,18 @@ CASES = {
     "interval_coverage_report": (forecast_jobs.interval_coverage_report, forecast_jobs.INTERVAL_COVERAGE_REPORT_SQL),
     "forecast_horizon_accuracy": (forecast_jobs.forecast_horizon_accuracy, forecast_jobs.FORECAST_HORIZON_ACCURACY_SQL),
     "late_arrivals_report": (feed_jobs.late_arrivals_report, feed_jobs.LATE_ARRIVALS_REPORT_SQL),
+    "hourly_future_frame": (feed_jobs.hourly_future_frame, feed_jobs.HOURLY_FUTURE_FRAME_SQL),
+    "rename_columns": (series_jobs.rename_columns, series_jobs.RENAME_COLUMNS_SQL),
+    "load_series": (series_jobs.load_series, series_jobs.LOAD_SERIES_SQL),
+    "sort_by_time": (series_jobs.sort_by_time, series_jobs.SORT_BY_TIME_SQL),
+    "monthly_future_frame": (series_jobs.monthly_future_frame, series_jobs.MONTHLY_FUTURE_FRAME_SQL),
+    "forecast_metrics": (forecast_jobs.forecast_metrics, forecast_jobs.FORECAST_METRICS_SQL),
+    "monitor_performance": (forecast_jobs.monitor_performance, forecast_jobs.MONITOR_PERFORMANCE_SQL),
+    "sink_forecast_table": (table_jobs.sink_forecast_table, forecast_jobs.SINK_FORECAST_TABLE_SQL),
+    "feature_table": (table_jobs.feature_table, table_jobs.FEATURE_TABLE_SQL),
+    "labels_table": (table_jobs.labels_table, table_jobs.LABELS_TABLE_SQL),
+    "ingest_daily_series": (table_jobs.ingest_daily_series, table_jobs.INGEST_DAILY_SERIES_SQL),
+    "prepare_featured_series": (table_jobs.prepare_featured_series, table_jobs.PREPARE_FEATURED_SERIES_SQL),
     "rmse": (forecast_jobs.rmse, forecast_jobs.RMSE_SQL),
     "current_forecast": (forecast_jobs.current_forecast, forecast_jobs.CURRENT_FORECAST_SQL),
     "trial_summary": (run_jobs.trial_summary, run_jobs.TRIAL_SUMMARY_SQL),

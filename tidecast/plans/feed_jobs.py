@@ -54,3 +54,11 @@ SELECT sensor_id, CAST(event_ts AS DATE) AS day, count(*) AS messages,
        CAST(floor(max(epoch_us(arrived_at) - epoch_us(event_ts)) / 1000000) AS BIGINT) AS max_delay_s
 FROM ({FIRST_ARRIVALS_SQL}) GROUP BY ALL
 """
+
+HOURLY_FUTURE_FRAME_SQL = """
+WITH hours AS (SELECT DISTINCT sensor_id, date_trunc('hour', event_ts) AS hour FROM sensor_feed)
+SELECT sensor_id, hour, false AS is_future FROM hours
+UNION ALL
+SELECT sensor_id, last + i * INTERVAL 1 HOUR AS hour, true AS is_future
+FROM (SELECT sensor_id, max(hour) AS last FROM hours GROUP BY sensor_id), range(1, 25) AS steps(i)
+"""

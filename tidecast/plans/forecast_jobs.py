@@ -108,3 +108,24 @@ SELECT family, CAST(ds - CAST(made_at AS DATE) AS INTEGER) AS lead, count(*) AS
        sqrt(avg((y - yhat) * (y - yhat))) AS rmse, avg(abs(y - yhat)) AS mae, avg(yhat - y) AS bias
 FROM ({ALIGNED_SQL}) GROUP BY ALL
 """
+
+FORECAST_METRICS_SQL = f"""
+SELECT run_id, sensor_code, count(*) AS n, avg((y - yhat) * (y - yhat)) AS mse,
+       sqrt(avg((y - yhat) * (y - yhat))) AS rmse, avg(abs(y - yhat)) AS mae,
+       avg(CASE WHEN y <> 0 THEN abs(y - yhat) / abs(y) END) AS mape,
+       median(CASE WHEN y <> 0 THEN abs(y - yhat) / abs(y) END) AS mdape,
+       avg(CASE WHEN abs(y) + abs(yhat) = 0 THEN 0.0 ELSE 2 * abs(y - yhat) / (abs(y) + abs(yhat)) END) AS smape,
+       avg(CASE WHEN yhat_lower IS NOT NULL AND yhat_upper IS NOT NULL
+                THEN CASE WHEN y BETWEEN yhat_lower AND yhat_upper THEN 1.0 ELSE 0.0 END END) AS coverage
+FROM ({ALIGNED_SQL}) GROUP BY run_id, sensor_code
+"""
+
+MONITOR_PERFORMANCE_SQL = f"""
+SELECT sensor_code, family, CAST(date_trunc('month', ds) AS DATE) AS month, count(*) AS n,
+       sqrt(avg((y - yhat) * (y - yhat))) AS rmse, avg(abs(y - yhat)) AS mae,
+       avg(CASE WHEN yhat_lower IS NOT NULL AND yhat_upper IS NOT NULL
+                THEN CASE WHEN y BETWEEN yhat_lower AND yhat_upper THEN 1.0 ELSE 0.0 END END) AS coverage
+FROM ({ALIGNED_SQL}) GROUP BY ALL
+"""
+
+SINK_FORECAST_TABLE_SQL = "SELECT DISTINCT * FROM forecast_log"

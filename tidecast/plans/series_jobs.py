@@ -243,3 +243,23 @@ FROM (SELECT *, ds - lag(ds) OVER (PARTITION BY sensor_code ORDER BY ds) - 1 AS
       FROM ({DAILY_SERIES_SQL}) WHERE y IS NOT NULL)
 GROUP BY sensor_code
 """
+
+RENAME_COLUMNS_SQL = """
+SELECT source_file, line_no, sensor_code, obs_date AS date, obs_value AS measurement, remarks, ingested_at
+FROM readings
+"""
+
+LOAD_SERIES_SQL = f"""
+SELECT source_file, line_no, sensor_code, date, measurement, remarks, ingested_at FROM ({CLEAN_LINE_VALUES_SQL})
+"""
+
+SORT_BY_TIME_SQL = f"SELECT sensor_code, date, measurement, source_file, line_no FROM ({CLEAN_LINE_VALUES_SQL})"
+
+MONTHLY_FUTURE_FRAME_SQL = f"""
+WITH months AS (SELECT DISTINCT sensor_code, CAST(date_trunc('month', ds) AS DATE) AS month
+                FROM ({DAILY_SERIES_SQL}) WHERE y IS NOT NULL)
+SELECT sensor_code, month, false AS is_future FROM months
+UNION ALL
+SELECT sensor_code, CAST(last + i * INTERVAL 1 MONTH AS DATE) AS month, true AS is_future
+FROM (SELECT sensor_code, max(month) AS last FROM months GROUP BY sensor_code), range(1, 13) AS steps(i)
+"""

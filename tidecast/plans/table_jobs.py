@@ -9,6 +9,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType,
 from tidecast.functions.cleaning import is_finite
 from tidecast.operators import series
 from tidecast.plans.common import daily, forecasts, readings
+from tidecast.plans.series_jobs import DAILY_SERIES_SQL, LOAD_SERIES_SQL
 from tidecast.sources import merge_log
 from tidecast.sources.io import fresh_dir, load_series, sink_table
 
@@ -139,3 +140,24 @@ def labels_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     name = sink_table(out, "daily_labels", "default", path=fresh_dir(spark, "daily_labels"))
     return spark.table(name)
 
+
+
+# Equivalent statements in DuckDB SQL over the same tables, used by the tests.
+
+FEATURE_TABLE_SQL = f"""
+SELECT sensor_code, ds, y, CAST(dayofyear(ds) AS INTEGER) AS day_of_year, CAST(quarter(ds) AS INTEGER) AS quarter,
+       CAST(month(ds) AS INTEGER) AS month, CAST(year(ds) AS INTEGER) AS year
+FROM ({DAILY_SERIES_SQL}) WHERE sensor_code IS NOT NULL
+"""
+
+LABELS_TABLE_SQL = f"""
+SELECT sensor_code, ds, y AS label FROM ({DAILY_SERIES_SQL}) WHERE sensor_code IS NOT NULL AND isfinite(y)
+"""
+
+INGEST_DAILY_SERIES_SQL = LOAD_SERIES_SQL
+
+PREPARE_FEATURED_SERIES_SQL = f"""
+SELECT *, CAST(dayofyear(date) AS INTEGER) AS day_of_year, CAST(quarter(date) AS INTEGER) AS quarter,
+       CAST(month(date) AS INTEGER) AS month, CAST(year(date) AS INTEGER) AS year
+FROM ({LOAD_SERIES_SQL})
+"""
