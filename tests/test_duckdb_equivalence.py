@@ -32,6 +32,12 @@ CASES = {
     "late_arrivals_report": (feed_jobs.late_arrivals_report, feed_jobs.LATE_ARRIVALS_REPORT_SQL),
     "hourly_future_frame": (feed_jobs.hourly_future_frame, feed_jobs.HOURLY_FUTURE_FRAME_SQL),
     "rename_columns": (series_jobs.rename_columns, series_jobs.RENAME_COLUMNS_SQL),
+    "duplicate_dates_report": (series_jobs.duplicate_dates_report, series_jobs.DUPLICATE_DATES_REPORT_SQL),
+    "reading_quality_report": (series_jobs.reading_quality_report, series_jobs.READING_QUALITY_REPORT_SQL),
+    "regular_grid_fill": (series_jobs.regular_grid_fill, series_jobs.REGULAR_GRID_FILL_SQL),
+    "monthly_climatology": (series_jobs.monthly_climatology, series_jobs.MONTHLY_CLIMATOLOGY_SQL),
+    "series_catalog": (series_jobs.series_catalog, series_jobs.SERIES_CATALOG_SQL),
+    "metric_summary": (forecast_jobs.metric_summary, forecast_jobs.METRIC_SUMMARY_SQL),
     "load_series": (series_jobs.load_series, series_jobs.LOAD_SERIES_SQL),
     "sort_by_time": (series_jobs.sort_by_time, series_jobs.SORT_BY_TIME_SQL),
     "monthly_future_frame": (series_jobs.monthly_future_frame, series_jobs.MONTHLY_FUTURE_FRAME_SQL),

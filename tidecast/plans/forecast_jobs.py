@@ -129,3 +129,10 @@ FROM ({ALIGNED_SQL}) GROUP BY ALL
 """
 
 SINK_FORECAST_TABLE_SQL = "SELECT DISTINCT * FROM forecast_log"
+
+METRIC_SUMMARY_SQL = f"""
+SELECT run_id, 'val_' || metric AS metric, avg(value) AS mean_metrics
+FROM ({FORECAST_METRICS_SQL})
+UNPIVOT INCLUDE NULLS (value FOR metric IN (mse, rmse, mae, mape, mdape, smape, coverage))
+GROUP BY run_id, metric
+"""

@@ -263,3 +263,49 @@ UNION ALL
 SELECT sensor_code, CAST(last + i * INTERVAL 1 MONTH AS DATE) AS month, true AS is_future
 FROM (SELECT sensor_code, max(month) AS last FROM months GROUP BY sensor_code), range(1, 13) AS steps(i)
 """
+
+DISTINCT_CLEAN_LINES_SQL = f"SELECT DISTINCT * FROM ({CLEAN_LINE_VALUES_SQL})"
+
+DUPLICATE_DATES_REPORT_SQL = f"""
+SELECT sensor_code, date, count(*) AS n_lines,
+       count(DISTINCT CASE WHEN isfinite(measurement) THEN measurement END) AS n_values,
+       min(CASE WHEN isfinite(measurement) THEN measurement END) AS min_value,
+       max(CASE WHEN isfinite(measurement) THEN measurement END) AS max_value,
+       bool_or(starts_with(source_file, 'corrections/')) AS has_correction
+FROM ({DISTINCT_CLEAN_LINES_SQL}) WHERE date IS NOT NULL
+GROUP BY sensor_code, date HAVING count(*) >= 2
+"""
+
+READING_QUALITY_REPORT_SQL = f"""
+SELECT sensor_code, count(*) AS lines, count(*) FILTER (WHERE date IS NULL) AS null_dates,
+       count(*) FILTER (WHERE measurement IS NULL) AS null_values,
+       count(*) FILTER (WHERE isnan(measurement)) AS nan_values,
+       count(*) FILTER (WHERE date IS NOT NULL
+                        AND ingested_at > CAST(date AS TIMESTAMP) AT TIME ZONE 'UTC' + INTERVAL 2 DAY) AS late_lines,
+       min(ingested_at) AS first_ingested, max(ingested_at) AS last_ingested
+FROM ({DISTINCT_CLEAN_LINES_SQL}) GROUP BY sensor_code
+"""
+
+REGULAR_GRID_FILL_SQL = f"""
+WITH obs AS (SELECT sensor_code, ds, y FROM ({DAILY_SERIES_SQL}) WHERE y IS NOT NULL),
+grid AS (SELECT sensor_code, CAST(unnest(generate_series(min(ds), max(ds), INTERVAL 1 DAY)) AS DATE) AS ds
+         FROM obs GROUP BY sensor_code)
+SELECT g.sensor_code, g.ds,
+       last_value(o.y IGNORE NULLS) OVER (PARTITION BY g.sensor_code ORDER BY g.ds
+                                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS y,
+       o.y IS NULL AS is_filled
+FROM grid g LEFT JOIN obs o ON g.sensor_code IS NOT DISTINCT FROM o.sensor_code AND g.ds = o.ds
+"""
+
+MONTHLY_CLIMATOLOGY_SQL = f"""
+SELECT sensor_code, CAST(month(ds) AS INTEGER) AS month, avg(y) AS mean_y, min(y) AS min_y, max(y) AS max_y,
+       count(*) AS n_days, count(DISTINCT year(ds)) AS n_years
+FROM ({DAILY_SERIES_SQL}) WHERE y IS NOT NULL GROUP BY ALL
+"""
+
+SERIES_CATALOG_SQL = f"""
+SELECT sensor_code, min(ds) FILTER (WHERE y IS NOT NULL) AS ds_min, max(ds) FILTER (WHERE y IS NOT NULL) AS ds_max,
+       count(*) FILTER (WHERE y IS NOT NULL) AS n_obs, count(*) FILTER (WHERE y IS NULL) AS n_null,
+       CASE WHEN count(*) FILTER (WHERE y IS NOT NULL) < 60 THEN 'too_short' ELSE 'ok' END AS status
+FROM ({DAILY_SERIES_SQL}) GROUP BY sensor_code
+"""
