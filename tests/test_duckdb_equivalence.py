@@ -51,6 +51,14 @@ CASES = {
     "rmse": (forecast_jobs.rmse, forecast_jobs.RMSE_SQL),
     "current_forecast": (forecast_jobs.current_forecast, forecast_jobs.CURRENT_FORECAST_SQL),
     "trial_summary": (run_jobs.trial_summary, run_jobs.TRIAL_SUMMARY_SQL),
+    "model_versions": (run_jobs.model_versions, run_jobs.MODEL_VERSIONS_SQL),
+    "latest_model_version": (run_jobs.latest_model_version, run_jobs.LATEST_MODEL_VERSION_SQL),
+    "forecast_run_audit": (run_jobs.forecast_run_audit, run_jobs.FORECAST_RUN_AUDIT_SQL),
+    "model_leaderboard": (run_jobs.model_leaderboard, run_jobs.MODEL_LEADERBOARD_SQL),
+    "region_daily_mean": (series_jobs.region_daily_mean, series_jobs.REGION_DAILY_MEAN_SQL),
+    "backtest_folds": (series_jobs.backtest_folds, series_jobs.BACKTEST_FOLDS_SQL),
+    "backtest_last_value": (series_jobs.backtest_last_value, series_jobs.BACKTEST_LAST_VALUE_SQL),
+    "linear_trend_holdout_rmse": (series_jobs.linear_trend_holdout_rmse, series_jobs.LINEAR_TREND_HOLDOUT_RMSE_SQL),
     "best_trial": (run_jobs.best_trial, run_jobs.BEST_TRIAL_SQL),
     "hourly_series": (feed_jobs.hourly_series, feed_jobs.HOURLY_SERIES_SQL),
     "feed_sequence_gaps": (feed_jobs.feed_sequence_gaps, feed_jobs.FEED_SEQUENCE_GAPS_SQL),

@@ -76,3 +76,46 @@ FROM (SELECT *, row_number() OVER (PARTITION BY parent_run_id, sensor_code ORDER
       FROM (SELECT DISTINCT * FROM tuning_trials) WHERE status = 'ok' AND loss IS NOT NULL)
 WHERE rn = 1
 """
+
+DISTINCT_EVENTS_SQL = "SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY event_ts) AS _c FROM run_events) WHERE _c = 1"
+
+MODEL_VERSIONS_SQL = f"""
+WITH firsts AS (
+  SELECT value AS model_name, run_id, min(event_ts) AS registered_at
+  FROM ({DISTINCT_EVENTS_SQL}) WHERE kind = 'register' AND key = 'model_name' GROUP BY value, run_id)
+SELECT model_name, CAST(row_number() OVER (PARTITION BY model_name ORDER BY registered_at, run_id) AS INTEGER) AS version,
+       run_id, registered_at
+FROM firsts
+"""
+
+LATEST_MODEL_VERSION_SQL = f"""
+SELECT model_name, version, run_id, registered_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY model_name ORDER BY version DESC) AS rn FROM ({MODEL_VERSIONS_SQL}))
+WHERE rn = 1
+"""
+
+FORECAST_RUN_AUDIT_SQL = f"""
+WITH ev AS ({DISTINCT_EVENTS_SQL}),
+weekly AS (SELECT run_id FROM ev WHERE kind = 'start' GROUP BY run_id HAVING ends_with(arg_min(value, event_ts), '_weekly')),
+status AS (SELECT run_id, arg_max(value, event_ts) AS status FROM ev WHERE kind = 'end' GROUP BY run_id),
+written AS (SELECT run_id, count(*) AS rows, count(DISTINCT sensor_code) AS sensors FROM forecast_log GROUP BY run_id),
+distinct_written AS (SELECT run_id, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM forecast_log) GROUP BY run_id)
+SELECT w.run_id, s.status, coalesce(r.rows, 0) AS rows, coalesce(d.distinct_rows, 0) AS distinct_rows,
+       coalesce(r.sensors, 0) AS sensors, coalesce(r.rows, 0) > coalesce(d.distinct_rows, 0) AS written_twice
+FROM weekly w LEFT JOIN status s USING (run_id) LEFT JOIN written r USING (run_id) LEFT JOIN distinct_written d USING (run_id)
+"""
+
+MODEL_LEADERBOARD_SQL = f"""
+WITH ev AS ({DISTINCT_EVENTS_SQL}),
+finished AS (SELECT run_id, arg_max(value, event_ts) AS status, any_value(experiment_id) AS experiment_id
+             FROM ev WHERE kind = 'end' GROUP BY run_id),
+metric AS (SELECT run_id, value_num AS val_rmse FROM (
+             SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY step DESC, event_ts DESC, event_id DESC) AS rn
+             FROM ev WHERE kind = 'metric' AND key = 'val_rmse') WHERE rn = 1 AND value_num IS NOT NULL),
+counted AS (SELECT e.experiment_path, f.run_id, m.val_rmse
+            FROM finished f JOIN metric m USING (run_id) JOIN experiments e ON e.experiment_id = f.experiment_id
+            WHERE f.status = 'FINISHED' AND e.lifecycle <> 'deleted')
+SELECT experiment_path, run_id, val_rmse,
+       CAST(rank() OVER (PARTITION BY experiment_path ORDER BY val_rmse) AS INTEGER) AS rank
+FROM counted
+"""

@@ -309,3 +309,52 @@ SELECT sensor_code, min(ds) FILTER (WHERE y IS NOT NULL) AS ds_min, max(ds) FILT
        CASE WHEN count(*) FILTER (WHERE y IS NOT NULL) < 60 THEN 'too_short' ELSE 'ok' END AS status
 FROM ({DAILY_SERIES_SQL}) GROUP BY sensor_code
 """
+
+REGION_DAILY_MEAN_SQL = f"""
+WITH regions AS (SELECT sensor_code, region FROM (
+    SELECT *, row_number() OVER (PARTITION BY sensor_code ORDER BY updated_at DESC, sensor_id DESC) AS rn FROM sensors)
+  WHERE rn = 1)
+SELECT r.region, d.ds, avg(d.y) AS y, count(*) AS n_sensors
+FROM ({DAILY_SERIES_SQL}) d JOIN regions r ON d.sensor_code = r.sensor_code
+WHERE d.y IS NOT NULL GROUP BY r.region, d.ds
+"""
+
+OBSERVED_FOLDS_SQL = f"""
+WITH obs AS (SELECT sensor_code, ds, y, max(ds) OVER (PARTITION BY sensor_code) AS last_ds
+             FROM ({DAILY_SERIES_SQL}) WHERE y IS NOT NULL),
+folds AS (SELECT DISTINCT sensor_code, last_ds, f.k AS fold, CAST(last_ds - CAST(30 + 30 * f.k AS INTEGER) AS DATE) AS cutoff
+          FROM obs, range(0, 20) AS f(k))
+SELECT folds.sensor_code, CAST(fold AS INTEGER) AS fold, cutoff,
+       count(*) FILTER (WHERE obs.ds <= cutoff) AS train_rows,
+       count(*) FILTER (WHERE obs.ds > cutoff AND obs.ds <= cutoff + 30) AS test_rows,
+       arg_max(obs.y, obs.ds) FILTER (WHERE obs.ds <= cutoff) AS last_train_y
+FROM folds JOIN obs ON folds.sensor_code IS NOT DISTINCT FROM obs.sensor_code
+GROUP BY folds.sensor_code, fold, cutoff
+"""
+
+BACKTEST_FOLDS_SQL = f"""
+SELECT sensor_code, fold, cutoff, train_rows, test_rows FROM ({OBSERVED_FOLDS_SQL}) WHERE train_rows >= 60
+"""
+
+BACKTEST_LAST_VALUE_SQL = f"""
+WITH f AS (SELECT * FROM ({OBSERVED_FOLDS_SQL}) WHERE train_rows >= 60 AND test_rows > 0),
+obs AS (SELECT sensor_code, ds, y FROM ({DAILY_SERIES_SQL}) WHERE y IS NOT NULL)
+SELECT f.sensor_code, f.fold, count(*) AS n, sqrt(avg((obs.y - f.last_train_y) ^ 2)) AS rmse,
+       avg(abs(obs.y - f.last_train_y)) AS mae
+FROM f JOIN obs ON f.sensor_code IS NOT DISTINCT FROM obs.sensor_code AND obs.ds > f.cutoff AND obs.ds <= f.cutoff + 30
+GROUP BY f.sensor_code, f.fold
+"""
+
+LINEAR_TREND_HOLDOUT_RMSE_SQL = f"""
+WITH s AS (SELECT sensor_code, y, CAST(ds - DATE '1970-01-01' AS DOUBLE) AS t,
+                  row_number() OVER (PARTITION BY sensor_code ORDER BY ds DESC) <= 30 AS is_test
+           FROM ({DAILY_SERIES_SQL}) WHERE y IS NOT NULL),
+fit AS (SELECT sensor_code, regr_intercept(y, t) FILTER (WHERE NOT is_test) AS a,
+               regr_slope(y, t) FILTER (WHERE NOT is_test) AS b,
+               count(*) FILTER (WHERE NOT is_test) AS train_rows, count(*) FILTER (WHERE is_test) AS test_rows
+        FROM s GROUP BY sensor_code)
+SELECT fit.sensor_code, train_rows, test_rows,
+       CASE WHEN train_rows >= 2 THEN sqrt(avg((s.y - a - b * s.t) ^ 2) FILTER (WHERE s.is_test)) END AS rmse
+FROM fit JOIN s ON fit.sensor_code IS NOT DISTINCT FROM s.sensor_code
+GROUP BY fit.sensor_code, train_rows, test_rows, a, b
+"""
