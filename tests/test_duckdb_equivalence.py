@@ -60,6 +60,12 @@ CASES = {
     "backtest_last_value": (series_jobs.backtest_last_value, series_jobs.BACKTEST_LAST_VALUE_SQL),
     "linear_trend_holdout_rmse": (series_jobs.linear_trend_holdout_rmse, series_jobs.LINEAR_TREND_HOLDOUT_RMSE_SQL),
     "best_trial": (run_jobs.best_trial, run_jobs.BEST_TRIAL_SQL),
+    "tpe_choice_scores": (run_jobs.tpe_choice_scores, run_jobs.TPE_CHOICE_SCORES_SQL),
+    "search_space": (series_jobs.search_space, series_jobs.SEARCH_SPACE_SQL),
+    "seasonal_naive_forecast": (series_jobs.seasonal_naive_forecast, series_jobs.SEASONAL_NAIVE_FORECAST_SQL),
+    "input_example": (series_jobs.input_example, series_jobs.INPUT_EXAMPLE_SQL),
+    "history_forecast_overlay": (forecast_jobs.history_forecast_overlay, forecast_jobs.HISTORY_FORECAST_OVERLAY_SQL),
+    "compare_to_baseline": (forecast_jobs.compare_to_baseline, forecast_jobs.COMPARE_TO_BASELINE_SQL),
     "hourly_series": (feed_jobs.hourly_series, feed_jobs.HOURLY_SERIES_SQL),
     "feed_sequence_gaps": (feed_jobs.feed_sequence_gaps, feed_jobs.FEED_SEQUENCE_GAPS_SQL),
     "upsert_clean_series": (table_jobs.upsert_clean_series, stream_jobs.STREAM_UPSERT_CLEAN_SERIES_SQL),

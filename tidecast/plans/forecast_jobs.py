@@ -136,3 +136,28 @@ FROM ({FORECAST_METRICS_SQL})
 UNPIVOT INCLUDE NULLS (value FOR metric IN (mse, rmse, mae, mape, mdape, smape, coverage))
 GROUP BY run_id, metric
 """
+
+HISTORY_FORECAST_OVERLAY_SQL = f"""
+WITH fam AS (SELECT DISTINCT * FROM forecast_log WHERE family = 'seasonal_trend'),
+latest AS (SELECT sensor_code, run_id FROM (
+             SELECT sensor_code, run_id, row_number() OVER (PARTITION BY sensor_code ORDER BY made_at DESC, run_id DESC) AS rn
+             FROM fam) WHERE rn = 1),
+fc AS (SELECT fam.* FROM fam JOIN latest USING (sensor_code, run_id))
+SELECT sensor_code, ds, h.y, fc.yhat, fc.yhat_lower, fc.yhat_upper
+FROM ({DAILY_SERIES_SQL}) h FULL JOIN fc USING (sensor_code, ds)
+"""
+
+COMPARE_TO_BASELINE_SQL = f"""
+WITH fc AS (SELECT *, CAST(made_at AS DATE) AS made_on FROM ({DISTINCT_FORECASTS_SQL})),
+pairs AS (
+  SELECT b.sensor_code, d.y, b.yhat AS yhat_b, c.yhat AS yhat_c
+  FROM fc b JOIN fc c ON b.sensor_code = c.sensor_code AND b.ds = c.ds AND b.made_on = c.made_on
+  JOIN ({DAILY_SERIES_SQL}) d ON d.sensor_code = b.sensor_code AND d.ds = b.ds
+  WHERE b.family = 'arima' AND c.family = 'seasonal_trend' AND isfinite(d.y)),
+scored AS (SELECT sensor_code, count(*) AS n, sqrt(avg((y - yhat_b) * (y - yhat_b))) AS baseline_rmse,
+                  sqrt(avg((y - yhat_c) * (y - yhat_c))) AS candidate_rmse
+           FROM pairs GROUP BY sensor_code)
+SELECT sensor_code, n, baseline_rmse, candidate_rmse, baseline_rmse - candidate_rmse AS improvement,
+       CASE WHEN candidate_rmse < baseline_rmse THEN 'seasonal_trend' ELSE 'arima' END AS winner
+FROM scored
+"""

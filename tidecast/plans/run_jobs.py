@@ -119,3 +119,35 @@ SELECT experiment_path, run_id, val_rmse,
        CAST(rank() OVER (PARTITION BY experiment_path ORDER BY val_rmse) AS INTEGER) AS rank
 FROM counted
 """
+
+TPE_CHOICE_SCORES_SQL = """
+WITH fin AS (SELECT * FROM (SELECT DISTINCT * FROM tuning_trials) WHERE status = 'ok' AND loss IS NOT NULL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY parent_run_id, sensor_code ORDER BY loss, trial_no) AS rn,
+                  count(*) OVER (PARTITION BY parent_run_id, sensor_code) AS n FROM fin),
+labelled AS (SELECT *, rn <= ceil(n / 4) AS good FROM ranked),
+groups AS (SELECT parent_run_id, sensor_code, ceil(max(n) / 4) AS g, max(n) - ceil(max(n) / 4) AS o
+           FROM ranked GROUP BY parent_run_id, sensor_code),
+choices(parameter, choice) AS (VALUES
+  ('seasonality_mode', 'multiplicative'), ('seasonality_mode', 'additive'),
+  ('growth', 'linear'), ('growth', 'logistic'), ('growth', 'flat'),
+  ('yearly_seasonality', 'false'), ('yearly_seasonality', 'true'), ('yearly_seasonality', '6'),
+  ('yearly_seasonality', '8'), ('yearly_seasonality', '10'), ('yearly_seasonality', '12'),
+  ('weekly_seasonality', 'false'), ('weekly_seasonality', 'true'), ('weekly_seasonality', '1'),
+  ('weekly_seasonality', '3'), ('weekly_seasonality', '7'),
+  ('daily_seasonality', 'false'), ('daily_seasonality', 'true')),
+k AS (SELECT parameter, count(*) AS k FROM choices GROUP BY parameter),
+long AS (SELECT parent_run_id, sensor_code, good, parameter, choice FROM (
+           UNPIVOT labelled ON seasonality_mode, growth, yearly_seasonality, weekly_seasonality, daily_seasonality
+           INTO NAME parameter VALUE choice)),
+counts AS (
+  SELECT gr.parent_run_id, gr.sensor_code, c.parameter, c.choice, gr.g, gr.o, k.k,
+         count(l.good) FILTER (WHERE l.good) AS good_count, count(l.good) FILTER (WHERE NOT l.good) AS other_count
+  FROM groups gr CROSS JOIN choices c JOIN k USING (parameter)
+  LEFT JOIN long l ON l.parent_run_id IS NOT DISTINCT FROM gr.parent_run_id
+                  AND l.sensor_code IS NOT DISTINCT FROM gr.sensor_code
+                  AND l.parameter = c.parameter AND l.choice = c.choice
+  GROUP BY ALL)
+SELECT parent_run_id, sensor_code, parameter, choice, good_count, other_count,
+       ln((good_count + 1) / (g + k)) - ln((other_count + 1) / (o + k)) AS score
+FROM counts
+"""

@@ -358,3 +358,36 @@ SELECT fit.sensor_code, train_rows, test_rows,
 FROM fit JOIN s ON fit.sensor_code IS NOT DISTINCT FROM s.sensor_code
 GROUP BY fit.sensor_code, train_rows, test_rows, a, b
 """
+
+# The seasonality search grid, choices in search order; trial_id is the
+# mixed-radix number of the choice positions, the last parameter fastest.
+SEARCH_SPACE_SQL = """
+WITH m(i, v) AS (VALUES (0, 'multiplicative'), (1, 'additive')),
+g(i, v) AS (VALUES (0, 'linear'), (1, 'logistic'), (2, 'flat')),
+ys(i, v) AS (VALUES (0, 'false'), (1, 'true'), (2, '6'), (3, '8'), (4, '10'), (5, '12')),
+ws(i, v) AS (VALUES (0, 'false'), (1, 'true'), (2, '1'), (3, '3'), (4, '7')),
+dy(i, v) AS (VALUES (0, 'false'), (1, 'true'))
+SELECT s.sensor_code, CAST((((m.i * 3 + g.i) * 6 + ys.i) * 5 + ws.i) * 2 + dy.i AS INTEGER) AS trial_id,
+       m.v AS seasonality_mode, g.v AS growth, ys.v AS yearly_seasonality, ws.v AS weekly_seasonality,
+       dy.v AS daily_seasonality
+FROM (SELECT DISTINCT sensor_code FROM sensors) s, m, g, ys, ws, dy
+"""
+
+SEASONAL_NAIVE_FORECAST_SQL = f"""
+WITH obs AS (SELECT sensor_code, ds, y FROM ({DAILY_SERIES_SQL}) WHERE y IS NOT NULL),
+grid AS (SELECT sensor_code, CAST(max(ds) + CAST(i AS INTEGER) AS DATE) AS ds,
+                CAST(max(ds) + CAST(i - 7 * ceil(i / 7) AS INTEGER) AS DATE) AS src
+         FROM obs, range(1, 31) AS r(i) GROUP BY sensor_code, i)
+SELECT g.sensor_code, g.ds,
+       (SELECT arg_max(o.y, o.ds) FROM obs o
+        WHERE o.sensor_code IS NOT DISTINCT FROM g.sensor_code AND o.ds <= g.src) AS yhat
+FROM grid g
+"""
+
+INPUT_EXAMPLE_SQL = f"""
+SELECT sensor_code, CAST(date AS TIMESTAMP) AS date, source_file, line_no, remarks FROM (
+  SELECT *, row_number() OVER (PARTITION BY sensor_code
+                               ORDER BY date DESC, ingested_at DESC, source_file DESC, line_no DESC) AS rn
+  FROM (SELECT DISTINCT * FROM ({CLEAN_LINE_VALUES_SQL})) WHERE sensor_code IS NOT NULL AND date IS NOT NULL)
+WHERE rn <= 5
+"""
