@@ -85,3 +85,30 @@ def test_query_matches_duckdb_statement(spark, request, name, tables):
     actual = spark_rows(job(spark, tables_dir))
     expected = duck(sql, tables_dir)
     assert_frames_match(actual, expected)
+
+
+@pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
+def test_approximate_error_percentiles_within_rank_bounds(spark, request, tables):
+    """Counts are exact; each percentile lies within one hundredth of rank of the exact one."""
+    import math
+
+    import numpy as np
+
+    tables_dir = request.getfixturevalue(tables)
+    actual = spark_rows(forecast_jobs.approx_error_percentiles(spark, tables_dir))
+    rows = duck(
+        f"SELECT family, CAST(date_trunc('month', ds) AS DATE) AS month, abs(y - yhat) AS a "
+        f"FROM ({forecast_jobs.ALIGNED_SQL})",
+        tables_dir,
+    )
+    rows["month"] = rows["month"].astype(str)
+    exact = {key: np.sort(g["a"].to_numpy()) for key, g in rows.groupby(["family", "month"], dropna=False)}
+    assert len(actual) == len(exact)
+    for rec in actual.itertuples(index=False):
+        a = exact[(rec.family, str(rec.month)[:10])]
+        n = len(a)
+        assert rec.n == n
+        for q, got in ((0.5, rec.p50), (0.9, rec.p90), (0.99, rec.p99)):
+            lo = a[max(0, math.floor((q - 0.01) * (n - 1)))]
+            hi = a[min(n - 1, math.ceil((q + 0.01) * n))]
+            assert lo <= got <= hi, (rec.family, rec.month, q, got, lo, hi)
