@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidecast.llm.decontaminate import find_contamination
+from tidecast.llm.packing import pack_documents
 from tidecast.llm.quality import learn_quality, score_quality
 from tidecast.llm.secrets import find_secrets
 from tidecast.llm.simhash import near_duplicates
 from tidecast.llm.url_filter import url_verdicts
+from tidecast.llm.wavelet import token_file_round_trip
 from tidecast.sources.io import table
 
 #: Rules by host and path: subdomains of com are allowed but for English pages
@@ -50,6 +54,21 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def tokenizer_file() -> str:
+    """The byte-level BPE tokenizer in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place, length and checksum in token files written from all texts."""
+    return token_file_round_trip(table(spark, tables_dir, "documents"), tokenizer_file())
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The place of every piece of every document in training sequences of 1,024 tokens."""
+    return pack_documents(table(spark, tables_dir, "documents"), tokenizer_file(), capacity=1024)
+
+
 def held_out(doc_id: str) -> F.Column:
     """Whether an id belongs to the quarter that no model learns from."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2, F.lit(False))
