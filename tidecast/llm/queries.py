@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidecast.llm.decontaminate import find_contamination
+from tidecast.llm.embeddings import similar_vectors
+from tidecast.llm.html_text import extract_text
 from tidecast.llm.packing import pack_documents
 from tidecast.llm.quality import learn_quality, score_quality
 from tidecast.llm.secrets import find_secrets
@@ -54,6 +56,18 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def embedding_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector's near duplicates, counted, and the smallest vector that links reach."""
+    return similar_vectors(table(spark, tables_dir, "embeddings"), similarity=0.9)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page, with its URL."""
+    pages = table(spark, tables_dir, "pages")
+    found = extract_text(pages.select(F.struct("page_id", "url").alias("page"), "html"), "page")
+    return found.select("page.page_id", "page.url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
 def tokenizer_file() -> str:
     """The byte-level BPE tokenizer in the folder that the environment variable TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
