@@ -63,7 +63,7 @@ class WordEncoder:
         if len(self.known) > GENERATION:
             self.known, self.older = {}, self.known
         new = set(different).difference(self.known)
-        met = new.intersection(self.older)
+        met = {word for word in new if word in self.older}
         self.known.update((word, self.older[word]) for word in met)
         self._learn(new - met)
 
@@ -75,7 +75,9 @@ class WordEncoder:
 
         n = lengths[each]
         behind = np.cumsum(n)
-        row = pool[np.repeat(starts[each] - behind + n, n) + np.arange(behind[-1])]
+        at = np.repeat((starts[each] - behind + n).astype(np.int32), n)  # a batch never has 2^31 ids
+        at += np.arange(len(at), dtype=np.int32)
+        row = pool[at]
         ends = behind[bounds[1:] - 1] + np.arange(1, len(texts) + 1)
         out = np.full(ends[-1], end_id, "<u4")
         inside = np.ones(len(out), bool)
@@ -87,20 +89,20 @@ class WordEncoder:
         """Remember the ids that new words have behind a space."""
         stems, tails = {}, {}
         for word in words:
-            stem = word.rstrip(_MARKS)
-            stems[word] = stem if stem and stem[-1].isalnum() else word
-            tails[word] = word[len(stems[word]) :]
-        new = list(set(stems.values()).difference(self.known))
-        ids = {}
-        for at in range(0, len(new), 64):  # cut the ids of some words in a row where the words end
-            some = new[at : at + 64]
+            if word[-1:] in _MARKS and (stem := word.rstrip(_MARKS))[-1:].isalnum():
+                stems[word], tails[word] = stem, word[len(stem) :]
+        new = list((words.difference(stems) | set(stems.values())).difference(self.known))
+        for at in range(0, len(new), 32):  # cut the ids of some words in a row where the words end
+            some = new[at : at + 32]
             row = self.whole(" " + " ".join(some))
             ends = np.cumsum(self.sizes[np.frombuffer(row, "<u4")])
             words_end = np.cumsum([len(word.encode()) + 1 for word in some])
             cuts = [0, *((np.searchsorted(ends, words_end) + 1) * 4).tolist()]
-            ids.update((word, row[a:b]) for word, a, b in zip(some, cuts, cuts[1:], strict=False))
+            for word, a, b in zip(some, cuts, cuts[1:], strict=False):
+                self.known[word] = row[a:b]
         marks = {tail: self.whole(tail) for tail in set(tails.values())}
-        self.known.update((word, (ids.get(stem) or self.known[stem]) + marks[tails[word]]) for word, stem in stems.items())
+        for word, stem in stems.items():
+            self.known[word] = self.known[stem] + marks[tails[word]]
 
 
 @lru_cache(maxsize=2)
