@@ -14,6 +14,7 @@ from tidecast.llm.packing import pack_documents
 from tidecast.llm.quality import learn_quality, score_quality
 from tidecast.llm.secrets import find_secrets
 from tidecast.llm.simhash import near_duplicates
+from tidecast.llm.suffixes import remove_repeats
 from tidecast.llm.url_filter import url_verdicts
 from tidecast.llm.wavelet import token_file_round_trip
 from tidecast.sources.io import table
@@ -56,6 +57,12 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without strings of 50 bytes that an earlier one has."""
+    found = remove_repeats(table(spark, tables_dir, "documents"), length=50)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def embedding_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every vector's near duplicates, counted, and the smallest vector that links reach."""
     return similar_vectors(table(spark, tables_dir, "embeddings"), similarity=0.9)
