@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_frames_match, duck, spark_rows
+from table_checks import assert_frames_match, duck, spark_rows
 from tidecast.plans import feed_jobs, forecast_jobs, run_jobs, series_jobs, stream_jobs, table_jobs
 
 CASES = {

@@ -8,7 +8,7 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import assert_frames_match, duck, spark_rows
+from table_checks import assert_frames_match, duck, spark_rows
 from tidecast.plans.common import forecasts
 from tidecast.plans.stream_jobs import (
     STREAM_FEED_DEDUPE_SQL,

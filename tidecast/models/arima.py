@@ -175,7 +175,7 @@ def search_orders(y: np.ndarray, m: int, max_p: int = 3, max_q: int = 3, max_P:
     max_lag = max(max_p + max_P * m, max_q + max_Q * m)
     start = k_long + max_lag
     if n - start < 10:
-        return {"p": 0, "d": d, "q": 0, "P": 0, "D": D, "Q": 0, "m": m, "const": d + D <= 1 and n > 0}
+        return {"p": 0, "d": d, "q": 0, "P": 0, "D": D, "Q": 0, "m": m, "const": d + D <= 1 and n > 0, "search": "too_short"}
     e = _long_ar_residuals(w, k_long)
     best, best_aicc = None, math.inf
     consts = [False, True] if d + D <= 1 else [False]
@@ -208,7 +208,13 @@ def _expand(ar: dict, d: int, D: int, m: int) -> np.ndarray:
 
 
 def fit(y: np.ndarray, orders: dict) -> dict:
-    """Coefficients for fixed orders on a regular series; returns the model state."""
+    """Coefficients for given orders on a regular series; returns the model state.
+
+    Coefficients with roots on or inside the unit circle make forecasts
+    explode. Such a fit is repeated without its moving-average terms, then
+    without its autoregressive ones; the state's ``orders`` name what was
+    fitted and, as ``unstable``, the orders given up.
+    """
     y = np.asarray(y, dtype=float)
     d, D, m = orders["d"], orders["D"], orders["m"]
     w = difference(y, d, D, m)
@@ -233,6 +239,10 @@ def fit(y: np.ndarray, orders: dict) -> dict:
     else:
         beta, _ = _arma_regression(w, np.zeros(len(w)), ar_lags, [], const, max_lag)
         c, ar, ma = _split(beta, ar_lags, [], const)
+    if not (_is_stable(ar) and _is_stable({k: -v for k, v in ma.items()})):
+        dropped = ("q", "Q") if ma_lags else ("p", "P")
+        given_up = orders.get("unstable") or [orders[name] for name in "pqPQ"]
+        return fit(y, {**orders, **dict.fromkeys(dropped, 0), "unstable": given_up})
     pi = _expand(ar, d, D, m)
     e_y = _innovations(y, c, {i: float(pi[i]) for i in range(1, len(pi)) if pi[i] != 0.0}, ma)
     warm = d + D * m

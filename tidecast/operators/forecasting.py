@@ -42,7 +42,8 @@ from pyspark.sql.types import (
 
 from tidecast.functions.cleaning import is_finite
 from tidecast.models import arima, seasonal_trend, single_threaded_blas
-from tidecast.models.seasonal_trend import Settings
+from tidecast.models.seasonal_trend import SEASONALITIES, Settings
+from tidecast.operators.series import MIN_OBS, join_on_keys
 
 ARIMA = "arima"
 SEASONAL_TREND = "seasonal_trend"
@@ -158,7 +159,11 @@ def settings_from(params: dict, base: Settings | None = None) -> Settings:
 
 
 def _seasonal_trend_state(obs: pd.DataFrame, settings: Settings, cap: float | None) -> dict:
+    """The fitted model, without seasons longer than the history, which can't tell them from its trend."""
     origin = obs["ds"].min()
+    span = (obs["ds"].max() - origin).days + 1
+    unseen = {f"{name}_seasonality": "false" for name, (period, _) in SEASONALITIES.items() if period > span + 1}
+    settings = replace(settings, **unseen)
     state = seasonal_trend.fit(_days(obs["ds"], origin), obs["y"].to_numpy(dtype=float), settings, cap)
     state["origin"] = origin.date().isoformat()
     return state
@@ -176,7 +181,7 @@ def fit_seasonal_trend(
     keys: Sequence[str],
     settings: Settings | None = None,
     cap_col: str | None = None,
-    min_obs: int = 2,
+    min_obs: int = MIN_OBS,
 ) -> DataFrame:
     """Fit the trend-plus-seasonality model per series; one model row each.
 
@@ -283,14 +288,13 @@ def fit_arima_periods(
             orders, val = _arima_holdout(obs, m, horizon)
             grid, _ = _daily_grid(obs)
             state = arima.fit(grid, orders)
-            row = _model_row(key, ARIMA, orders, state, obs, state["warmup"], "ok", None)
+            note = "too short for a holdout: orders chosen on all days" if val is None else None
+            row = _model_row(key, ARIMA, state["orders"], state, obs, state["warmup"], "ok", note)
         except (ValueError, np.linalg.LinAlgError, FloatingPointError) as exc:
             row, val = _model_row(key, ARIMA, {"m": m}, None, obs, 0, "failed", str(exc)), None
         return _frame([{**row, "period": m, "val_rmse": val}], schema)
 
     if isinstance(periods, DataFrame):
-        from tidecast.operators.series import join_on_keys
-
         exploded = join_on_keys(fit_input(series, k), periods.select(*k, F.col("period").cast("int")), k)
     else:
         exploded = fit_input(series, k).withColumn(
@@ -356,11 +360,6 @@ def predict(
     if "y" not in frame.columns:
         frame = frame.withColumn("y", F.lit(None).cast("double"))
     frame = frame.select(*k, "ds", "y")
-    if not include_history:
-        last = models.select(*k, F.col("ds_max").alias("_last"))
-        from tidecast.operators.series import join_on_keys
-
-        frame = join_on_keys(frame, last, k).where(F.col("ds") > F.col("_last")).drop("_last")
     schema = _schema(frame, k, [StructField("family", StringType()), *PREDICTION_FIELDS])
 
     def predict_group(fr: pd.DataFrame, md: pd.DataFrame) -> pd.DataFrame:
@@ -368,6 +367,10 @@ def predict(
         if fr.empty or md.empty:
             return _frame([], schema)
         model = md.iloc[0].to_dict()
+        if not include_history and model["ds_max"] is not None:
+            fr = fr[pd.to_datetime(fr["ds"]) > pd.Timestamp(model["ds_max"])]
+            if fr.empty:
+                return _frame([], schema)
         fr = fr.sort_values("ds").reset_index(drop=True)
         n = len(fr)
         yhat = lo = hi = np.full(n, np.nan)
@@ -481,22 +484,50 @@ def backtest(
 
 
 def backtest_metrics(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The seven accuracy measures per series, family, period and fold."""
-    from tidecast.operators.evaluate import metric_columns
+    """The seven accuracy measures per series, family, period and fold.
 
-    scored = predictions.where(is_finite(F.col("yhat")))
-    return scored.groupBy(*keys, "family", "period", "fold", "cutoff").agg(*metric_columns())
+    A fold whose forecast isn't finite throughout has ``status`` ``failed`` and
+    no measures; the others are ``ok``.
+    """
+    from tidecast.operators.evaluate import METRICS, metric_columns
+
+    fold = [*keys, "family", "period", "fold", "cutoff"]
+    finite = F.coalesce(is_finite(F.col("yhat")), F.lit(False))
+    scored = predictions.groupBy(*fold).agg(F.min(finite).alias("_ok"), *metric_columns())
+    return scored.select(
+        *fold, *[F.when(F.col("_ok"), F.col(m)).alias(m) for m in METRICS], F.when(F.col("_ok"), "ok").otherwise("failed").alias("status")
+    )
 
 
 def backtest_summary(metrics: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Fold metrics averaged per series, family and period (the validation score)."""
+    """Fold metrics averaged per series, family and period (the validation score).
+
+    Only folds that every family and period of the series completed count, so
+    that no candidate gains by failing on a hard fold. ``failed_folds`` counts
+    a candidate's own failures.
+    """
     from tidecast.operators.evaluate import METRICS
 
-    return metrics.groupBy(*keys, "family", "period").agg(
-        F.count(F.lit(1)).alias("folds"), *[F.avg(m).alias(f"val_{m}") for m in METRICS]
+    done = F.col("status") == "ok"
+    shared = F.min(done).over(Window.partitionBy(*keys, "fold"))
+    return metrics.withColumn("_shared", shared).groupBy(*keys, "family", "period").agg(
+        F.count(F.when(F.col("_shared"), 1)).alias("folds"),
+        F.count(F.when(~done, 1)).alias("failed_folds"),
+        *[F.avg(F.when(F.col("_shared"), F.col(m))).alias(f"val_{m}") for m in METRICS],
     )
 
 
+def best_candidate(summary: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per series, the family and period of lowest mean RMSE; ARIMA and shorter periods win ties.
+
+    Where no fold was completed by all, the candidate with fewest failures wins.
+    """
+    rank = Window.partitionBy(*keys).orderBy(
+        F.col("val_rmse").asc_nulls_last(), "failed_folds", F.when(F.col("family") == ARIMA, 0).otherwise(1), "period"
+    )
+    return summary.withColumn("_rn", F.row_number().over(rank)).where(F.col("_rn") == 1).drop("_rn")
+
+
 # ------------------------------------------------------------------- tuning
 
 
@@ -542,7 +573,7 @@ def score_candidates(
             c = c._asdict()
             values = {p: c[p] for p in params}
             loss, status, message = None, "fail", None
-            if len(train) < 2 or test.empty:
+            if len(train) < MIN_OBS // 2 or test.empty:
                 message = "too_short"
             else:
                 try:
@@ -572,8 +603,6 @@ def candidate_scores(
     untried: DataFrame, choice_scores: DataFrame, keys: Sequence[str], parameters: Sequence[str]
 ) -> DataFrame:
     """Sum of choice scores of each untried candidate (the acquisition value)."""
-    from tidecast.operators.series import join_on_keys
-
     k = list(keys)
     long = untried.select(
         *k,

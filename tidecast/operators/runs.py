@@ -98,6 +98,20 @@ def model_versions(events: DataFrame) -> DataFrame:
     )
 
 
+def new_versions(events: DataFrame, registry: DataFrame) -> DataFrame:
+    """Registrations that ``registry`` lacks, numbered on from each name's highest version in it.
+
+    Appending the result to the registry keeps all earlier numbers, also when a
+    registration arrives late, and adds nothing for events seen before.
+    """
+    same = ["model_name", "run_id"]
+    fresh = registrations(events).join(registry.select(*same), same, "left_anti")
+    highest = registry.groupBy("model_name").agg(F.max("version").alias("_last"))
+    w = Window.partitionBy("model_name").orderBy("registered_at", "run_id")
+    number = (F.coalesce("_last", F.lit(0)) + F.row_number().over(w)).cast("int")
+    return fresh.join(highest, "model_name", "left").select("model_name", number.alias("version"), "run_id", "registered_at")
+
+
 def latest_model_version(events: DataFrame) -> DataFrame:
     """The highest version of each model name with the run that produced it."""
     v = model_versions(events)
@@ -128,7 +142,7 @@ def model_leaderboard(events: DataFrame, experiments: DataFrame, metric: str = "
     """Finished runs of live experiments ranked within experiment by a logged metric.
 
     ``rank`` is one plus the number of runs with a smaller value (ties share
-    a rank). The experiment catalog is a handful of rows, so it is broadcast.
+    a rank).
     """
     ev = distinct_events(events)
     finished = run_status(ev).where(F.col("status") == "FINISHED").select("run_id")
@@ -138,7 +152,7 @@ def model_leaderboard(events: DataFrame, experiments: DataFrame, metric: str = "
     runs = (
         val.join(finished, "run_id")
         .join(exp_of_run, "run_id")
-        .join(F.broadcast(live), "experiment_id")
+        .join(live, "experiment_id")
         .select("experiment_id", "experiment_path", "run_id", F.col("value").alias(metric))
     )
     w = Window.partitionBy("experiment_id").orderBy(F.col(metric))

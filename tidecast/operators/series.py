@@ -25,6 +25,9 @@ DEFAULT_KEYS = ("sensor_code",)
 LINE_ID = ("source_file", "line_no")
 DATE_PATTERN = "M/d/yyyy"
 
+#: Observed dates that a series needs for a model, twice the default horizon.
+MIN_OBS = 60
+
 
 def _keys(keys: Sequence[str] | None) -> list[str]:
     return list(DEFAULT_KEYS if keys is None else keys)
@@ -86,9 +89,15 @@ def distinct_lines(readings: DataFrame, line_id: Sequence[str] = LINE_ID) -> Dat
     return readings.dropDuplicates(list(line_id))
 
 
-def sort_by_time(df: DataFrame, keys: Sequence[str] | None = None, date_col: str = "date") -> DataFrame:
-    """Order rows by series keys then date, ascending with nulls first."""
-    order = [F.col(k).asc_nulls_first() for k in _keys(keys)] + [F.col(date_col).asc_nulls_first()]
+def sort_by_time(
+    df: DataFrame, keys: Sequence[str] | None = None, date_col: str = "date", ties: Sequence[str] = ("source_file", "line_no")
+) -> DataFrame:
+    """Order rows by series keys then date, ascending with nulls first.
+
+    Rows of one date are ordered by those columns of ``ties`` that exist, so
+    that a date with very many rows can be split over several tasks.
+    """
+    order = [F.col(c).asc_nulls_first() for c in [*_keys(keys), date_col, *(t for t in ties if t in df.columns)]]
     return df.orderBy(*order)
 
 
@@ -165,7 +174,7 @@ def time_bounds(series: DataFrame, keys: Sequence[str] | None = None) -> DataFra
     )
 
 
-def series_catalog(series: DataFrame, keys: Sequence[str] | None = None, min_obs: int = 60) -> DataFrame:
+def series_catalog(series: DataFrame, keys: Sequence[str] | None = None, min_obs: int = MIN_OBS) -> DataFrame:
     """One row per series: span, observed and null dates, and a status.
 
     ``status`` is ``too_short`` below ``min_obs`` observed dates (twice the
@@ -381,7 +390,8 @@ def join_on_keys(
     """Equi-join on series keys where a null key matches a null key.
 
     ``extra`` columns are joined with plain equality. The result has the key
-    columns once, then the other columns of ``left`` and of ``right``.
+    columns once, then the other columns of ``left`` and of ``right``. Without
+    any keys all rows are one series, so one side must be a single row.
     """
     k = list(keys)
     l, r = left.alias("_l"), right.alias("_r")
@@ -394,4 +404,4 @@ def join_on_keys(
     ]
     rest_l = [F.col(f"_l.{c}") for c in left.columns if c not in k and c not in extra]
     rest_r = [F.col(f"_r.{c}") for c in right.columns if c not in k and c not in extra]
-    return l.join(r, on=cond, how=how).select(*key_cols, *rest_l, *rest_r)
+    return l.join(r, on=cond or F.lit(True), how=how).select(*key_cols, *rest_l, *rest_r)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidecast.operators import evaluate
 from tidecast.plans.common import KEYS, aligned, daily, forecasts
 from tidecast.plans.series_jobs import DAILY_SERIES_SQL
+from tidecast.sources.io import fresh_dir, sink_table
 
 
 def align_actuals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -29,7 +30,9 @@ def metric_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def monitor_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return evaluate.monitor_performance(aligned(spark, tables_dir), ["sensor_code", "family"], "month")
+    """Write the monitoring table ``default.forecast_monitoring``, replacing its last state, and read it."""
+    errors = evaluate.monitor_performance(aligned(spark, tables_dir), ["sensor_code", "family"], "month")
+    return spark.table(sink_table(errors, "forecast_monitoring", path=fresh_dir(spark, "forecast_monitoring")))
 
 
 def forecast_horizon_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:

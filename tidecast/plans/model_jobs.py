@@ -9,14 +9,14 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidecast.models import single_threaded_blas
 from tidecast.models.seasonal_trend import Settings
 from tidecast.operators import forecasting as fc
 from tidecast.operators import series
-from tidecast.operators.evaluate import forecast_metrics, metric_summary
+from tidecast.operators.evaluate import METRICS, forecast_metrics, metric_summary
 from tidecast.operators.registry import current_sensors
 from tidecast.operators.series import join_on_keys
 from tidecast.operators.trials import PARAMETERS, best_trial
@@ -39,6 +39,19 @@ def _with_caps(spark: SparkSession, tables_dir: str, s: DataFrame) -> DataFrame:
     return s.join(caps, on="sensor_code", how="left")
 
 
+def _saved(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to ``path`` and read back, so that later steps don't compute it again."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _every_series(rows: DataFrame, models: DataFrame, catalog: DataFrame) -> DataFrame:
+    """``rows`` beside their series' status; a series of ``catalog`` without rows has one with its status alone."""
+    known = join_on_keys(catalog.select(*KEYS), models.select(*KEYS, "status", "message"), KEYS, how="left")
+    known = known.withColumn("status", F.coalesce("status", F.lit("too_short")))
+    return join_on_keys(known, rows, KEYS, how="left")
+
+
 def _new_run() -> str:
     return uuid.uuid4().hex
 
@@ -58,7 +71,7 @@ def predict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fitted values over history and 30 days of forecasts with 95% intervals."""
     s = _series(spark, tables_dir)
     models = fc.fit_seasonal_trend(s, KEYS, Settings())
-    frame = series.future_frame(s, KEYS, HORIZON, "day").join(s, on=[*KEYS, "ds"], how="left")
+    frame = join_on_keys(series.future_frame(s, KEYS, HORIZON, "day"), s, KEYS, how="left", extra=["ds"])
     return fc.predict(models, frame.drop("is_future"), KEYS, include_history=True)
 
 
@@ -78,10 +91,13 @@ def _best_periods(spark: SparkSession, s: DataFrame) -> tuple[DataFrame, DataFra
     """Backtest ARIMA at periods 1 and 7; per sensor the period of lowest mean RMSE."""
     preds = fc.backtest(s, KEYS, fc.ARIMA, HORIZON, FOLDS, periods=PERIODS)
     metrics = fc.backtest_metrics(preds, KEYS).checkpoint()
-    summary = fc.backtest_summary(metrics, KEYS)
-    rank = Window.partitionBy(*KEYS).orderBy(F.col("val_rmse").asc_nulls_last(), F.col("period"))
-    best = summary.withColumn("_rn", F.row_number().over(rank)).where(F.col("_rn") == 1).drop("_rn")
-    return best, metrics
+    return fc.best_candidate(fc.backtest_summary(metrics, KEYS), KEYS), metrics
+
+
+def _period_of_each(catalog: DataFrame, best: DataFrame) -> DataFrame:
+    """The chosen seasonal period of every series; 1 where no fold could be laid out."""
+    chosen = join_on_keys(catalog.select(*KEYS), best.select(*KEYS, "period"), KEYS, how="left")
+    return chosen.withColumn("period", F.coalesce("period", F.lit(1)))
 
 
 def arima_training_run(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,31 +107,26 @@ def arima_training_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     RMSE); the chosen orders are refitted on all history. The run logs each
     sensor's validation metrics and their run-level means (``val_<metric>``),
     saves the models with an input example under the run, reads them back and
-    forecasts 30 days.
+    forecasts 30 days. A series too short for a model has its status in the
+    result and no forecast.
     """
-    s = _series(spark, tables_dir)
     run_id = _new_run()
     root = fresh_dir(spark, "arima_runs")
+    every_day = _saved(daily(spark, tables_dir), f"{root}/daily")
+    s, catalog = series.observed(every_day), series.series_catalog(every_day, KEYS)
     best, metrics = _best_periods(spark, s)
     write_run_partition(best, f"{root}/series_metrics", run_id)
-    run_means = metric_summary(
-        metrics.join(best.select(*KEYS, "period"), on=[*KEYS, "period"]), by=[], names=fc_metrics()
-    )
+    chosen = join_on_keys(metrics, best.select(*KEYS, "period"), KEYS, extra=["period"]).where(F.col("status") == "ok")
+    run_means = metric_summary(chosen, by=[], names=METRICS)
     write_run_partition(run_means, f"{root}/metrics", run_id)
-    models = fc.fit_arima_periods(s, KEYS, best.select(*KEYS, "period"), HORIZON).drop("val_rmse")
+    models = fc.fit_arima_periods(s, KEYS, _period_of_each(catalog, best), HORIZON, series.MIN_OBS).drop("val_rmse")
     write_run_partition(models, f"{root}/models", run_id)
     example = series.input_example(distinct_clean_lines(spark, tables_dir), KEYS, 5)
     write_run_partition(example.select("sensor_code", "date"), f"{root}/input_example", run_id)
     loaded = scan_run_partition(spark, f"{root}/models", run_id)
     frame = series.future_frame(s, KEYS, HORIZON, "day").where(F.col("is_future")).drop("is_future")
     out = fc.predict(loaded, frame, KEYS, include_history=False)
-    return out.withColumn("run_id", F.lit(run_id))
-
-
-def fc_metrics() -> tuple[str, ...]:
-    from tidecast.operators.evaluate import METRICS
-
-    return METRICS
+    return _every_series(out, loaded, catalog).withColumn("run_id", F.lit(run_id))
 
 
 def seasonal_trend_tuning_run(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -125,10 +136,14 @@ def seasonal_trend_tuning_run(spark: SparkSession, tables_dir: str) -> DataFrame
     best trial's settings are refitted on the training rows and scored on
     the holdout (the run's final score), the model is saved under the run,
     read back, and forecasts the 60 days after the end of its training data.
+    A series without a successful trial has its status in the result and no
+    forecast.
     """
-    s = _with_caps(spark, tables_dir, _series(spark, tables_dir))
     run_id = _new_run()
     root = fresh_dir(spark, "tuning_runs")
+    every_day = _saved(daily(spark, tables_dir), f"{root}/daily")
+    catalog = series.series_catalog(every_day, KEYS)
+    s = _with_caps(spark, tables_dir, series.observed(every_day))
     trials = tune_search(s, KEYS, f"{root}/search", max_evals=20, horizon=HORIZON, seed=0)
     best = best_trial(trials.withColumn("parent_run_id", F.lit(run_id)), by=KEYS, order="trial_no")
     split = series.holdout_split(s, KEYS, HORIZON)
@@ -137,12 +152,12 @@ def seasonal_trend_tuning_run(spark: SparkSession, tables_dir: str) -> DataFrame
     write_run_partition(models, f"{root}/models", run_id)
     loaded = scan_run_partition(spark, f"{root}/models", run_id)
     frame = series.future_frame(train.select(*KEYS, "ds"), KEYS, 2 * HORIZON, "day").where(F.col("is_future"))
-    frame = frame.drop("is_future").join(s.select(*KEYS, "ds", "y"), on=[*KEYS, "ds"], how="left")
+    frame = join_on_keys(frame.drop("is_future"), s.select(*KEYS, "ds", "y"), KEYS, how="left", extra=["ds"])
     write_run_partition(fc.predict(loaded, frame, KEYS, include_history=False), f"{root}/forecasts", run_id)
     out = scan_run_partition(spark, f"{root}/forecasts", run_id)
     scored = out.where(F.col("y").isNotNull() & F.col("yhat").isNotNull())
     write_run_partition(forecast_metrics(scored, by=KEYS), f"{root}/holdout_metrics", run_id)
-    return out.withColumn("run_id", F.lit(run_id))
+    return _every_series(out, loaded, catalog).withColumn("run_id", F.lit(run_id))
 
 
 def fit_with_settings(train: DataFrame, settings_table: DataFrame, keys: list[str]) -> DataFrame:
@@ -200,7 +215,7 @@ def scheduled_forecast_scoring(spark: SparkSession, tables_dir: str) -> DataFram
     root = fresh_dir(spark, "scoring")
     write_run_partition(fc.fit_seasonal_trend(s, KEYS, Settings()), f"{root}/models", run_id)
     loaded = scan_run_partition(spark, f"{root}/models", run_id)
-    frame = series.future_frame(s, KEYS, HORIZON, "day").join(s, on=[*KEYS, "ds"], how="left").drop("is_future")
+    frame = join_on_keys(series.future_frame(s, KEYS, HORIZON, "day").drop("is_future"), s, KEYS, how="left", extra=["ds"])
     scored = fc.predict(loaded, frame, KEYS, include_history=True).withColumn("run_id", F.lit(run_id))
     name = sink_table(scored, "scheduled_forecasts", "default", path=f"{root}/forecast_table")
     return spark.table(name)
@@ -209,27 +224,27 @@ def scheduled_forecast_scoring(spark: SparkSession, tables_dir: str) -> DataFram
 def auto_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Best of ARIMA and seasonal-trend per sensor by backtest RMSE, refitted, 30-day forecast table.
 
-    Both families are validated over the same 20 folds at horizon 30; the
-    lower mean RMSE wins and ARIMA (the baseline) wins ties. The winner is
-    refitted on all history and its forecast written to ``default.auto_forecast``.
+    Both families are validated over the same 20 folds at horizon 30 and
+    compared on the folds that all completed; ARIMA (the baseline) wins ties.
+    The winner is refitted on all history and saved. The saved models make the
+    forecasts in ``default.auto_forecast``, which has every series' status, also
+    of those too short for a model.
     """
-    s = _series(spark, tables_dir)
     root = fresh_dir(spark, "auto_forecast")
-    arima_best, _ = _best_periods(spark, s)
-    st_preds = fc.backtest(s, KEYS, fc.SEASONAL_TREND, HORIZON, FOLDS)
-    st_summary = fc.backtest_summary(fc.backtest_metrics(st_preds, KEYS), KEYS)
-    both = arima_best.unionByName(st_summary)
-    rank = Window.partitionBy(*KEYS).orderBy(
-        F.col("val_rmse").asc_nulls_last(), F.when(F.col("family") == fc.ARIMA, 0).otherwise(1)
+    every_day = _saved(daily(spark, tables_dir), f"{root}/daily")
+    s, catalog = series.observed(every_day), series.series_catalog(every_day, KEYS)
+    preds = fc.backtest(s, KEYS, fc.ARIMA, HORIZON, FOLDS, periods=PERIODS).unionByName(
+        fc.backtest(s, KEYS, fc.SEASONAL_TREND, HORIZON, FOLDS)
     )
-    winner = both.withColumn("_rn", F.row_number().over(rank)).where(F.col("_rn") == 1).select(*KEYS, "family", "period")
-    winner.write.mode("errorifexists").parquet(f"{root}/winners")
-    winner = spark.read.parquet(f"{root}/winners")
-    arima_models = fc.fit_arima_periods(s, KEYS, winner.where(F.col("family") == fc.ARIMA), HORIZON).drop("period", "val_rmse")
-    st_series = join_on_keys(s, winner.where(F.col("family") == fc.SEASONAL_TREND).select(*KEYS), KEYS)
-    st_models = fc.fit_seasonal_trend(st_series, KEYS, Settings())
-    models = arima_models.unionByName(st_models)
+    metrics = _saved(fc.backtest_metrics(preds, KEYS), f"{root}/fold_metrics")
+    winner = _saved(fc.best_candidate(fc.backtest_summary(metrics, KEYS), KEYS), f"{root}/winners")
+    trend = winner.where(F.col("family") == fc.SEASONAL_TREND).select(*KEYS)
+    others = join_on_keys(catalog.select(*KEYS), trend.withColumn("_trend", F.lit(True)), KEYS, how="left")
+    periods = _period_of_each(others.where(F.col("_trend").isNull()), winner)
+    arima_models = fc.fit_arima_periods(s, KEYS, periods, HORIZON, series.MIN_OBS).drop("period", "val_rmse")
+    trend_models = fc.fit_seasonal_trend(join_on_keys(s, trend, KEYS), KEYS, Settings())
+    models = _saved(arima_models.unionByName(trend_models), f"{root}/models")
     frame = series.future_frame(s, KEYS, HORIZON, "day").where(F.col("is_future")).drop("is_future")
-    out = fc.predict(models, frame, KEYS, include_history=False).drop("y")
+    out = _every_series(fc.predict(models, frame, KEYS, include_history=False).drop("y"), models, catalog)
     name = sink_table(out, "auto_forecast", "default", path=f"{root}/forecast_table")
     return spark.table(name)

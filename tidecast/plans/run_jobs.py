@@ -30,8 +30,18 @@ def log_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored.select(*records.columns)
 
 
+def register_versions(events: DataFrame, path: str) -> DataFrame:
+    """Append the versions that the registry at ``path`` lacks, and read it; an absent registry starts empty."""
+    spark = events.sparkSession
+    schema = "model_name string, version int, run_id string, registered_at timestamp"
+    spark.createDataFrame([], schema).write.mode("append").parquet(path)
+    runs.new_versions(events, spark.read.schema(schema).parquet(path)).write.mode("append").parquet(path)
+    return spark.read.schema(schema).parquet(path)
+
+
 def model_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return runs.model_versions(_events(spark, tables_dir))
+    """The versions of all model names, registered in a new registry."""
+    return register_versions(_events(spark, tables_dir), fresh_dir(spark, "model_registry"))
 
 
 def latest_model_version(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -117,9 +117,11 @@ def write_keyed_table(
     null_key = F.lit(False)
     for c in key:
         null_key = null_key | F.col(c).isNull()
-    marked = counted.withColumn(
+    checked = counted.withColumn(
         "reject_reason", F.when(null_key, "null_key").when(F.col("_n") > 1, "repeated_key")
-    ).drop("_n").persist()
+    ).drop("_n")
+    checked.write.parquet(f"{path}/checked")
+    marked = df.sparkSession.read.schema(checked.schema).parquet(f"{path}/checked")
     good = marked.where(F.col("reject_reason").isNull()).drop("reject_reason")
     bad = marked.where(F.col("reject_reason").isNotNull())
     name = sink_table(good, table_name, database, path=f"{path}/table")
@@ -129,7 +131,6 @@ def write_keyed_table(
     spark.sql(
         f"ALTER TABLE {name} SET TBLPROPERTIES ('comment' = '{text}', 'primary_key' = '{','.join(key)}')"
     )
-    marked.unpersist()
     return name, rejects
 
 
