@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 #: Words whose ids a Python worker learns before it forgets those that it hasn't met since as many words ago.
-GENERATION = 500_000
+GENERATION = 1_000_000
 
 #: Characters of text that are encoded at once, or one longer text.
 _AT_ONCE = 4_000_000
@@ -79,11 +79,7 @@ class WordEncoder:
         at += np.arange(len(at), dtype=np.int32)
         row = pool[at]
         ends = behind[bounds[1:] - 1] + np.arange(1, len(texts) + 1)
-        out = np.full(ends[-1], end_id, "<u4")
-        inside = np.ones(len(out), bool)
-        inside[ends - 1] = False
-        out[inside] = row
-        return out, ends
+        return np.insert(row, ends - np.arange(1, len(ends) + 1), np.uint32(end_id)), ends
 
     def _learn(self, words: set[str]) -> None:
         """Remember the ids that new words have behind a space."""

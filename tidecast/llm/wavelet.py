@@ -44,9 +44,9 @@ class WaveletMatrix:
             plane = np.packbits(np.pad(ones, (0, -len(ones) % _BLOCK)), bitorder="little")
             planes.append(plane)
             ranks.append(np.concatenate(([0], np.cumsum(np.bitwise_count(plane).reshape(-1, _BLOCK // 8).sum(1)))))
-            first = numbers[~ones]
+            first = numbers.compress(~ones)  # much faster than indexing with a mask
             zeros.append(len(first))
-            numbers = np.concatenate((first, numbers[ones]))
+            numbers = np.concatenate((first, numbers.compress(ones)))
         return cls(len(numbers), zeros, b"".join(p.tobytes() for p in planes), b"".join(r.astype("<u4").tobytes() for r in ranks))
 
     def _rank(self, level: int, at: int) -> int:
@@ -104,8 +104,8 @@ class WaveletMatrix:
         for level in reversed(range(len(self.zeros))):
             ones = np.unpackbits(self.planes[level], count=self.length, bitorder="little").view(bool)
             above = np.empty_like(values)
-            above[~ones] = values[: self.zeros[level]]
-            above[ones] = values[self.zeros[level] :] | kind(1 << len(self.zeros) - 1 - level)
+            above[np.flatnonzero(~ones)] = values[: self.zeros[level]]
+            above[np.flatnonzero(ones)] = values[self.zeros[level] :] | kind(1 << len(self.zeros) - 1 - level)
             values = above
         return values
 
