@@ -1,7 +1,7 @@
 """Hourly telemetry: de-duplicated messages, hourly series and delivery health.
 
 The feed is delivered at least once: copies of a message share its
-``message_id`` and every field but ``arrived_at``. Hours and days are taken in
+``message_id`` but may differ, mostly by a value that one of them lacks. Hours and days are taken in
 UTC from epoch microseconds, so results do not depend on the session time
 zone.
 """
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidecast.functions.cleaning import is_finite
 
-MESSAGE_FIELDS = ("sensor_id", "seq", "event_ts", "value")
+COPY_ORDER = ("arrived_at", "event_ts", "sensor_id", "seq")
 MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 86_400_000_000
 
@@ -28,23 +28,17 @@ def utc_day(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
-def delivered_value() -> Column:
-    """The value of a message: that of its earliest copy carrying one.
+def first_arrivals(feed: DataFrame) -> DataFrame:
+    """One row per message: the fields of its first copy, and the first value that a copy carries.
 
-    Copies of a message normally agree, but a copy can arrive with the value
-    missing; a later copy that carries it fills the gap.
+    Copies are ordered by arrival, then by their other fields, so the result
+    doesn't depend on the order of rows. Both minima aggregate partially.
     """
-    v = F.col("value")
-    return F.min_by(v, F.when(v.isNotNull(), F.col("arrived_at"))).alias("value")
-
-
-def first_arrivals(feed: DataFrame) -> DataFrame:
-    """One row per message with its earliest arrival (partial aggregation)."""
-    return feed.groupBy("message_id").agg(
-        *[F.min(c).alias(c) for c in ("sensor_id", "seq", "event_ts")],
-        delivered_value(),
-        F.min("arrived_at").alias("arrived_at"),
-    ).select("message_id", *MESSAGE_FIELDS, "arrived_at")
+    first = F.min(F.struct(*COPY_ORDER)).alias("_first")
+    valued = F.min(F.when(F.col("value").isNotNull(), F.struct(*COPY_ORDER, "value"))).alias("_valued")
+    return feed.groupBy("message_id").agg(first, valued).select(
+        "message_id", "_first.sensor_id", "_first.seq", "_first.event_ts", "_valued.value", "_first.arrived_at"
+    )
 
 
 def hourly_series(messages: DataFrame) -> DataFrame:

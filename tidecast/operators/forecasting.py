@@ -450,7 +450,7 @@ def backtest(
             try:
                 orders = arima.search_orders(grid, m)
             except (ValueError, np.linalg.LinAlgError):
-                return _frame([], schema)
+                orders = None  # each fold counts as failed
         rows = []
         for fold, cut in cuts:
             train = obs[obs["ds"] <= cut]
@@ -459,6 +459,8 @@ def backtest(
                 continue
             try:
                 if family == ARIMA:
+                    if orders is None:
+                        raise ValueError("no orders fit")
                     grid, idx = _daily_grid(train)
                     state = arima.fit(grid, orders)
                     steps = ((test["ds"] - idx[-1]) / pd.Timedelta(days=1)).astype(int).to_numpy()
@@ -517,6 +519,13 @@ def backtest_summary(metrics: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def family_summary(metrics: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """:func:`backtest_summary` with one row per family: of several seasonal periods only the best counts."""
+    family = [*keys, "family"]
+    best = best_candidate(backtest_summary(metrics, keys), family).select(*family, "period")
+    return backtest_summary(join_on_keys(best, metrics, [*family, "period"]), keys)
+
+
 def best_candidate(summary: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per series, the family and period of lowest mean RMSE; ARIMA and shorter periods win ties.
 

@@ -29,12 +29,15 @@ def hourly_future_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Equivalent statements in DuckDB SQL over the same tables, used by the tests.
 
-# Each message once, with its earliest arrival.
-FIRST_ARRIVALS_SQL = """
-SELECT message_id, min(sensor_id) AS sensor_id, min(seq) AS seq, min(event_ts) AS event_ts,
-       arg_min(value, arrived_at) AS value, min(arrived_at) AS arrived_at
-FROM sensor_feed GROUP BY message_id
+# Each message of a feed once: the fields of its first copy and the first value that isn't null.
+FIRST_COPIES_SQL = """
+SELECT message_id, arg_min(sensor_id, copy) AS sensor_id, arg_min(seq, copy) AS seq, arg_min(event_ts, copy) AS event_ts,
+       arg_min(value, copy) AS value, min(arrived_at) AS arrived_at
+FROM (SELECT *, row_number() OVER (PARTITION BY message_id ORDER BY arrived_at, event_ts, sensor_id, seq, value) AS copy
+      FROM {feed})
+GROUP BY message_id
 """
+FIRST_ARRIVALS_SQL = FIRST_COPIES_SQL.format(feed="sensor_feed")
 
 HOURLY_SERIES_SQL = f"""
 SELECT sensor_id, date_trunc('hour', event_ts) AS hour, count(*) AS n,

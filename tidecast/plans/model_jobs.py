@@ -221,30 +221,41 @@ def scheduled_forecast_scoring(spark: SparkSession, tables_dir: str) -> DataFram
     return spark.table(name)
 
 
-def auto_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Best of ARIMA and seasonal-trend per sensor by backtest RMSE, refitted, 30-day forecast table.
+def fold_metrics(s: DataFrame, path: str) -> DataFrame:
+    """Accuracy of both families per series and fold, over 20 folds at horizon 30, written to ``path``."""
+    preds = fc.backtest(s, KEYS, fc.ARIMA, HORIZON, FOLDS, periods=PERIODS).unionByName(
+        fc.backtest(s, KEYS, fc.SEASONAL_TREND, HORIZON, FOLDS)
+    )
+    return _saved(fc.backtest_metrics(preds, KEYS), path)
 
-    Both families are validated over the same 20 folds at horizon 30 and
-    compared on the folds that all completed; ARIMA (the baseline) wins ties.
-    The winner is refitted on all history and saved. The saved models make the
-    forecasts in ``default.auto_forecast``, which has every series' status, also
-    of those too short for a model.
+
+def choose_models(spark: SparkSession, tables_dir: str, root: str, run_id: str) -> tuple[DataFrame, DataFrame, str]:
+    """Keep the better family's model of each series under the run, and write its 30-day forecast table.
+
+    Both families are compared on the folds that both completed; ARIMA (the
+    baseline) wins ties. The winner is refitted on all history and saved, and
+    the saved models make the forecasts. Returns the observed daily series, the
+    catalog of all series and the forecast table's name.
     """
-    root = fresh_dir(spark, "auto_forecast")
     every_day = _saved(daily(spark, tables_dir), f"{root}/daily")
     s, catalog = series.observed(every_day), series.series_catalog(every_day, KEYS)
-    preds = fc.backtest(s, KEYS, fc.ARIMA, HORIZON, FOLDS, periods=PERIODS).unionByName(
-        fc.backtest(s, KEYS, fc.SEASONAL_TREND, HORIZON, FOLDS)
-    )
-    metrics = _saved(fc.backtest_metrics(preds, KEYS), f"{root}/fold_metrics")
-    winner = _saved(fc.best_candidate(fc.backtest_summary(metrics, KEYS), KEYS), f"{root}/winners")
+    scores = fc.family_summary(fold_metrics(s, f"{root}/fold_metrics"), KEYS)
+    winner = _saved(fc.best_candidate(scores, KEYS), f"{root}/winners")
     trend = winner.where(F.col("family") == fc.SEASONAL_TREND).select(*KEYS)
     others = join_on_keys(catalog.select(*KEYS), trend.withColumn("_trend", F.lit(True)), KEYS, how="left")
     periods = _period_of_each(others.where(F.col("_trend").isNull()), winner)
     arima_models = fc.fit_arima_periods(s, KEYS, periods, HORIZON, series.MIN_OBS).drop("period", "val_rmse")
     trend_models = fc.fit_seasonal_trend(join_on_keys(s, trend, KEYS), KEYS, Settings())
-    models = _saved(arima_models.unionByName(trend_models), f"{root}/models")
+    write_run_partition(arima_models.unionByName(trend_models), f"{root}/models", run_id)
+    models = scan_run_partition(spark, f"{root}/models", run_id)
     frame = series.future_frame(s, KEYS, HORIZON, "day").where(F.col("is_future")).drop("is_future")
     out = _every_series(fc.predict(models, frame, KEYS, include_history=False).drop("y"), models, catalog)
-    name = sink_table(out, "auto_forecast", "default", path=f"{root}/forecast_table")
-    return spark.table(name)
+    return s, catalog, sink_table(out, "auto_forecast", "default", path=f"{root}/forecast_table")
+
+
+def auto_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Best of ARIMA and seasonal-trend per sensor by backtest RMSE, refitted, 30-day forecast table.
+
+    ``default.auto_forecast`` has every series' status, also of those too short for a model.
+    """
+    return spark.table(choose_models(spark, tables_dir, fresh_dir(spark, "auto_forecast"), _new_run())[2])

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidecast.plans.common import forecasts
-from tidecast.plans.feed_jobs import FIRST_ARRIVALS_SQL
+from tidecast.plans.feed_jobs import FIRST_ARRIVALS_SQL, FIRST_COPIES_SQL
 from tidecast.plans.forecast_jobs import DISTINCT_FORECASTS_SQL
 from tidecast.plans.series_jobs import CLEAN_LINE_VALUES_SQL, DAILY_SERIES_SQL
 from tidecast.sources.io import fresh_dir, table
@@ -75,11 +75,12 @@ WHERE rn = 1
 
 STREAM_FEED_DEDUPE_SQL = FIRST_ARRIVALS_SQL
 
+IN_TIME_SQL = "(SELECT * FROM sensor_feed WHERE arrived_at <= date_trunc('hour', event_ts) + INTERVAL 49 HOUR)"
+
 STREAM_HOURLY_SERIES_SQL = f"""
 SELECT sensor_id, date_trunc('hour', event_ts) AS hour, count(*) AS n,
        avg(CASE WHEN isfinite(value) THEN value END) AS y
-FROM ({FIRST_ARRIVALS_SQL})
-WHERE arrived_at <= date_trunc('hour', event_ts) + INTERVAL 49 HOUR
+FROM ({FIRST_COPIES_SQL.format(feed=IN_TIME_SQL)})
 GROUP BY ALL
 """
 
