@@ -179,6 +179,48 @@ def compare_to_baseline(
     )
 
 
+def last_known_values(lines: DataFrame, asked: DataFrame, keys: Sequence[str] = ("sensor_code",)) -> DataFrame:
+    """The newest daily value that was known at each time asked for: ``keys..., made_at, naive``.
+
+    ``lines`` are distinct cleaned export lines, ``asked`` has ``keys..., made_at``.
+    Only lines loaded by then count, and only dates before that UTC date, so
+    later loads never change an answer. A time without such a value has no row.
+
+    A date can answer from its first load on, once the day is over. A running
+    maximum over those moments finds the date for each time asked, so lines and
+    times are never paired beyond the one date that each time needs.
+    """
+    k = list(keys)
+    known = lines.where(F.col("date").isNotNull() & is_finite(F.col("measurement"))).select(*k, "date", "measurement", "ingested_at")
+    day_over = F.timestamp_seconds((F.unix_date("date").cast("bigint") + 1) * 86400)
+    days = known.groupBy(*k, "date").agg(F.min("ingested_at").alias("_loaded"))
+    answers = days.select(*k, F.greatest("_loaded", day_over).alias("made_at"), "date", F.lit(False).alias("_asked"))
+    times = asked.select(*k, "made_at").distinct().select(*k, "made_at", F.lit(None).cast("date").alias("date"), F.lit(True).alias("_asked"))
+    newest = F.max("date").over(Window.partitionBy(*k).orderBy("made_at"))
+    dates = answers.union(times).withColumn("date", newest).where(F.col("_asked") & F.col("date").isNotNull()).drop("_asked")
+    loaded = dates.join(known, [*k, "date"]).where("ingested_at <= made_at")
+    return loaded.groupBy(*k, "made_at").agg(F.avg("measurement").alias("naive"))
+
+
+def forecast_skill(aligned: DataFrame, last_known: DataFrame, by: Sequence[str] = ("sensor_code", "family"), keys: Sequence[str] = ("sensor_code",)) -> DataFrame:
+    """How much better forecasts are than repeating the value last known when they were made.
+
+    ``skill`` is one minus the ratio of both errors: 1 is perfect, below 0 is
+    worse than repeating. It is null where repeating makes no error.
+    """
+    scored = aligned.join(last_known, [*keys, "made_at"]).groupBy(*by).agg(
+        F.count(F.lit(1)).alias("n"), _rmse(_err()).alias("rmse"), _rmse(F.col("y") - F.col("naive")).alias("naive_rmse")
+    )
+    return scored.withColumn("skill", F.when(F.col("naive_rmse") != 0, 1 - F.col("rmse") / F.col("naive_rmse")))
+
+
+def live_error(aligned: DataFrame, validation: DataFrame) -> DataFrame:
+    """Error of each run's forecasts in use beside the error that its validation logged (``run_id, val_rmse``)."""
+    live = aligned.groupBy("run_id", "family").agg(F.count(F.lit(1)).alias("n"), _rmse(_err()).alias("live_rmse"))
+    ratio = F.when(F.col("val_rmse") != 0, F.col("live_rmse") / F.col("val_rmse"))
+    return live.join(validation, "run_id", "left").select("run_id", "family", "n", "live_rmse", "val_rmse", ratio.alias("ratio"))
+
+
 def current_forecast(forecasts: DataFrame, by: Sequence[str] = ("sensor_code", "family", "ds")) -> DataFrame:
     """The forecast in force per series, family and date: the latest run's value."""
     w = Window.partitionBy(*by).orderBy(F.col("made_at").desc(), F.col("run_id").desc())

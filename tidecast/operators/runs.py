@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidecast.functions.cleaning import is_finite
+
 
 def distinct_events(events: DataFrame) -> DataFrame:
     """Events with client retries kept once; copies share their ``event_id``."""
@@ -138,6 +140,29 @@ def final_metric(events: DataFrame, key: str) -> DataFrame:
     )
 
 
+def validation_rmse(events: DataFrame) -> DataFrame:
+    """The last finite validation error that each run logged: ``run_id, val_rmse``."""
+    finite = distinct_events(events).where(is_finite(F.col("value_num")))
+    return final_metric(finite, "val_rmse").withColumnRenamed("value", "val_rmse")
+
+
+def new_champions(events: DataFrame, registry: DataFrame) -> DataFrame:
+    """Versions that ``registry`` lacks, each with the best version of its name up to it.
+
+    ``registry`` has the columns of the result. The version with the lowest
+    validation error is the champion, the older one on ties; there is none while
+    no version has an error. Rows already in the registry never change.
+    """
+    named = events.where((F.col("kind") != "register") | F.col("value").isNotNull())
+    fresh = new_versions(named, registry).join(validation_rmse(events), "run_id", "left")
+    known = ["model_name", "version", "run_id", "val_rmse"]
+    every = registry.select(*known, F.lit(False).alias("_new")).union(fresh.select(*known, F.lit(True)))
+    scored = F.when(F.col("val_rmse").isNotNull(), F.struct("val_rmse", "version"))
+    best = F.min(scored).over(Window.partitionBy("model_name").orderBy("version"))
+    rows = every.withColumn("champion_version", best["version"]).where("_new")
+    return rows.select(*known, "champion_version", F.coalesce(F.col("champion_version") == F.col("version"), F.lit(False)).alias("promoted"))
+
+
 def model_leaderboard(events: DataFrame, experiments: DataFrame, metric: str = "val_rmse") -> DataFrame:
     """Finished runs of live experiments ranked within experiment by a logged metric.
 

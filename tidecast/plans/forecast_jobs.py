@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidecast.operators import evaluate
-from tidecast.plans.common import KEYS, aligned, daily, forecasts
-from tidecast.plans.series_jobs import DAILY_SERIES_SQL
-from tidecast.sources.io import fresh_dir, sink_table
+from tidecast.functions.cleaning import is_finite
+from tidecast.operators import evaluate, runs
+from tidecast.plans.common import KEYS, aligned, daily, distinct_clean_lines, forecasts
+from tidecast.plans.run_jobs import VALIDATION_RMSE_SQL
+from tidecast.plans.series_jobs import CLEAN_LINE_VALUES_SQL, DAILY_SERIES_SQL
+from tidecast.sources.io import fresh_dir, sink_table, table
 
 
 def align_actuals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,6 +38,26 @@ def monitor_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.table(sink_table(errors, "forecast_monitoring", path=fresh_dir(spark, "forecast_monitoring")))
 
 
+def keep_live_errors(errors: DataFrame, path: str) -> DataFrame:
+    """Put runs into the monitoring table at ``path``, in place of what it has of them, and read the table."""
+    errors.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(path)
+    return errors.sparkSession.read.schema(errors.schema).parquet(path).select(errors.columns)
+
+
+def live_vs_validation_error(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each run forecasts as well in use as its validation promised, from a kept monitoring table."""
+    scored = aligned(spark, tables_dir).where(is_finite(F.col("yhat")))
+    errors = evaluate.live_error(scored, runs.validation_rmse(table(spark, tables_dir, "run_events")))
+    return keep_live_errors(errors, fresh_dir(spark, "live_errors"))
+
+
+def forecast_skill_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Skill of stored forecasts against repeating the last value known when they were made."""
+    scored = aligned(spark, tables_dir).where(is_finite(F.col("yhat")))
+    known = evaluate.last_known_values(distinct_clean_lines(spark, tables_dir), table(spark, tables_dir, "forecast_log"), KEYS)
+    return evaluate.forecast_skill(scored, known, ["sensor_code", "family"], KEYS)
+
+
 def forecast_horizon_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluate.forecast_horizon_accuracy(aligned(spark, tables_dir), ["family"])
 
@@ -112,6 +135,30 @@ SELECT family, CAST(ds - CAST(made_at AS DATE) AS INTEGER) AS lead, count(*) AS
 FROM ({ALIGNED_SQL}) GROUP BY ALL
 """
 
+LIVE_VS_VALIDATION_ERROR_SQL = f"""
+SELECT run_id, family, n, live_rmse, val_rmse, CASE WHEN val_rmse <> 0 THEN live_rmse / val_rmse END AS ratio
+FROM (SELECT run_id, family, count(*) AS n, sqrt(avg((y - yhat) * (y - yhat))) AS live_rmse
+      FROM ({ALIGNED_SQL}) WHERE isfinite(yhat) GROUP BY ALL)
+LEFT JOIN ({VALIDATION_RMSE_SQL}) USING (run_id)
+"""
+
+FORECAST_SKILL_REPORT_SQL = f"""
+WITH lines AS (
+  SELECT DISTINCT source_file, line_no, sensor_code, date, measurement, ingested_at FROM ({CLEAN_LINE_VALUES_SQL})
+  WHERE date IS NOT NULL AND isfinite(measurement)),
+days AS (
+  SELECT a.sensor_code, a.made_at, l.date, avg(l.measurement) AS y
+  FROM (SELECT DISTINCT sensor_code, made_at FROM forecast_log) a
+  JOIN lines l ON l.sensor_code = a.sensor_code AND l.ingested_at <= a.made_at AND l.date < CAST(a.made_at AS DATE)
+  GROUP BY ALL),
+last_known AS (SELECT sensor_code, made_at, arg_max(y, date) AS naive FROM days GROUP BY ALL),
+scored AS (
+  SELECT sensor_code, family, count(*) AS n, sqrt(avg((y - yhat) * (y - yhat))) AS rmse,
+         sqrt(avg((y - naive) * (y - naive))) AS naive_rmse
+  FROM ({ALIGNED_SQL}) JOIN last_known USING (sensor_code, made_at) WHERE isfinite(yhat) GROUP BY ALL)
+SELECT *, CASE WHEN naive_rmse <> 0 THEN 1 - rmse / naive_rmse END AS skill FROM scored
+"""
+
 FORECAST_METRICS_SQL = f"""
 SELECT run_id, sensor_code, count(*) AS n, avg((y - yhat) * (y - yhat)) AS mse,
        sqrt(avg((y - yhat) * (y - yhat))) AS rmse, avg(abs(y - yhat)) AS mae,

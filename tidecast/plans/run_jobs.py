@@ -44,6 +44,20 @@ def model_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return register_versions(_events(spark, tables_dir), fresh_dir(spark, "model_registry"))
 
 
+def register_champions(events: DataFrame, path: str) -> DataFrame:
+    """Append new versions with their champion to the registry at ``path``, and read it; an absent one starts empty."""
+    spark = events.sparkSession
+    schema = "model_name string, version int, run_id string, val_rmse double, champion_version int, promoted boolean"
+    spark.createDataFrame([], schema).write.mode("append").parquet(path)
+    runs.new_champions(events, spark.read.schema(schema).parquet(path)).write.mode("append").parquet(path)
+    return spark.read.schema(schema).parquet(path)
+
+
+def champion_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """At each registration the best version of its model name so far, in a new registry."""
+    return register_champions(_events(spark, tables_dir), fresh_dir(spark, "champions"))
+
+
 def latest_model_version(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runs.latest_model_version(_events(spark, tables_dir))
 
@@ -98,6 +112,21 @@ SELECT model_name, CAST(row_number() OVER (PARTITION BY model_name ORDER BY regi
 FROM firsts
 """
 
+VALIDATION_RMSE_SQL = f"""
+SELECT run_id, value_num AS val_rmse FROM (
+  SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY step DESC NULLS LAST, event_ts DESC, event_id DESC) AS rn
+  FROM ({DISTINCT_EVENTS_SQL}) WHERE kind = 'metric' AND key = 'val_rmse' AND isfinite(value_num))
+WHERE rn = 1
+"""
+
+CHAMPION_VERSIONS_SQL = f"""
+WITH v AS (SELECT model_name, version, run_id, val_rmse FROM ({MODEL_VERSIONS_SQL}) LEFT JOIN ({VALIDATION_RMSE_SQL}) USING (run_id)
+           WHERE model_name IS NOT NULL),
+c AS (SELECT *, (SELECT o.version FROM v o WHERE o.model_name = v.model_name AND o.version <= v.version AND o.val_rmse IS NOT NULL
+                 ORDER BY o.val_rmse, o.version LIMIT 1) AS champion_version FROM v)
+SELECT *, coalesce(champion_version = version, false) AS promoted FROM c
+"""
+
 LATEST_MODEL_VERSION_SQL = f"""
 SELECT model_name, version, run_id, registered_at FROM (
   SELECT *, row_number() OVER (PARTITION BY model_name ORDER BY version DESC) AS rn FROM ({MODEL_VERSIONS_SQL}))
