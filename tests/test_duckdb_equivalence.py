@@ -42,6 +42,9 @@ CASES = {
     "sort_by_time": (series_jobs.sort_by_time, series_jobs.SORT_BY_TIME_SQL),
     "monthly_future_frame": (series_jobs.monthly_future_frame, series_jobs.MONTHLY_FUTURE_FRAME_SQL),
     "forecast_metrics": (forecast_jobs.forecast_metrics, forecast_jobs.FORECAST_METRICS_SQL),
+    "live_vs_validation_error": (forecast_jobs.live_vs_validation_error, forecast_jobs.LIVE_VS_VALIDATION_ERROR_SQL),
+    "forecast_skill_report": (forecast_jobs.forecast_skill_report, forecast_jobs.FORECAST_SKILL_REPORT_SQL),
+    "champion_versions": (run_jobs.champion_versions, run_jobs.CHAMPION_VERSIONS_SQL),
     "monitor_performance": (forecast_jobs.monitor_performance, forecast_jobs.MONITOR_PERFORMANCE_SQL),
     "sink_forecast_table": (table_jobs.sink_forecast_table, forecast_jobs.SINK_FORECAST_TABLE_SQL),
     "feature_table": (table_jobs.feature_table, table_jobs.FEATURE_TABLE_SQL),
