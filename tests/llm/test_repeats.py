@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from tidecast.llm.embeddings import similar_vectors
+from tidecast.llm.embeddings import QuantisedCodes, similar_vectors, table_layout
 from tidecast.llm.simhash import fingerprint, keep_one_of_each, near_duplicates
 from tidecast.llm.suffixes import remove_repeats
 
@@ -91,3 +91,15 @@ def test_vectors_link_by_cosine(spark):
     groups = _groups(links)
     assert all(found[i].component_id == groups[i] for i in real)
     assert all(found[i].n_links == 0 and found[i].kept for i in (400, 401, 402, 403))
+
+
+@pytest.mark.parametrize("shift", [0.0, 1.0])
+def test_pairs_at_the_threshold_meet_among_a_million_vectors(shift):
+    choose = np.random.default_rng(1)
+    vectors, aside = choose.normal(shift, 1, (4000, 64)), choose.normal(0, 1, (4000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    aside -= (aside * vectors).sum(1, keepdims=True) * vectors
+    partners = 0.9 * vectors + math.sqrt(0.19) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    bits, tables = table_layout(vectors, 1_000_000, 0.9, 16)
+    codes = QuantisedCodes(vectors, bits * tables)
+    assert (codes.keys(vectors, tables) == codes.keys(partners, tables)).any(1).mean() >= 0.98

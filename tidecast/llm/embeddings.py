@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import ceil, log2
+from math import acos, ceil, log2, pi
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,9 @@ _SMALL = 48
 #: Most large buckets that are sent to every task.
 _MAX_BROADCAST = 1_000_000
 
+#: The share of pairs at the least similarity that should meet in a table.
+FOUND = 0.99
+
 
 class QuantisedCodes:
     """Balanced binary codes by iterative quantisation (Gong and Lazebnik).
@@ -50,6 +53,38 @@ class QuantisedCodes:
         return bits @ (1 << np.arange(bits.shape[2], dtype=np.int64))
 
 
+def table_layout(sample: np.ndarray, n: int, similarity: float, least: int) -> tuple[int, int]:
+    """Bits of a key and number of tables, at least ``least``, by which ``n`` vectors are searched.
+
+    Longer keys keep buckets small but part more pairs, so they need more
+    tables. How often bits agree is measured: each vector of the sample gets a
+    partner at exactly the least similarity, in the direction of another
+    vector. Of the layouts that let :data:`FOUND` of these pairs meet, the one
+    with the least copying and comparing is taken.
+    """
+    size = sample.shape[1]
+    codes = QuantisedCodes(sample, max(256, size))
+    some = sample[:4000]
+    aside = np.roll(some, 1, axis=0) + np.random.default_rng(3).normal(0, 1e-3, some.shape)
+    aside -= (aside * some).sum(1, keepdims=True) * some
+    length = np.linalg.norm(aside, axis=1, keepdims=True)
+    partners = similarity * some + max(0.0, 1 - similarity**2) ** 0.5 * aside / np.where(length > 0, length, 1)
+    agree = (codes.keys(some, codes.rotation.shape[1]) == codes.keys(partners, codes.rotation.shape[1])).mean(1)
+
+    def tables(bits: int) -> int:
+        missed = 1 - np.minimum(agree, 1 - acos(max(-1.0, min(1.0, similarity))) / pi) ** bits
+        low, high = 0, least
+        while high < 1 << 30 and (missed**high).mean() > 1 - FOUND:  # far more than a shorter key needs
+            low, high = high, 2 * high
+        while high - low > 1:
+            middle = (low + high) // 2
+            low, high = (middle, high) if (missed**middle).mean() > 1 - FOUND else (low, middle)
+        return max(least, high)
+
+    layouts = [(bits, tables(bits)) for bits in range(1, max(8, ceil(log2(n))) + 1)]
+    return min(layouts, key=lambda layout: layout[1] * (size * (1 + n / 2 ** layout[0] / 32) + layout[1]))
+
+
 def _unit(values: pa.Array, size: int) -> np.ndarray:
     vectors = values.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, size)
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
@@ -159,11 +194,12 @@ def similar_vectors(vectors: DataFrame, similarity: float = 0.9, tables: int = 1
     links, and ``kept`` tells whether that is the vector itself.
 
     Candidates are vectors that agree in a whole part of their binary codes;
-    there are ``tables`` parts, each a little shorter than the logarithm of the
-    number of vectors. Every candidate pair is judged by its original vectors,
-    so no link is false. Of pairs at the threshold about a tenth share no part
-    and are missed, of nearer ones far fewer. The codes' rotation is learnt on
-    at most ``sample`` vectors, chosen by a hash of the id; all are indexed.
+    there are at least ``tables`` parts, and more for more vectors, whose parts
+    are longer (:func:`table_layout`). Every candidate pair is judged by its
+    original vectors, so no link is false. Of pairs at the threshold about one
+    in a hundred shares no part and is missed, of nearer ones far fewer. The
+    codes' rotation is learnt on at most ``sample`` vectors, chosen by a hash of
+    the id; all are indexed.
 
     Ids are bigints. Of rows with the same id the one with the smallest vector
     counts. Vectors that are null, zero, hold nulls or numbers that aren't
@@ -178,9 +214,10 @@ def similar_vectors(vectors: DataFrame, similarity: float = 0.9, tables: int = 1
     if not n:
         return given.select(F.col("id").alias(id_col), lone.alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept")).distinct()
     usable = usable.where(F.size("vector") == size)
-    bits = max(8, ceil(log2(n)) - 3)
     chosen = usable.orderBy(F.xxhash64("id"), "id").limit(sample).select("vector").toArrow()["vector"].combine_chunks()
-    codes = QuantisedCodes(_unit(chosen, size), bits * tables)
+    learnt = np.unique(_unit(chosen, size), axis=0)
+    bits, tables = table_layout(learnt, n, similarity, tables)
+    codes = QuantisedCodes(learnt, bits * tables)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
