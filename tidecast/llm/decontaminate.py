@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -186,25 +187,85 @@ def remove_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10
     Passages that windows cover are cut out of a text; a document with more
     than ``max_coverage`` of its words in such passages is removed. All other
     documents, those with null texts included, stay as they are.
+
+    A cut can bring words together that make another window, so texts are
+    matched again until nothing is found. Of a benchmark larger than
+    :data:`MAX_AUTOMATON_BYTES` the passages of all blocks are collected on the
+    same text before it is judged and cut.
     """
-    for block in _blocks(benchmark, item_col, item_text_col):
-        automaton = _matcher(block, window)
+    blocks = _blocks(benchmark, item_col, item_text_col)
+    if len(blocks) == 1:
+        automaton = _matcher(blocks[0], window)
 
-        def prepare(automaton=automaton):
+        def prepare():
             match = automaton().matches
 
             def clean(text):
                 spans, _ = match(words := words_of(text))
-                if sum(b - a for a, b in spans) > max_coverage * len(words):
+                if _covers(spans, words, max_coverage):
                     return []
-                while spans:  # a cut can bring words together that make another window
-                    at = [m.span() for m in _WORD.finditer(text)]
-                    ends = [0, *(x for a, b in spans for x in (at[a][0], at[b - 1][1])), len(text)]
-                    text = "".join(text[a:b] for a, b in zip(ends[::2], ends[1::2], strict=True))
+                while spans:
+                    text = _without(text, spans)
                     spans, _ = match(words_of(text))
                 return [text]
 
             return clean
 
-        docs = rewrite(docs, text_col, prepare)
-    return docs
+        return rewrite(docs, text_col, prepare)
+
+    # Rows wait in ``state`` with their passages so far; those without any are done.
+    quoted = {name: f"`{name.replace('`', '``')}`" for name in docs.columns}
+    row = F.struct(*(F.lit(None).cast("string").alias(name) if name == text_col else F.col(quoted[name]) for name in docs.columns))
+    waiting = docs.select(row.alias("row"), F.struct(F.col(text_col).alias("text"), F.expr(_NO_SPANS).alias("spans")).alias("state"))
+    done, first = [], True
+    while first or not waiting.isEmpty():
+        for block in blocks:
+            waiting = written(rewrite(waiting, "state", _collector(block, window)), "contamination")
+        done.append(waiting.where("size(state.spans) = 0"))
+        waiting = written(rewrite(waiting.where("size(state.spans) > 0"), "state", _cutter(max_coverage if first else None)), "cut")
+        first = False
+    kept = reduce(DataFrame.union, done)
+    return kept.select(*(F.col("state.text" if name == text_col else f"row.{quoted[name]}").alias(name) for name in docs.columns))
+
+
+_NO_SPANS = "cast(array() as array<struct<start: int, end: int>>)"
+
+
+def _covers(spans: list[tuple[int, int]], words: list[bytes], share: float) -> bool:
+    """Whether more than ``share`` of the words lie in ``spans``."""
+    return sum(b - a for a, b in spans) > share * len(words)
+
+
+def _without(text: str, spans: list[tuple[int, int]]) -> str:
+    """``text`` without the words in ``spans``."""
+    at = [m.span() for m in _WORD.finditer(text)]
+    ends = [0, *(x for a, b in spans for x in (at[a][0], at[b - 1][1])), len(text)]
+    return "".join(text[a:b] for a, b in zip(ends[::2], ends[1::2], strict=True))
+
+
+def _collector(block: list[tuple[str | None, str]], window: int) -> Callable[[], Callable[[dict], list]]:
+    """Adds the passages of one block to those that a text has."""
+    automaton = _matcher(block, window)
+
+    def prepare():
+        match = automaton().matches
+
+        def collect(state):
+            spans = merged([*((s["start"], s["end"]) for s in state["spans"]), *match(words_of(state["text"]))[0]])
+            return [{"text": state["text"], "spans": [{"start": a, "end": b} for a, b in spans]}]
+
+        return collect
+
+    return prepare
+
+
+def _cutter(max_coverage: float | None) -> Callable[[], Callable[[dict], list]]:
+    """Cuts the collected passages, or removes a text that they cover too much of."""
+
+    def cut(state):
+        text, spans = state["text"], [(s["start"], s["end"]) for s in state["spans"]]
+        if max_coverage is not None and _covers(spans, words_of(text), max_coverage):
+            return []
+        return [{"text": _without(text, spans), "spans": []}]
+
+    return lambda: cut
