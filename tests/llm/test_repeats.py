@@ -103,3 +103,14 @@ def test_pairs_at_the_threshold_meet_among_a_million_vectors(shift):
     bits, tables = table_layout(vectors, 1_000_000, 0.9, 16)
     codes = QuantisedCodes(vectors, bits * tables)
     assert (codes.keys(vectors, tables) == codes.keys(partners, tables)).any(1).mean() >= 0.98
+
+
+def test_vectors_of_each_length_link_among_themselves(spark):
+    choose = np.random.default_rng(9)
+    rows = []
+    for size, pairs in ((32, 40), (48, 15), (1500, 3)):
+        for vector in choose.normal(0, 1, (pairs, size)):
+            rows += [(len(rows), vector.tolist()), (len(rows) + 1, (vector + choose.normal(0, 0.05, size)).tolist())]
+    rows.append((len(rows), [1.0] * 2000))
+    found = {r.vec_id: (r.n_links, r.component_id) for r in similar_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")).collect()}
+    assert found == {i: (1, i - i % 2) for i in range(len(rows) - 1)} | {len(rows) - 1: (0, len(rows) - 1)}

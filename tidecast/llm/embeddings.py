@@ -53,6 +53,16 @@ class QuantisedCodes:
         return bits @ (1 << np.arange(bits.shape[2], dtype=np.int64))
 
 
+def plain_keys(vectors: np.ndarray, bits: int, tables: int) -> np.ndarray:
+    """Keys by the sides of random planes, for vectors of a length that no rotation was learnt for."""
+    size, sums = vectors.shape[1], np.zeros((len(vectors), bits * tables))
+    choose = np.random.default_rng(size)
+    for at in range(0, size, 1024):  # planes of very long vectors needn't fit in memory
+        part = vectors[:, at : at + 1024]
+        sums += part @ choose.standard_normal((part.shape[1], bits * tables))
+    return (sums > 0).reshape(len(vectors), tables, bits) @ (1 << np.arange(bits, dtype=np.int64))
+
+
 def table_layout(sample: np.ndarray, n: int, similarity: float, least: int) -> tuple[int, int]:
     """Bits of a key and number of tables, at least ``least``, by which ``n`` vectors are searched.
 
@@ -151,12 +161,19 @@ def _links(keys: np.ndarray, vectors: np.ndarray, table: np.ndarray, group: np.n
     return counts, first
 
 
-def _compare(similarity: float, size: int, tables: int):
+def _by_size(rows: pa.Table) -> Iterator[pa.Table]:
+    """Rows sorted by the length of their vectors, cut where it changes."""
+    cuts = np.flatnonzero(np.diff(rows["size"].to_numpy(), prepend=-1))
+    return (rows.slice(a, b - a) for a, b in zip(cuts, [*cuts[1:], len(rows)], strict=True))
+
+
+def _compare(similarity: float, tables: int):
     """Counts links in rows sorted by group: ``a, n`` for links of a vector, ``a, b`` for two that are connected."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def found(rows: pa.Table) -> pa.RecordBatch:
             rows = rows.combine_chunks()
+            size = rows["size"][0].as_py()
             column = {name: rows[name].to_numpy() for name in ("id", "table", "bucket", "low", "high", "side")}
             marks = np.stack([column[name] for name in ("table", "bucket", "low", "high")])
             group = np.cumsum(np.concatenate(([False], (marks[:, 1:] != marks[:, :-1]).any(0))))
@@ -170,18 +187,17 @@ def _compare(similarity: float, size: int, tables: int):
         for batch in batches:
             rows = pa.Table.from_batches([batch])
             rows = pa.concat_tables([waiting, rows]) if waiting else rows
-            last = rows.slice(len(rows) - 1).select(["table", "bucket", "low", "high"]).to_pylist()[0] if len(rows) else None
+            last = rows.slice(len(rows) - 1).select(["size", "table", "bucket", "low", "high"]).to_pylist()[0] if len(rows) else None
             end = len(rows)
             if last:
                 same = np.ones(end, bool)
                 for name, value in last.items():
                     same &= rows[name].to_numpy() == value
                 end = int(same.argmax())
-            if end:
-                yield found(rows.slice(0, end))
+            yield from map(found, _by_size(rows.slice(0, end)))
             waiting = rows.slice(end)
         if waiting:
-            yield found(waiting)
+            yield from map(found, _by_size(waiting))
 
     return compare
 
@@ -202,19 +218,20 @@ def similar_vectors(vectors: DataFrame, similarity: float = 0.9, tables: int = 1
     the id; all are indexed.
 
     Ids are bigints. Of rows with the same id the one with the smallest vector
-    counts. Vectors that are null, zero, hold nulls or numbers that aren't
-    finite, or differ in length from the longest, have no links; rows without
-    an id neither, and they are kept.
+    counts. Only vectors of the same length can link. Vectors that are null, zero,
+    or hold nulls or numbers that aren't finite have no links; rows without an
+    id neither, and they are kept.
     """
     given = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"))
     rows = given.where("id is not null").groupBy("id").agg(F.min("vector").alias("vector"))
     usable = rows.where("exists(vector, x -> x <> 0) and forall(vector, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))")
-    n, size = usable.agg(F.count("*"), F.max(F.size("vector"))).first()
+    lengths = usable.groupBy(F.size("vector").alias("size")).agg(F.count("*").alias("rows"))
+    n, most = lengths.agg(F.sum("rows"), F.max(F.struct("rows", "size"))).first()
     lone = F.lit(0).cast("bigint")
     if not n:
         return given.select(F.col("id").alias(id_col), lone.alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept")).distinct()
-    usable = usable.where(F.size("vector") == size)
-    chosen = usable.orderBy(F.xxhash64("id"), "id").limit(sample).select("vector").toArrow()["vector"].combine_chunks()
+    size = most["size"]
+    chosen = usable.where(F.size("vector") == size).orderBy(F.xxhash64("id"), "id").limit(sample).select("vector").toArrow()["vector"].combine_chunks()
     learnt = np.unique(_unit(chosen, size), axis=0)
     bits, tables = table_layout(learnt, n, similarity, tables)
     codes = QuantisedCodes(learnt, bits * tables)
@@ -222,20 +239,25 @@ def similar_vectors(vectors: DataFrame, similarity: float = 0.9, tables: int = 1
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                keys = codes.keys(_unit(batch.column(1), size), tables)
+                vectors, keys = batch.column(1), np.zeros((batch.num_rows, tables), np.int64)
+                sizes = vectors.value_lengths().to_numpy()
+                for length in np.unique(sizes):
+                    rows = np.flatnonzero(sizes == length)
+                    units = _unit(vectors.take(pa.array(rows)), int(length))
+                    keys[rows] = codes.keys(units, tables) if length == size else plain_keys(units, bits, tables)
                 lists = pa.ListArray.from_arrays(np.arange(0, keys.size + 1, tables, dtype=np.int32), keys.ravel())
                 yield pa.RecordBatch.from_arrays([*batch.columns, lists], names=["id", "vector", "keys"])
 
     kind = usable.schema["vector"].dataType.simpleString()
     coded = usable.mapInArrow(encode, f"id bigint, vector {kind}, keys array<bigint>")
-    placed = coded.select("id", "vector", "keys", F.posexplode("keys").alias("table", "bucket"))
-    large = placed.groupBy("table", "bucket").agg(F.count("*").alias("rows")).where(F.col("rows") > BLOCK)
-    large = written(large.select("table", "bucket", F.ceil(F.col("rows") / BLOCK).cast("int").alias("blocks")), "large-buckets")
-    split = placed.join(F.broadcast(large) if large.count() <= _MAX_BROADCAST else large, ["table", "bucket"], "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    placed = coded.select("id", "vector", "keys", F.size("vector").alias("size"), F.posexplode("keys").alias("table", "bucket"))
+    large = placed.groupBy("size", "table", "bucket").agg(F.count("*").alias("rows")).where(F.col("rows") > BLOCK)
+    large = written(large.select("size", "table", "bucket", F.ceil(F.col("rows") / BLOCK).cast("int").alias("blocks")), "large-buckets")
+    split = placed.join(F.broadcast(large) if large.count() <= _MAX_BROADCAST else large, ["size", "table", "bucket"], "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
     split = split.withColumn("side", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    groups = ["table", "bucket", "low", "high"]
-    split = split.select("id", "vector", "keys", "table", "bucket", "side", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high"))
-    found = written(split.repartition(*groups).sortWithinPartitions(*groups).mapInArrow(_compare(similarity, size, tables), "a bigint, b bigint, n bigint"), "links")
+    groups = ["size", "table", "bucket", "low", "high"]
+    split = split.select("id", "vector", "keys", "size", "table", "bucket", "side", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high"))
+    found = written(split.repartition(*groups).sortWithinPartitions(*groups).mapInArrow(_compare(similarity, tables), "a bigint, b bigint, n bigint"), "links")
 
     counts = found.where("b is null").groupBy(F.col("a").alias("id")).agg(F.sum("n").alias("n_links"))
     components = connected_components(found.where("b is not null").select("a", "b")).withColumnRenamed("node", "id")
