@@ -1,17 +1,16 @@
 """Removal of strings that an earlier document already has, by names of sampled suffixes.
 
-A suffix array is only needed to the depth of the shortest string to remove,
-so suffixes are named by their first bytes and not sorted to their end. The
-steps are those of a difference-cover algorithm:
+Only equality of strings of ``length`` bytes matters, not the order of suffixes,
+so no suffix array is built: strings are named by hashes, and equal names meet.
 
 1. Sampled suffixes get names from their first 16 bytes. The sample is a cover:
    two equal strings of ``length`` bytes have a sampled suffix at the same
    offset. It holds about one suffix in 18.
 2. Names that occur once in the whole corpus leave. Suffixes around the others
    are named anew, from longer strings.
-3. The suffixes between the sampled ones are merged into that order.
-4. Neighbours in it with the same first ``length`` bytes are compared, and all
-   but those of the earliest document are marked.
+3. The strings of ``length`` bytes around the names that are left are hashed.
+4. Strings with equal 64-bit hashes are grouped, and all but those of the
+   earliest document are marked.
 
 Documents are dealt to parts of some megabytes. What a part sends holds each
 string once, however many copies there are, so a passage that a third of all
