@@ -122,14 +122,15 @@ class SuffixAutomaton:
         return spans, items
 
 
-def _blocks(benchmark: DataFrame, id_col: str, text_col: str) -> list[list[tuple[str | None, str]]]:
-    """The items, in blocks whose automaton fits a task."""
+def _blocks(benchmark: DataFrame, id_col: str, text_col: str) -> list[DataFrame]:
+    """The items, in blocks whose automaton fits a task; each is read when its turn comes."""
     items = benchmark.select(F.col(id_col).cast("string").alias("item"), F.col(text_col).alias("text")).where("text is not null")
     n = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // MAX_AUTOMATON_BYTES
-    return [[tuple(row) for row in items.where(F.pmod(F.xxhash64("item", "text"), F.lit(n)) == i).collect()] for i in range(n)]
+    return [items.where(F.pmod(F.xxhash64("item", "text"), F.lit(n)) == i) for i in range(n)]
 
 
-def _matcher(items: list[tuple[str | None, str]], window: int) -> Callable[[], SuffixAutomaton]:
+def _matcher(block: DataFrame, window: int) -> Callable[[], SuffixAutomaton]:
+    items = [tuple(row) for row in block.collect()]
     return lambda: SuffixAutomaton(((item, words_of(text)) for item, text in items), window)
 
 
@@ -243,7 +244,7 @@ def _without(text: str, spans: list[tuple[int, int]]) -> str:
     return "".join(text[a:b] for a, b in zip(ends[::2], ends[1::2], strict=True))
 
 
-def _collector(block: list[tuple[str | None, str]], window: int) -> Callable[[], Callable[[dict], list]]:
+def _collector(block: DataFrame, window: int) -> Callable[[], Callable[[dict], list]]:
     """Adds the passages of one block to those that a text has."""
     automaton = _matcher(block, window)
 

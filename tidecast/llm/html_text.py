@@ -24,6 +24,8 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "
 BOILERPLATE = {"nav", "footer", "aside", "form", "menu", "dialog", "fieldset"}
 #: Words in class, id or role that name what surrounds an article.
 _BOILERPLATE_NAME = re.compile(r"(?:^|[\s_-])(ads?|adverts?|advertisement|alert|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|login|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|outbrain|pagination|popup|promos?|promotion|related|replies|responses|search|share|sharing|sidebar|signup|skip|social|sponsor(?:ed)?|subscribe|taboola|tags|toolbar|widget)(?:$|[\s_-])", re.IGNORECASE)
+#: Names that tell how a page is laid out or filed, not what an element is: has-sidebar, no-ads, category-social.
+_LAYOUT_NAME = re.compile(r"(?:^|(?<=[\s_-]))(?:has|no|with|without)[_-]+\S+|(?<!\S)(?:category|tag)-\S+", re.IGNORECASE)
 #: Words in class, id or role that name an article.
 _CONTENT_NAME = re.compile(r"(?:^|[\s_-])(article|body|content|entry|main|post|story|text)(?:$|[\s_-])", re.IGNORECASE)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
@@ -63,7 +65,8 @@ class Block:
 def blocks_of(html: str) -> list[Block]:
     """The text blocks of a page in order, without scripts, styles, comments and controls."""
     blocks: list[Block] = []
-    stack = [("", 0, 0, 0)]  # element, its number, how many content and boilerplate elements it lies in
+    stack = [("", 0, 0, 0, 0)]  # element, its number, how many content elements, boilerplate elements and boilerplate names it lies in
+    article = False  # whether one has begun outside boilerplate
     parts: list[str] = []
     linked = elements = links = 0
 
@@ -71,8 +74,8 @@ def blocks_of(html: str) -> list[Block]:
         nonlocal linked
         text = _SPACE.sub(" ", unescape("".join(parts))).strip()
         if text:
-            _, parent, inside, outside = next(e for e in reversed(stack) if e[0] not in INLINE and e[0] not in _PARAGRAPHS or not e[0])
-            inside, outside = max(inside, stack[-1][2]), max(outside, stack[-1][3])
+            _, parent, inside, outside, named = next(e for e in reversed(stack) if e[0] not in INLINE and e[0] not in _PARAGRAPHS or not e[0])
+            inside, outside = max(inside, stack[-1][2]), max(outside + named, stack[-1][3] + stack[-1][4])
             blocks.append(Block(text, linked, parent, any(e[0] in _HEADINGS for e in stack[-3:]), min(inside, 1), min(outside, 1)))
         parts.clear()
         linked = 0
@@ -110,12 +113,19 @@ def blocks_of(html: str) -> list[Block]:
                 del stack[depth + 1 :]
             links = False
         names = " ".join(n.strip("\"'") for n in _NAMES.findall(attributes)) if "=" in attributes else ""
-        _, _, inside, outside = stack[-1]
+        _, _, inside, outside, named = stack[-1]
         page_header = name == "header" and not inside
-        outside += name in BOILERPLATE or page_header or bool(names and name not in ("html", "body", "article", "main") and _BOILERPLATE_NAME.search(names))
+        outside += name in BOILERPLATE or page_header
+        if name in ("article", "main") and not outside:
+            if named and (name == "main" or not article):  # what holds the page's article is no boilerplate, whatever its name
+                stack = [(*element[:4], 0) for element in stack]
+                named = 0
+            article |= name == "article" and not named
+        elif names and name not in ("html", "body", "article", "main"):
+            named += bool(_BOILERPLATE_NAME.search(_LAYOUT_NAME.sub("", names)))
         inside += name in ("article", "main") or bool(names and name not in ("html", "body") and _CONTENT_NAME.search(names))
         elements += 1
-        stack.append((name, elements, inside, outside))
+        stack.append((name, elements, inside, outside, named))
         links = links or name == "a"
     end_block()
     return blocks

@@ -17,18 +17,24 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 
+#: Length from which an unbroken string is judged by its entropy.
+SHORTEST = 20
+
 #: Character classes of the entropy search: characters, window length, least bits per character in a window.
+#: A string shorter than the window is judged whole, by the same share of the most bits that its length allows.
 ENTROPY_CLASSES = (
     ("0123456789abcdefABCDEF", 20, 3.0),
     ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-", 24, 3.9),
 )
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{20,}")
+_CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{%d,}" % SHORTEST)
 
-#: Candidates that are no secrets although they look random: UUIDs, words joined by - _ or /, and strings of digits.
+#: Candidates that are no secrets although they look random: UUIDs, words joined by - _ or /, strings of digits,
+#: and, below the window's length, words joined by capitals.
 ALLOWED = (
     r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
     r"[/_-]*([A-Z]?[a-z]+|[A-Z]+|[0-9]{1,8})([/_-]+([A-Z]?[a-z]+|[A-Z]+|[0-9]{1,8}))*[/_-]*",
     r"[0-9]+",
+    r"(?!.{24})[a-z]*([/_-]?[A-Z]{1,4}[a-z]{2,}|[/_-][a-z]{2,})+[0-9]{0,4}",
 )
 
 
@@ -69,8 +75,10 @@ def secret_spans(text: str, allowed: re.Pattern) -> list[tuple[int, int, int]]:
             continue
         ranges = set()
         for characters, width, least in ENTROPY_CLASSES:
-            for run in re.finditer(f"[{characters}]{{{width},}}", candidate[0]):
-                ranges.update((candidate.start() + run.start() + a, candidate.start() + run.start() + b) for a, b in entropy_spans(run[0], width, least))
+            for run in re.finditer(f"[{characters}]{{{SHORTEST},}}", candidate[0]):
+                window = min(width, len(run[0]))
+                limit = least * log2(window) / log2(width)
+                ranges.update((candidate.start() + run.start() + a, candidate.start() + run.start() + b) for a, b in entropy_spans(run[0], window, limit))
         found += [(a, 3, b) for a, b in ranges]
     return sorted(found)
 
