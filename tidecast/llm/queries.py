@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidecast.llm.alignment import align_tokenizers
 from tidecast.llm.decontaminate import find_contamination
 from tidecast.llm.embeddings import similar_vectors
 from tidecast.llm.html_text import extract_text
@@ -15,8 +16,10 @@ from tidecast.llm.quality import learn_quality, score_quality
 from tidecast.llm.secrets import find_secrets
 from tidecast.llm.simhash import near_duplicates
 from tidecast.llm.suffixes import remove_repeats
+from tidecast.llm.text_rules import judge_texts, learn_languages
 from tidecast.llm.url_filter import url_verdicts
 from tidecast.llm.wavelet import token_file_round_trip
+from tidecast.llm.whitening import whiten_vectors
 from tidecast.sources.io import table
 
 #: Rules by host and path: subdomains of com are allowed but for English pages
@@ -107,3 +110,20 @@ def simhash_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's fingerprint, and the smallest document that near-duplicate links reach."""
     groups = near_duplicates(table(spark, tables_dir, "documents"), shingle=3, distance=2, seed=42)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def text_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of words, symbols and repetition in every document, and whether it reads like a text of some language."""
+    docs = table(spark, tables_dir, "documents")
+    return judge_texts(docs, learn_languages(docs))
+
+
+def token_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary in the folder TOKENIZER_DIR go together in every document."""
+    pieces = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return align_tokenizers(table(spark, tables_dir, "documents"), tokenizer_file(), pieces)
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding along the 16 strongest components of all different ones."""
+    return whiten_vectors(table(spark, tables_dir, "embeddings"), most=16)
