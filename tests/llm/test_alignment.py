@@ -8,11 +8,12 @@ from collections import Counter
 from hashlib import sha256
 from itertools import accumulate, product
 
+import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from tidecast.llm.alignment import align_tokenizers, shared_ends
+from tidecast.llm.alignment import align_tokenizers, group_links, shared_ends
 
 ODD = [" ", "  ", " lead", "trail ", "a  b   c", "x\n y\n\n  z\t", "tab\tand nbsp x", "数字 123 ½ x² 日本語のテキスト", "🙂🙂 ok, don't!!!", "<|endoftext|> <s> x <0x41>", "a▁b c", "\x00 null", "ﬁ é", "\x1c \x1f x", "if (x) {\r\n  y();\r\n}"]
 
@@ -66,8 +67,22 @@ def test_links_are_those_of_whole_texts(make_docs, prose, vocabularies, frequent
 
 
 def test_groups_end_where_both_tokenizers_end_a_token():
-    assert shared_ends([1, 2, 3], [2, 2, 1], [7, 8, 9], [1, 3, 1]) == [([1, 2], [7, 8]), ([3], [9])]
-    assert shared_ends([], [], [], []) == []
+    assert [part.tolist() for part in shared_ends(np.array([2, 2, 1]), np.array([1, 3, 1]))] == [[4, 5], [2, 3], [2, 3]]
+    assert [len(part) for part in shared_ends(np.zeros(0), np.zeros(0))] == [0, 0, 0]
+
+
+@pytest.mark.parametrize("sizes", [([2, 1, 3], [1, 4, 3]), ([1, 100, 2], [1, 90, 1])])
+def test_links_of_a_group_are_all_its_pairs(sizes):
+    n_a, n_b = map(np.array, sizes)
+    a, b = np.arange(n_a.sum()) % 7, np.arange(n_b.sum()) % 5
+    expected, i, j = Counter(), 0, 0
+    for g, (x, y) in enumerate(zip(*sizes, strict=True)):
+        expected.update((g, int(p) << 32 | int(q)) for p in a[i : i + x] for q in b[j : j + y])
+        i, j = i + x, j + y
+    found = Counter()
+    for group, pair, times in zip(*(part.tolist() for part in group_links(a, b, n_a, n_b)), strict=True):
+        found[group, pair] += times
+    assert found == expected
 
 
 def test_a_text_of_megabytes_without_spaces_is_aligned(spark, vocabularies):

@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
-from itertools import accumulate
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -30,28 +29,46 @@ REMEMBERED = 300_000
 FREQUENT = 500_000
 
 #: Bytes of text that are aligned at once, or one longer text.
-_AT_ONCE = 4_000_000
+_AT_ONCE = 2_000_000
 
 _SPACE_BEFORE_SPACE = re.compile(r"\A | (?:\s|\Z)")
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 _BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 
-Ids = list[int]
+#: New words that are aligned in one go.
+_BLOCK = 4096
 
 
-def shared_ends(a: Ids, a_sizes: Ids, b: Ids, b_sizes: Ids) -> list[tuple[Ids, Ids]]:
-    """Two token lists over the same bytes, cut into groups wherever a token of each ends.
+def shared_ends(a_sizes: np.ndarray, b_sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where two token lists over the same bytes both end a token: the byte offsets, and the number of tokens of each up to there.
 
     Each list becomes a dictionary from cumulative end to index. The ends in
-    both, in order, are the cuts.
+    both, in order, cut the lists into groups.
     """
-    a_index = {end: i for i, end in enumerate(accumulate(a_sizes), 1)}
-    b_index = {end: i for i, end in enumerate(accumulate(b_sizes), 1)}
-    groups, i, j = [], 0, 0
-    for end in sorted(a_index.keys() & b_index.keys()):
-        groups.append((a[i : a_index[end]], b[j : b_index[end]]))
-        i, j = a_index[end], b_index[end]
-    return groups
+    a_index = {end: i for i, end in enumerate(np.cumsum(a_sizes).tolist(), 1)}
+    b_index = {end: i for i, end in enumerate(np.cumsum(b_sizes).tolist(), 1)}
+    ends = sorted(a_index.keys() & b_index.keys())
+    return tuple(np.array(part, np.int64) for part in (ends, [a_index[end] for end in ends], [b_index[end] for end in ends]))
+
+
+def group_links(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All links between the tokens of each group, as group, id pair and number of such links.
+
+    The groups follow one another in ``a`` and ``b``, with ``n_a`` and ``n_b``
+    tokens. In large groups ids are counted before they are paired.
+    """
+    n = n_a * n_b
+    large = np.flatnonzero(n > 4096)
+    n[large] = 0
+    group = np.repeat(np.arange(len(n)), n)
+    at = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+    i = np.repeat(np.cumsum(n_a) - n_a, n) + at // n_b[group]
+    j = np.repeat(np.cumsum(n_b) - n_b, n) + at % n_b[group]
+    found = [(group, a[i] << 32 | b[j], np.ones(len(group), np.int64))]
+    for g in large:
+        (x, times), (y, more) = (np.unique(ids[end - size : end], return_counts=True) for ids, end, size in ((a, n_a[: g + 1].sum(), n_a[g]), (b, n_b[: g + 1].sum(), n_b[g])))
+        found.append((np.full(len(x) * len(y), g), (x[:, None] << 32 | y).ravel(), (times[:, None] * more).ravel()))
+    return tuple(np.concatenate(parts) for parts in zip(*found, strict=True))
 
 
 def byte_level_tokens(tokenizer: Tokenizer) -> list[bytes]:
@@ -84,34 +101,68 @@ class WordAligner:
         self.a, self.b = Tokenizer.from_str(byte_level), SentencePieceProcessor(model_proto=pieces)
         self.a.encode_special_tokens = True  # their names in a text are ordinary text
         self.a_bytes, self.b_bytes = byte_level_tokens(self.a), piece_tokens(self.b)
+        self.a_sizes, self.b_sizes = (np.array(list(map(len, tokens)), np.int64) for tokens in (self.a_bytes, self.b_bytes))
         if any("▁" in self.b.id_to_piece(i).lstrip("▁") for i in range(len(self.b_bytes))):
             raise ValueError("a piece of this vocabulary crosses the space between two words")
-        self.known: dict[str, tuple] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        """Start with one entry, for texts without tokens."""
+        self.place: dict[str, int] = {}
+        self.groups = [""]
+        #: For each entry: A tokens, B tokens, groups, links, different links.
+        self.numbers = np.zeros((1, 5), np.int64)
+        self.pairs = self.times = np.zeros(0, np.int64)
 
     def words(self, text: str) -> list[str]:
         return _BETWEEN_WORDS.split(text) if _SPACE_BEFORE_SPACE.search(text) else text.split(" ")
 
-    def _learn(self, words: list[str]) -> None:
-        """Remember of new words: numbers of tokens, groups and links, the groups in writing, and how often ids are linked."""
-        for word, a, b in zip(words, self.a.encode_batch_fast([" " + word for word in words], add_special_tokens=False), self.b.encode(words, num_threads=1), strict=True):
-            a, whole = a.ids, f" {word}".encode()
-            a_parts, b_parts = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-            if b"".join(a_parts) != whole or b"".join(b_parts) != whole:
-                self.known[word] = None
-                continue
-            groups = shared_ends(a, list(map(len, a_parts)), b, list(map(len, b_parts)))
-            links: Counter[int] = Counter()
-            for ours, theirs in groups:
-                if len(ours) == len(theirs) == 1:
-                    links[ours[0] << 32 | theirs[0]] += 1
-                else:
-                    theirs = Counter(theirs).items()
-                    for x, n in Counter(ours).items():
-                        for y, m in theirs:
-                            links[x << 32 | y] += n * m
-            text = ";".join([f"{','.join(map(str, ours))}|{','.join(map(str, theirs))}" for ours, theirs in groups])
-            numbers = (len(a), len(b), len(groups), links.total(), len(links))
-            self.known[word] = numbers, text, np.fromiter(links.keys(), np.int64, len(links)).tobytes(), np.fromiter(links.values(), np.int64, len(links)).tobytes()
+    def _learn(self, words: list[str]) -> list[tuple]:
+        """Align new words in a row, as one text; return their entries' numbers, groups, id pairs and times.
+
+        A word that a tokenizer changes gets the first entry.
+        """
+        text = " ".join(words)
+        whole = f" {text}".encode()
+        a = np.array(self.a.encode_batch_fast([f" {text}"], add_special_tokens=False)[0].ids, np.int64)
+        b = np.array(self.b.encode(text, num_threads=1), np.int64)
+        if any(b"".join(map(tokens.__getitem__, ids.tolist())) != whole for tokens, ids in ((self.a_bytes, a), (self.b_bytes, b))):
+            if len(words) == 1:
+                self.place[words[0]] = 0
+                return []
+            half = len(words) // 2
+            return self._learn(words[:half]) + self._learn(words[half:])
+        ends, a_ends, b_ends = shared_ends(self.a_sizes[a], self.b_sizes[b])
+        n_a, n_b = np.diff(a_ends, prepend=0), np.diff(b_ends, prepend=0)
+        word_ends = np.cumsum([len(word.encode()) + 1 for word in words])
+        last = np.searchsorted(ends, word_ends, "right")
+        group, pairs, times = group_links(a, b, n_a, n_b)
+        word = np.searchsorted(last, group, "right")
+        order = np.argsort(word, kind="stable")
+        sums = np.stack([a_ends, b_ends, np.arange(1, len(ends) + 1), np.cumsum(n_a * n_b)])[:, last - 1]
+        numbers = np.concatenate((np.diff(sums, prepend=0), np.bincount(word, minlength=len(words))[None]))
+        a_text, b_text = list(map(str, a.tolist())), list(map(str, b.tolist()))
+        parts, i, j = [], 0, 0
+        for x, y in zip(a_ends.tolist(), b_ends.tolist(), strict=True):
+            parts.append(f"{a_text[i]}|{b_text[j]}" if x - i == y - j == 1 else f"{','.join(a_text[i:x])}|{','.join(b_text[j:y])}")
+            i, j = x, y
+        bounds = [0, *last.tolist()]
+        groups = [";".join(parts[x:y]) for x, y in zip(bounds, bounds[1:], strict=False)]
+        self.place.update(zip(words, range(len(self.groups), len(self.groups) + len(words)), strict=True))
+        self.groups += groups
+        return [(numbers.T, pairs[order], times[order])]
+
+    def _look_up(self, different: list[str]) -> np.ndarray:
+        """The entry of each word, after new ones were learnt."""
+        if len(self.place) > REMEMBERED:
+            self._forget()
+        new = [word for word in different if word not in self.place]
+        ends_in_space = [word for word in new if word[-1].isspace()]  # another word behind it would change its tokens
+        new = [word for word in new if not word[-1].isspace()]
+        learnt = [entry for at in range(0, len(new), _BLOCK) for entry in self._learn(new[at : at + _BLOCK])]
+        learnt += [entry for word in ends_in_space for entry in self._learn([word])]
+        self.numbers, self.pairs, self.times = (np.concatenate(parts) for parts in zip((self.numbers, self.pairs, self.times), *learnt, strict=True))
+        return np.fromiter(map(self.place.__getitem__, different), np.int64, len(different))
 
     def align(self, texts: list[str]) -> tuple[np.ndarray, list[str], np.ndarray, np.ndarray, np.ndarray]:
         """For each text: its numbers of tokens, groups and links, and the groups' digest; then all texts' id pairs.
@@ -119,40 +170,33 @@ class WordAligner:
         The pairs come as text, pair and number of links, ordered by text and pair.
         """
         split = [self.words(text) if text else [] for text in texts]
-        ends = np.cumsum([len(words) for words in split])
+        bounds = np.cumsum([0, *map(len, split)])
         words = pa.array([word for words in split for word in words], pa.string()).dictionary_encode()
-        different, each = words.dictionary.to_pylist(), words.indices.to_numpy().copy()
-        if len(self.known) > REMEMBERED:
-            self.known = {}
-        new = [word for word in different if word not in self.known]
-        for at in range(0, len(new), 4096):
-            self._learn(new[at : at + 4096])
-
-        nothing = (0, 0, 0, 0, 0), "", b"", b""
-        found = [self.known[word] for word in different]
-        lost = np.array([entry is None for entry in found], bool)
-        numbers, written_groups, pairs, times = zip(*(entry or nothing for entry in [*found, None]), strict=True)
-        numbers = np.array(numbers, np.int64)
-        starts = np.concatenate(([0], ends[:-1])) if len(ends) else ends
+        each = self._look_up(words.dictionary.to_pylist())[words.indices.to_numpy()]
         digests = []
-        for i, (start, end) in enumerate(zip(starts.tolist(), ends.tolist(), strict=True)):
-            if start == end or lost[each[start:end]].any():
-                each[start:end] = len(different)  # the entry without tokens
+        for start, end in pairwise(bounds.tolist()):
+            own = each[start:end]
+            if start == end or not own.all():
+                own[:] = 0
                 digests.append("")
             else:
-                digests.append(sha256(";".join([written_groups[word] for word in each[start:end].tolist()]).encode()).hexdigest())
-        sums = np.concatenate((np.zeros((1, 5), np.int64), np.cumsum(numbers[each], axis=0)))
-        totals = sums[ends] - sums[starts] if len(ends) else np.zeros((0, 5), np.int64)
+                digests.append(sha256(";".join(map(self.groups.__getitem__, own.tolist())).encode()).hexdigest())
+        sums = np.concatenate((np.zeros((1, 5), np.int64), np.cumsum(self.numbers[each], axis=0)))
+        totals = np.diff(sums[bounds], axis=0)
 
-        length = numbers[:, 4]
+        length = self.numbers[:, 4]
         n = length[each]
         at = np.arange(n.sum()) + np.repeat((np.cumsum(length) - length)[each] - np.cumsum(n) + n, n)
-        pair, time = (np.frombuffer(b"".join(part), np.int64)[at] for part in (pairs, times))
-        text = np.repeat(np.arange(len(texts)), totals[:, 4])
-        order = np.lexsort((pair, text))
-        text, pair, time = text[order], pair[order], time[order]
-        first = np.flatnonzero(np.diff(text, prepend=-1) | np.diff(pair, prepend=-1))
-        return totals[:, :4], digests, text[first], pair[first], np.add.reduceat(time, first) if len(first) else time
+        bits = len(self.b_sizes).bit_length()
+        pairs = self.pairs >> 32 << bits | self.pairs & 0xFFFFFFFF
+        bits += len(self.a_sizes).bit_length()
+        keys, times = np.repeat(np.arange(len(texts)) << bits, totals[:, 4]) | pairs[at], self.times[at]
+        more = np.flatnonzero(times > 1)
+        found, links = np.unique(keys, return_counts=True)
+        np.add.at(links, np.searchsorted(found, keys[more]), times[more] - 1)
+        text, pair = found >> bits, found & (1 << bits) - 1
+        bits = len(self.b_sizes).bit_length()
+        return totals[:, :4], digests, text, pair >> bits << 32 | pair & (1 << bits) - 1, links
 
 
 @lru_cache(maxsize=1)
