@@ -13,13 +13,11 @@ from tidecast.llm.packing import best_two_fit, pack_documents
 from tidecast.llm.tokens import WordEncoder
 from tidecast.llm.wavelet import WaveletMatrix, token_file_round_trip
 
-ODD = ["", " ", "a  b", "it's , fine .Now\n\nnext  \n", "tab\tand nbsp x", "数字 123 ½ x²", "don't!!! ...", " lead", "trail ", "<|endoftext|> x", "🙂🙂 ok,", "a b c"]
+ODD = ["", " ", "a  b", "it's , fine .Now\n\nnext  \n", "tab\tand nbsp x", "数字 123 ½ x²", "don't!!! ...", " lead", "trail ", "<|endoftext|> x", "a\n <|endoftext|> b<|endoftext|>c", "🙂🙂 ok,", "a b c"]
 
 
 def _ids(tokenizer: str, text: str) -> np.ndarray:
-    plain = Tokenizer.from_file(tokenizer)
-    plain.encode_special_tokens = True
-    return np.array([*plain.encode(text, add_special_tokens=False).ids, 2], "<u4")
+    return np.array([*Tokenizer.from_file(tokenizer).encode(text, add_special_tokens=False).ids, 2], "<u4")
 
 
 def test_words_encode_as_whole_texts_do(tokenizer, prose):
@@ -30,6 +28,11 @@ def test_words_encode_as_whole_texts_do(tokenizer, prose):
     assert sum(map(len, ends)) == len(texts)
 
 
+def test_names_of_special_tokens_get_their_ids(tokenizer):
+    ((ids, _),) = WordEncoder(open(tokenizer).read()).batches(pa.array(["x <|endoftext|> y"]), 2)
+    assert np.array_equal(ids, _ids(tokenizer, "x <|endoftext|> y")) and 50256 in ids
+
+
 def test_wavelet_matrix_answers_as_the_sequence_does():
     for top in (1, 2, 700, 50_000):
         numbers = np.random.default_rng(top).integers(0, top, 3000)

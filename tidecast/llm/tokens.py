@@ -28,12 +28,13 @@ class WordEncoder:
     follows, and where letters or digits end, and encodes the parts on their
     own. So the ids of a text are those of its words in a row, and a comma
     behind a word doesn't change the word's. Texts with other white space
-    behind a space are encoded whole.
+    behind a space are encoded whole, and so are texts that name a token which
+    the tokenizer has beside its vocabulary of words: it gets that token's id.
     """
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         vocabulary = self.tokenizer.get_vocab()
         self.sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         for token, number in vocabulary.items():
@@ -55,7 +56,7 @@ class WordEncoder:
             start = end
 
     def _encode(self, texts: list[str], end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        odd = [_SPACE_BEFORE_SPACE.search(text) is not None for text in texts]
+        odd = [_SPACE_BEFORE_SPACE.search(text) is not None or any(token in text for token in self.added) for text in texts]
         firsts = [text if whole else text.partition(" ")[0] for text, whole in zip(texts, odd, strict=True)]
         parts = pc.split_pattern(pa.array(["" if whole else text for text, whole in zip(texts, odd, strict=True)], pa.string()), " ")
         words = parts.values.dictionary_encode()
