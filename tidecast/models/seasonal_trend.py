@@ -18,7 +18,7 @@ grouped pandas functions.
 from __future__ import annotations
 
 import math
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from statistics import NormalDist
 
 import numpy as np
@@ -184,7 +184,7 @@ def fit(t_days: np.ndarray, y: np.ndarray, settings: Settings, cap: float | None
         return float(r @ r + (lam * th) @ th), r, jac
 
     obj, r, jac = objective(theta)
-    mu = 0.0 if _linear(settings) else 1e-3
+    mu = 0.0 if is_linear(settings) else 1e-3
     for _ in range(max_iter):
         a = jac.T @ jac + np.diag(lam + mu)
         rhs = jac.T @ r - lam * theta
@@ -198,7 +198,7 @@ def fit(t_days: np.ndarray, y: np.ndarray, settings: Settings, cap: float | None
             converged = obj - c_obj <= 1e-10 * max(obj, 1e-12)
             theta, obj, r, jac = cand, c_obj, c_r, c_jac
             mu = mu / 3.0
-            if converged or _linear(settings):
+            if converged or is_linear(settings):
                 break
         else:
             mu = max(mu * 10.0, 1e-6)
@@ -221,10 +221,81 @@ def fit(t_days: np.ndarray, y: np.ndarray, settings: Settings, cap: float | None
     }
 
 
-def _linear(settings: Settings) -> bool:
+def is_linear(settings: Settings) -> bool:
+    """Whether the prediction is a weighted sum of columns: no saturation, and seasons that add."""
     return settings.growth != "logistic" and settings.seasonality_mode == "additive"
 
 
+class NormalEquations:
+    """Sums over days from which every model that is linear in its coefficients is solved.
+
+    The sums cover all columns that models up to the orders of ``widest`` can
+    have, on one grid of changepoints. A model is a choice of these columns,
+    so solving it never reads the days again, and days can be added between
+    two solutions.
+    """
+
+    def __init__(self, widest: Settings, t_scale: float, y_scale: float, changepoints: np.ndarray):
+        self.widest, self.y_scale = replace(widest, growth="linear", seasonality_mode="additive"), y_scale
+        self.design = _Design(self.widest, t_scale, changepoints)
+        size = len(self.design.penalty())
+        self.products, self.moments = np.zeros((size, size)), np.zeros(size)
+        self.squares, self.n = 0.0, 0
+
+    @classmethod
+    def of(cls, t_days: np.ndarray, y: np.ndarray, widest: Settings) -> NormalEquations:
+        """The sums over a whole history, scaled and with changepoints as :func:`fit` would choose them."""
+        t_scale, y_scale = float(max(t_days.max(), 1.0)), float(max(np.abs(y).max(), 1e-12))
+        sums = cls(widest, t_scale, y_scale, _changepoints(t_days / t_scale, widest.n_changepoints, widest.changepoint_range))
+        sums.add(t_days, y)
+        return sums
+
+    def columns(self, t_days: np.ndarray) -> np.ndarray:
+        return np.column_stack(self.design.columns(t_days))
+
+    def add(self, t_days: np.ndarray, y: np.ndarray) -> None:
+        x, ys = self.columns(t_days), y / self.y_scale
+        self.products += x.T @ x
+        self.moments += x.T @ ys
+        self.squares += float(ys @ ys)
+        self.n += len(ys)
+
+    def chosen(self, settings: Settings, last_changepoint: float = math.inf) -> np.ndarray:
+        """Positions of a model's columns: its trend up to a changepoint (scaled time), and its seasonal terms."""
+        at = [0] if settings.growth == "flat" else [0, 1, *(2 + np.flatnonzero(self.design.cp <= last_changepoint))]
+        start = 2 + len(self.design.cp)
+        for name in SEASONALITIES:
+            order, widest = settings.order(name), self.widest.order(name)
+            at += [*range(start, start + order), *range(start + widest, start + widest + order)]
+            start += 2 * widest
+        return np.array(at)
+
+    def solve(self, at: np.ndarray) -> np.ndarray:
+        """The coefficients of a model with the columns ``at``."""
+        matrix = self.products[np.ix_(at, at)] + np.diag(self.design.penalty()[at])
+        try:
+            return np.linalg.solve(matrix, self.moments[at])
+        except np.linalg.LinAlgError:
+            return np.linalg.lstsq(matrix, self.moments[at], rcond=None)[0]
+
+    def state(self, settings: Settings, last_changepoint: float = math.inf) -> dict:
+        """The fitted model, as :func:`fit` returns it."""
+        at = self.chosen(settings, last_changepoint)
+        theta, products = self.solve(at), self.products[np.ix_(at, at)]
+        error = max(self.squares - 2 * float(self.moments[at] @ theta) + float(theta @ products @ theta), 0.0)
+        return {
+            "settings": asdict(settings),
+            "t_scale": self.design.t_scale,
+            "y_scale": self.y_scale,
+            "cap": None,
+            "changepoints": self.design.cp[self.design.cp <= last_changepoint].tolist(),
+            "theta": theta.tolist(),
+            "cov": np.linalg.pinv(products + np.diag(self.design.penalty()[at])).tolist(),
+            "sigma": math.sqrt(error / max(self.n - len(at), 1)),
+            "n": self.n,
+        }
+
+
 def predict(state: dict, t_days: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Point forecast and interval bounds at ``t_days`` (days since the first date)."""
     settings = Settings(**state["settings"])

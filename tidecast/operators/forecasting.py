@@ -24,6 +24,7 @@ import json
 import math
 from collections.abc import Sequence
 from dataclasses import asdict, replace
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -35,6 +36,7 @@ from pyspark.sql.types import (
     DoubleType,
     IntegerType,
     LongType,
+    MapType,
     StringType,
     StructField,
     StructType,
@@ -42,7 +44,7 @@ from pyspark.sql.types import (
 
 from tidecast.functions.cleaning import is_finite
 from tidecast.models import arima, seasonal_trend, single_threaded_blas
-from tidecast.models.seasonal_trend import SEASONALITIES, Settings
+from tidecast.models.seasonal_trend import SEASONALITIES, Settings, is_linear
 from tidecast.operators.series import MIN_OBS, join_on_keys
 
 ARIMA = "arima"
@@ -158,12 +160,15 @@ def settings_from(params: dict, base: Settings | None = None) -> Settings:
     return replace(base, **known)
 
 
+def _seen_seasons(settings: Settings, days: float) -> Settings:
+    """The settings without seasons longer than a history of so many days, which can't tell them from its trend."""
+    return replace(settings, **{f"{name}_seasonality": "false" for name, (period, _) in SEASONALITIES.items() if period > days + 1})
+
+
 def _seasonal_trend_state(obs: pd.DataFrame, settings: Settings, cap: float | None) -> dict:
-    """The fitted model, without seasons longer than the history, which can't tell them from its trend."""
+    """The fitted model, with the seasons that its history can show."""
     origin = obs["ds"].min()
-    span = (obs["ds"].max() - origin).days + 1
-    unseen = {f"{name}_seasonality": "false" for name, (period, _) in SEASONALITIES.items() if period > span + 1}
-    settings = replace(settings, **unseen)
+    settings = _seen_seasons(settings, (obs["ds"].max() - origin).days + 1)
     state = seasonal_trend.fit(_days(obs["ds"], origin), obs["y"].to_numpy(dtype=float), settings, cap)
     state["origin"] = origin.date().isoformat()
     return state
@@ -395,6 +400,30 @@ def _fold_cuts(last: pd.Timestamp, folds: int, horizon: int, step: int) -> list[
     return [(f, last - pd.Timedelta(days=horizon + f * step)) for f in range(folds)]
 
 
+def running_fits(obs: pd.DataFrame, settings: Settings, cuts: Sequence[pd.Timestamp]) -> dict[pd.Timestamp, dict]:
+    """The linear trend-seasonality model of the days up to each cut, from sums that grow from cut to cut.
+
+    All cuts share one scale and one grid of changepoints, evenly spaced over
+    the dates up to the latest cut; a model has those in the first part of its
+    own history (``changepoint_range``). The grid depends on dates alone and
+    the scale of the values on the earliest history, so no model learns from
+    a value after its cut.
+    """
+    origin, cuts = obs["ds"].min(), sorted(cuts)
+    days, y = _days(obs["ds"], origin), obs["y"].to_numpy(dtype=float)
+    ends = [int(np.searchsorted(days, (cut - origin) / pd.Timedelta(days=1), "right")) for cut in cuts]
+    longest = float(max(days[ends[-1] - 1], 1.0))
+    grid = np.arange(1, settings.n_changepoints + 1) / (settings.n_changepoints + 1)
+    sums = seasonal_trend.NormalEquations(settings, longest, float(max(np.abs(y[: ends[0]]).max(), 1e-12)), grid)
+    models, start = {}, 0
+    for cut, end in zip(cuts, ends, strict=True):
+        sums.add(days[start:end], y[start:end])
+        start, last = end, days[end - 1]
+        state = sums.state(_seen_seasons(settings, last + 1), settings.changepoint_range * last / longest)
+        models[cut] = {**state, "origin": origin.date().isoformat()}
+    return models
+
+
 BACKTEST_FIELDS = [
     StructField("family", StringType()),
     StructField("period", IntegerType()),
@@ -423,7 +452,9 @@ def backtest(
     inside its group, so the series is shuffled once. ARIMA runs once per
     seasonal period (parallel groups); its orders are chosen once, on the
     earliest fold's training slice, and refitted per fold, so no fold sees
-    data after its cut. Score the rows with :func:`backtest_metrics`.
+    data after its cut. A trend-seasonality model that is linear in its
+    coefficients is fitted to all folds in one pass (:func:`running_fits`).
+    Score the rows with :func:`backtest_metrics`.
     """
     if family not in FAMILIES:
         raise ValueError(f"family must be one of {FAMILIES}, got {family!r}")
@@ -451,6 +482,7 @@ def backtest(
                 orders = arima.search_orders(grid, m)
             except (ValueError, np.linalg.LinAlgError):
                 orders = None  # each fold counts as failed
+        running = running_fits(obs, settings, [cut for _, cut in cuts]) if family == SEASONAL_TREND and is_linear(settings) else {}
         rows = []
         for fold, cut in cuts:
             train = obs[obs["ds"] <= cut]
@@ -467,7 +499,7 @@ def backtest(
                     f, fl, fh = arima.forecast(state, int(steps.max()), settings.interval_width)
                     yhat, lo, hi = f[steps - 1], fl[steps - 1], fh[steps - 1]
                 else:
-                    state = _seasonal_trend_state(train, settings, _cap_of(pdf, "cap"))
+                    state = running.get(cut) or _seasonal_trend_state(train, settings, _cap_of(pdf, "cap"))
                     yhat, lo, hi = seasonal_trend.predict(state, _days(test["ds"], pd.Timestamp(state["origin"])))
             except (ValueError, np.linalg.LinAlgError, FloatingPointError):
                 yhat = lo = hi = np.full(len(test), np.nan)
@@ -608,16 +640,38 @@ def score_candidates(
     )
 
 
-def candidate_scores(
-    untried: DataFrame, choice_scores: DataFrame, keys: Sequence[str], parameters: Sequence[str]
-) -> DataFrame:
-    """Sum of choice scores of each untried candidate (the acquisition value)."""
-    k = list(keys)
-    long = untried.select(
-        *k,
-        "trial_id",
-        F.explode(F.array(*[F.struct(F.lit(p).alias("parameter"), F.col(p).alias("choice")) for p in parameters])).alias("_pc"),
-    ).select(*k, "trial_id", "_pc.parameter", "_pc.choice")
-    scored = join_on_keys(long, choice_scores.select(*k, "parameter", "choice", "score"), k, how="left",
-                          extra=["parameter", "choice"])
-    return scored.groupBy(*k, "trial_id").agg(F.sum(F.coalesce(F.col("score"), F.lit(0.0))).alias("acq"))
+def linear_losses(split: DataFrame, keys: Sequence[str], space: dict[str, list[str]], base: Settings | None = None) -> DataFrame:
+    """The holdout RMSE of every candidate that is linear in its coefficients, one row per series.
+
+    ``split`` is as in :func:`score_candidates`. Columns: ``keys...,
+    has_cap`` and ``losses``, a map from candidate number to loss. A series is
+    read once: its normal equations are summed for the widest candidate, and
+    each other one is a choice of their columns. A series too short to score
+    has an empty map, like one without linear candidates.
+    """
+    k, base = list(keys), base or Settings()
+    schema = _schema(split, k, [StructField("has_cap", BooleanType()), StructField("losses", MapType(IntegerType(), DoubleType()))])
+    settings = {number: settings_from(dict(zip(space, choice, strict=True)), base) for number, choice in enumerate(product(*space.values()))}
+    linear = {number: candidate for number, candidate in settings.items() if is_linear(candidate)}
+    widest = {f"{name}_seasonality": str(max((c.order(name) for c in linear.values()), default=0)) for name in SEASONALITIES}
+
+    def score_group(data: pd.DataFrame) -> pd.DataFrame:
+        single_threaded_blas()
+        train, test = (_observed(data[data["is_test"].astype(bool) == side]) for side in (False, True))
+        losses: dict[int, float] = {}
+        if len(train) >= MIN_OBS // 2 and len(test) and linear:
+            origin = train["ds"].min()
+            days, y = _days(train["ds"], origin), test["y"].to_numpy(dtype=float)
+            sums = seasonal_trend.NormalEquations.of(days, train["y"].to_numpy(dtype=float), replace(base, **widest))
+            ahead = sums.columns(_days(test["ds"], origin))
+            same: dict[tuple, float] = {}  # several names can stand for one order
+            for number, candidate in linear.items():
+                at = sums.chosen(_seen_seasons(candidate, days.max() + 1))
+                if (columns := tuple(at)) not in same:
+                    same[columns] = float(np.sqrt(np.mean((y - ahead[:, at] @ sums.solve(at) * sums.y_scale) ** 2)))
+                if math.isfinite(same[columns]):
+                    losses[number] = same[columns]
+        return _frame([{**_key_row(data, k), "has_cap": _cap_of(data, "cap") is not None, "losses": losses}], schema)
+
+    columns = [*k, "ds", "y", "is_test", *(["cap"] if "cap" in split.columns else [])]
+    return spread(split.select(*columns), k).groupBy(*k).applyInPandas(score_group, schema)
