@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 import numpy as np
 import pytest
@@ -94,6 +95,39 @@ def test_a_late_registration_leaves_earlier_versions_alone(spark, small_dir, tmp
     assert len(third) == len(second)
 
 
+def test_a_name_that_is_null_is_registered_once(spark, tmp_path):
+    rows = [(i, run, "register", "model_name", name, dt.datetime(2024, 1, i)) for i, (run, name) in enumerate([("a", None), ("b", "m"), ("c", None)], 1)]
+    events = spark.createDataFrame(rows, "event_id bigint, run_id string, kind string, key string, value string, event_ts timestamp")
+    for _ in range(3):
+        found = run_jobs.register_versions(events, str(tmp_path / "registry")).collect()
+        assert sorted((r.run_id, r.model_name, r.version) for r in found) == [("a", None, 1), ("b", "m", 1), ("c", None, 2)]
+
+
+def test_a_run_record_keeps_the_last_value_of_each_name(spark):
+    day = dt.datetime(2024, 1, 1)
+    events = [
+        (1, "start", None, "nightly", None, None, 0), (2, "tag", "team", "a", None, None, 1), (3, "tag", "team", "b", None, None, 2),
+        (4, "param", "depth", "3", None, None, 1), (5, "metric", "rmse", None, 2.5, 1, 5), (6, "metric", "rmse", None, 1.5, 2, 4),
+        (6, "metric", "rmse", None, 1.5, 2, 4), (7, "end", None, "FINISHED", None, None, 9),
+    ]
+    rows = [(i, "r", 7, kind, key, value, number, step, day + dt.timedelta(minutes=at)) for i, kind, key, value, number, step, at in events]
+    table = spark.createDataFrame(rows, "event_id bigint, run_id string, experiment_id bigint, kind string, key string, value string, value_num double, step bigint, event_ts timestamp")
+    (run,) = runs.log_run(table).collect()
+    assert (run.run_id, run.experiment_id, run.run_name, run.status) == ("r", 7, "nightly", "FINISHED")
+    assert (run.start_time, run.end_time) == (day, day + dt.timedelta(minutes=9))
+    assert (run.tags, run.params, run.metrics) == ({"team": "b"}, {"depth": "3"}, {"rmse": 1.5})
+
+
+def test_every_kind_of_trend_is_fitted_by_its_settings(spark, small_dir):
+    models = model_jobs.seasonal_trend_fit(spark, small_dir).where("status = 'ok'").collect()
+    kinds = {(json.loads(m.params)["growth"], json.loads(m.params)["seasonality_mode"]) for m in models}
+    assert {("linear", "additive"), ("linear", "multiplicative"), ("flat", "additive"), ("flat", "multiplicative")} <= kinds
+    assert all(json.loads(m.state)["settings"]["growth"] == json.loads(m.params)["growth"] for m in models)
+    short = spark.createDataFrame([("s", dt.date(2024, 1, 1) + dt.timedelta(days=i), float(i % 5), 9.0) for i in range(90)], "sensor_code string, ds date, y double, cap double")
+    (model,) = fc.fit_with_settings(short, spark.createDataFrame([("s", "logistic")], "sensor_code string, growth string"), ["sensor_code"]).collect()
+    assert (model.status, model.message) == ("ok", "history too short for yearly seasonality")
+
+
 def test_rows_of_one_date_are_split_and_stay_in_order(spark):
     rows = spark.range(20000).select(F.lit(None).cast("date").alias("date"), F.lit("f").alias("source_file"), F.col("id").alias("line_no"))
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")

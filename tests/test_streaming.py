@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pandas as pd
@@ -91,3 +92,18 @@ def test_accuracy_stream_survives_restart(spark, tmp_path, small_dir):
     expected = duck(STREAM_FORECAST_ACCURACY_SQL, small_dir)
     assert len(expected) > 0
     assert_frames_match(spark_rows(result), expected)
+
+
+def test_the_hourly_table_grows_by_the_hours_that_changed(spark, tmp_path):
+    def message(number, minute, value, arrived):
+        return number, 1, number, dt.datetime(2024, 5, 1, minute // 60, minute % 60), value, dt.datetime(2024, 5, 1, 8, arrived)
+
+    live, schema = str(tmp_path / "live"), pipelines.MESSAGE_SCHEMA
+    loads = [[message(1, 5, 2.0, 9), message(2, 70, 4.0, 1)], [], [message(1, 130, None, 3), message(3, 135, 8.0, 4)]]
+    expected = [{0: (1, 2.0), 1: (1, 4.0)}] * 2 + [{1: (1, 4.0), 2: (2, 5.0)}]  # an earlier copy moves the first message to hour 2
+    for load, hours in zip(loads, expected, strict=True):
+        spark.createDataFrame(load, schema).coalesce(1).write.mode("append").parquet(live)
+        table = pipelines.hourly_series(pipelines.stream_of(spark, live, schema), str(tmp_path / "target"), str(tmp_path / "checkpoint"))
+        assert {r.hour.hour: (r.n, r.y) for r in table.collect()} == hours
+    log = spark.read.parquet(str(tmp_path / "target" / "hours"))
+    assert log.groupBy("hour").count().where("hour(hour) = 1").first()["count"] == 1

@@ -229,9 +229,10 @@ def fit(y: np.ndarray, orders: dict) -> dict:
         e = _long_ar_residuals(w, k_long)
         beta, _ = _arma_regression(w, e, ar_lags, ma_lags, const, k_long + max_lag)
         c, ar, ma = _split(beta, ar_lags, ma_lags, const)
-        e = _innovations(w, c, ar, ma)
+        with np.errstate(over="ignore", invalid="ignore"):  # innovations of an unstable first pass can grow without end
+            e = _innovations(w, c, ar, ma)
         start = max(ar_lags + [0]) + max_lag
-        if len(w) - start > len(beta) + 2:
+        if len(w) - start > len(beta) + 2 and np.abs(e).max() < 1e100:
             beta2, _ = _arma_regression(w, e, ar_lags, ma_lags, const, start)
             c2, ar2, ma2 = _split(beta2, ar_lags, ma_lags, const)
             if _is_stable(ar2) and _is_stable({k: -v for k, v in ma2.items()}):

@@ -210,7 +210,7 @@ def fit_seasonal_trend(
             return _frame([_model_row(key, SEASONAL_TREND, params, None, obs, 0, "too_short", f"{len(obs)} observations")], schema)
         try:
             state = _seasonal_trend_state(obs, settings, _cap_of(pdf, cap_col))
-            row = _model_row(key, SEASONAL_TREND, params, state, obs, 0, "ok", None)
+            row = _model_row(key, SEASONAL_TREND, params, state, obs, 0, "ok", _left_out(state, settings))
         except (ValueError, np.linalg.LinAlgError, FloatingPointError) as exc:
             row = _model_row(key, SEASONAL_TREND, params, None, obs, 0, "failed", str(exc))
         return _frame([row], schema)
@@ -218,6 +218,46 @@ def fit_seasonal_trend(
     return spread(fit_input(series, k, extra), k).groupBy(*k).applyInPandas(fit_group, schema)
 
 
+def _left_out(state: dict, settings: Settings) -> str | None:
+    """What a model lacks of its settings, in words."""
+    names = [name for name in SEASONALITIES if settings.order(name) and not Settings(**state["settings"]).order(name)]
+    return f"history too short for {' and '.join(names)} seasonality" if names else None
+
+
+def fit_with_settings(series: DataFrame, settings: DataFrame, keys: Sequence[str], min_obs: int = 2) -> DataFrame:
+    """Trend-plus-seasonality models with settings from a table; one model row for each of its rows.
+
+    ``series`` is ``keys..., ds, y`` and, for saturating growth, ``cap``.
+    ``settings`` is ``keys...`` and any of the searched parameters as text; the
+    others keep their defaults, and a series may have several rows. Statuses are
+    those of :func:`fit_seasonal_trend`. A series is shuffled once for all its
+    settings; without settings it has no model.
+    """
+    k = list(keys)
+    schema = _schema(series, k, MODEL_FIELDS)
+    names = [name for name in asdict(Settings()) if name in settings.columns]
+
+    def fit_group(data: pd.DataFrame, chosen: pd.DataFrame) -> pd.DataFrame:
+        single_threaded_blas()
+        if data.empty:
+            return _frame([], schema)
+        key, obs, cap, rows = _key_row(data, k), _observed(data), _cap_of(data, "cap"), []
+        for values in chosen[names].to_dict("records"):
+            state, status, message = None, "too_short", f"{len(obs)} observations"
+            if len(obs) >= min_obs:
+                try:
+                    wanted = settings_from(values)
+                    state = _seasonal_trend_state(obs, wanted, cap)
+                    status, message = "ok", _left_out(state, wanted)
+                except (ValueError, np.linalg.LinAlgError, FloatingPointError) as exc:
+                    status, message = "failed", str(exc)
+            rows.append(_model_row(key, SEASONAL_TREND, values, state, obs, 0, status, message))
+        return _frame(rows, schema)
+
+    data = spread(fit_input(series, k, ["cap"] if "cap" in series.columns else []), k)
+    return data.groupBy(*k).cogroup(spread(settings.select(*k, *names), k).groupBy(*k)).applyInPandas(fit_group, schema)
+
+
 # ------------------------------------------------------------------- ARIMA
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidecast.functions.cleaning import is_finite
+from tidecast.operators.series import join_on_keys
 
 
 def distinct_events(events: DataFrame) -> DataFrame:
@@ -106,12 +107,12 @@ def new_versions(events: DataFrame, registry: DataFrame) -> DataFrame:
     Appending the result to the registry keeps all earlier numbers, also when a
     registration arrives late, and adds nothing for events seen before.
     """
-    same = ["model_name", "run_id"]
-    fresh = registrations(events).join(registry.select(*same), same, "left_anti")
+    seen, found = registry.alias("seen"), registrations(events).alias("found")
+    fresh = found.join(seen, [F.col(f"found.{c}").eqNullSafe(F.col(f"seen.{c}")) for c in ("model_name", "run_id")], "left_anti")
     highest = registry.groupBy("model_name").agg(F.max("version").alias("_last"))
     w = Window.partitionBy("model_name").orderBy("registered_at", "run_id")
     number = (F.coalesce("_last", F.lit(0)) + F.row_number().over(w)).cast("int")
-    return fresh.join(highest, "model_name", "left").select("model_name", number.alias("version"), "run_id", "registered_at")
+    return join_on_keys(fresh, highest, ["model_name"], how="left").select("model_name", number.alias("version"), "run_id", "registered_at")
 
 
 def latest_model_version(events: DataFrame) -> DataFrame:

@@ -12,14 +12,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidecast.models import single_threaded_blas
-from tidecast.models.seasonal_trend import Settings
+from tidecast.models.seasonal_trend import MODES, Settings
 from tidecast.operators import forecasting as fc
 from tidecast.operators import series
 from tidecast.operators.evaluate import METRICS, forecast_metrics, metric_summary
 from tidecast.operators.registry import current_sensors
 from tidecast.operators.series import join_on_keys
-from tidecast.operators.trials import PARAMETERS, best_trial
+from tidecast.operators.trials import best_trial, search_space
 from tidecast.operators.tuning import tune as tune_search
 from tidecast.plans.common import KEYS, daily, distinct_clean_lines
 from tidecast.sources.io import fresh_dir, scan_run_partition, sink_table, table, write_run_partition
@@ -62,9 +61,11 @@ def arima_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def seasonal_trend_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Linear trend with yearly and weekly seasonality per sensor, capped where known."""
+    """Every kind of trend and both kinds of seasonality per sensor; a saturating trend where its cap is known."""
     s = _with_caps(spark, tables_dir, _series(spark, tables_dir))
-    return fc.fit_seasonal_trend(s, KEYS, Settings(), cap_col="cap")
+    kinds = search_space(s, KEYS, {"growth": ["linear", "flat"], "seasonality_mode": list(MODES)})
+    saturating = search_space(s.where("cap is not null"), KEYS, {"growth": ["logistic"], "seasonality_mode": list(MODES)})
+    return fc.fit_with_settings(s, kinds.union(saturating), KEYS, series.MIN_OBS)
 
 
 def predict(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -148,7 +149,7 @@ def seasonal_trend_tuning_run(spark: SparkSession, tables_dir: str) -> DataFrame
     best = best_trial(trials.withColumn("parent_run_id", F.lit(run_id)), by=KEYS, order="trial_no")
     split = series.holdout_split(s, KEYS, HORIZON)
     train = split.where(~F.col("is_test"))
-    models = fit_with_settings(train, best, KEYS)
+    models = fc.fit_with_settings(train, best, KEYS)
     write_run_partition(models, f"{root}/models", run_id)
     loaded = scan_run_partition(spark, f"{root}/models", run_id)
     frame = series.future_frame(train.select(*KEYS, "ds"), KEYS, 2 * HORIZON, "day").where(F.col("is_future"))
@@ -160,40 +161,6 @@ def seasonal_trend_tuning_run(spark: SparkSession, tables_dir: str) -> DataFrame
     return _every_series(out, loaded, catalog).withColumn("run_id", F.lit(run_id))
 
 
-def fit_with_settings(train: DataFrame, settings_table: DataFrame, keys: list[str]) -> DataFrame:
-    """Seasonal-trend models with each series' own settings (one row per series)."""
-    import json
-
-    import pandas as pd
-
-    schema = fc._schema(train, keys, fc.MODEL_FIELDS)
-    params = list(PARAMETERS)
-
-    def fit_group(data: pd.DataFrame, chosen: pd.DataFrame) -> pd.DataFrame:
-        single_threaded_blas()
-        if data.empty or chosen.empty:
-            return fc._frame([], schema)
-        key = fc._key_row(data, keys)
-        values = {p: chosen[p].iloc[0] for p in params}
-        obs = fc._observed(data)
-        settings = fc.settings_from(values)
-        try:
-            state = fc._seasonal_trend_state(obs, settings, fc._cap_of(data, "cap"))
-            row = fc._model_row(key, fc.SEASONAL_TREND, values, state, obs, 0, "ok", None)
-        except ValueError as exc:
-            row = fc._model_row(key, fc.SEASONAL_TREND, values, None, obs, 0, "failed", str(exc))
-        row["params"] = json.dumps(values, sort_keys=True)
-        return fc._frame([row], schema)
-
-    cols = [*keys, "ds", "y", *(["cap"] if "cap" in train.columns else [])]
-    return (
-        fc.spread(train.select(*cols), keys)
-        .groupBy(*keys)
-        .cogroup(fc.spread(settings_table.select(*keys, *params), keys).groupBy(*keys))
-        .applyInPandas(fit_group, schema)
-    )
-
-
 def model_save_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Save each sensor's model under a run with an input example, load it, score 30 days."""
     s = _series(spark, tables_dir)

@@ -19,7 +19,7 @@ from tidecast.operators import forecasting as fc
 from tidecast.operators.series import MIN_OBS, join_on_keys
 from tidecast.operators.tuning import tune
 from tidecast.plans.common import KEYS, daily
-from tidecast.plans.model_jobs import HORIZON, PERIODS, _new_run, _saved, _with_caps, choose_models, fit_with_settings, fold_metrics
+from tidecast.plans.model_jobs import HORIZON, PERIODS, _new_run, _saved, _with_caps, choose_models, fold_metrics
 from tidecast.sources.io import fresh_dir, scan_run_partition, sink_table, table, write_run_partition
 
 BUDGET = 20
@@ -95,7 +95,7 @@ def beat_baseline_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     scores = scan_run_partition(spark, f"{root}/scores", run_id)
     by_arima = join_on_keys(s, scores.where(F.col("winner") == fc.ARIMA).select(*KEYS), KEYS)
     tuned = scores.where(F.col("winner") == fc.SEASONAL_TREND).select(*KEYS, *trials.PARAMETERS)
-    models = fc.fit_arima(by_arima, KEYS, PERIODS, HORIZON).unionByName(fit_with_settings(join_on_keys(s, tuned.select(*KEYS), KEYS), tuned, KEYS))
+    models = fc.fit_arima(by_arima, KEYS, PERIODS, HORIZON).unionByName(fc.fit_with_settings(join_on_keys(s, tuned.select(*KEYS), KEYS), tuned, KEYS))
     write_run_partition(models, f"{root}/models", run_id)
     ahead = series.future_frame(s, KEYS, HORIZON, "day").where("is_future").drop("is_future")
     forecast = fc.predict(scan_run_partition(spark, f"{root}/models", run_id), ahead, KEYS, include_history=False)
@@ -113,7 +113,7 @@ def refit_best_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
     every_day = _saved(join_on_keys(daily(spark, tables_dir), best.select(*KEYS), KEYS), f"{root}/daily")
     catalog = series.series_catalog(every_day, KEYS)
     split = series.holdout_split(_with_caps(spark, tables_dir, _long_enough(series.observed(every_day), catalog)), KEYS, HORIZON)
-    write_run_partition(fit_with_settings(split.where("not is_test"), best, KEYS), f"{root}/models", run_id)
+    write_run_partition(fc.fit_with_settings(split.where("not is_test"), best, KEYS), f"{root}/models", run_id)
     scores = _holdout_rmse(scan_run_partition(spark, f"{root}/models", run_id), split.where("is_test"), "rmse")
     rows = join_on_keys(join_on_keys(best, _holdout_sizes(catalog), KEYS, how="left"), scores, KEYS, how="left")
     scored = F.coalesce(is_finite(F.col("rmse")), F.lit(False))

@@ -16,12 +16,13 @@ from tidecast.plans.common import forecasts
 from tidecast.plans.feed_jobs import FIRST_ARRIVALS_SQL, FIRST_COPIES_SQL
 from tidecast.plans.forecast_jobs import DISTINCT_FORECASTS_SQL
 from tidecast.plans.series_jobs import CLEAN_LINE_VALUES_SQL, DAILY_SERIES_SQL
-from tidecast.sources.io import fresh_dir, table
+from tidecast.plans.table_jobs import READINGS_SCHEMA
+from tidecast.sources.io import fresh_dir
 from tidecast.streaming import pipelines
 
 
 def _stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    schema = table(spark, tables_dir, name).schema
+    schema = {"readings": READINGS_SCHEMA, "sensor_feed": pipelines.MESSAGE_SCHEMA}[name]
     base = tables_dir.rstrip("/")
     return pipelines.stream_of(spark, f"{base}/{{{name}.parquet}}", schema, base=base)
 

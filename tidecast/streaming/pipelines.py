@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from tidecast.functions.cleaning import is_finite
 from tidecast.operators.feed import first_arrivals, utc_hour
-from tidecast.operators.series import LINE_ID, clean_lines
+from tidecast.operators.series import LINE_ID, clean_lines, join_on_keys
 
 BATCH = "batch"
 LATENESS_HOURS = 48
@@ -54,8 +54,12 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     )
 
 
-def read_log(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(root)
+def read_log(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame:
+    """A batch log; with a schema, one that has no batch yet is empty."""
+    if schema is None:
+        return spark.read.parquet(root)
+    spark.createDataFrame([], schema).write.mode("append").parquet(root)
+    return spark.read.schema(f"{schema}, {BATCH} bigint").parquet(root)
 
 
 def latest_per_key(log: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -140,6 +144,8 @@ def forecast_accuracy(lines: DataFrame, forecasts: DataFrame, target: str, check
 # -------------------------------------------------------------- telemetry
 
 MESSAGE_COLUMNS = ["message_id", "sensor_id", "seq", "event_ts", "value", "arrived_at"]
+MESSAGE_SCHEMA = "message_id bigint, sensor_id bigint, seq bigint, event_ts timestamp, value double, arrived_at timestamp"
+HOUR_SCHEMA = "sensor_id bigint, hour timestamp, n bigint, y double"
 
 
 def dedupe_messages(feed: DataFrame, target: str, checkpoint: str) -> DataFrame:
@@ -177,15 +183,45 @@ def hourly_series(feed: DataFrame, target: str, checkpoint: str, lateness_hours:
     Copies arriving after the limit are dropped first; a message counts if
     any copy is left, which is exactly when its earliest arrival is within
     the limit. The remaining copies are folded per message as in
-    :func:`dedupe_messages`, and the table aggregates the current messages
-    per sensor and UTC hour.
+    :func:`dedupe_messages`. When all available input is read,
+    :func:`append_hours` adds the hours that it changed to the hourly table,
+    which is all that readers of the table need.
     """
-    run_available(_message_updates(feed.where(counts_within_lateness(lateness_hours)), target), checkpoint)
-    current = latest_per_key(read_log(feed.sparkSession, target), ["message_id"], MESSAGE_COLUMNS)
-    v = F.col("value")
-    return current.groupBy("sensor_id", utc_hour(F.col("event_ts")).alias("hour")).agg(
-        F.count(F.lit(1)).alias("n"), F.avg(F.when(is_finite(v), v)).alias("y")
+    messages, hours = f"{target}/messages", f"{target}/hours"
+    run_available(_message_updates(feed.where(counts_within_lateness(lateness_hours)), messages), checkpoint)
+    append_hours(feed.sparkSession, messages, hours)
+    table = latest_per_key(read_log(feed.sparkSession, hours, HOUR_SCHEMA), ["sensor_id", "hour"], ["n", "y"])
+    return table.where("n > 0")
+
+
+def append_hours(spark: SparkSession, messages: str, hours: str) -> None:
+    """Append to the hourly table the hours that messages logged since the last call belong to.
+
+    An hour counts as changed if a new or changed message lies in it, or lay in
+    it before. It is computed from all its messages and logged under the newest
+    batch of messages, so a call that was cut short is simply repeated, and one
+    without new messages appends nothing. An hour that lost its last message is
+    logged with ``n`` 0.
+    """
+    log = read_log(spark, messages, MESSAGE_SCHEMA).withColumn("hour", utc_hour(F.col("event_ts")))
+    newest = log.agg(F.max(BATCH)).first()[0]
+    last = read_log(spark, hours, HOUR_SCHEMA).agg(F.max(BATCH)).first()[0]
+    if newest is None or newest == last:
+        return
+    fresh = log.where(F.col(BATCH) > (-1 if last is None else last)).select("message_id").distinct()
+
+    def only(rows: DataFrame, of: DataFrame, keys: list[str]) -> DataFrame:
+        return rows.alias("a").join(of.alias("b"), [F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")) for c in keys], "left_semi")
+
+    place = ["sensor_id", "hour"]
+    touched = only(log, fresh, ["message_id"]).select(*place).distinct()
+    members = only(log, touched, place).select("message_id").distinct()
+    current = latest_per_key(only(log, members, ["message_id"]), ["message_id"], [*MESSAGE_COLUMNS, "hour"])
+    value = F.col("value")
+    changed = join_on_keys(touched, current.withColumn("counts", F.lit(1)), place, how="left").groupBy(*place).agg(
+        F.count("counts").alias("n"), F.avg(F.when(is_finite(value), value)).alias("y")
     )
+    write_batch(changed, hours, newest)
 
 
 def stream_of(spark: SparkSession, path: str, schema, max_files: int | None = None, base: str | None = None) -> DataFrame:
