@@ -255,7 +255,8 @@ def fit_with_settings(series: DataFrame, settings: DataFrame, keys: Sequence[str
         return _frame(rows, schema)
 
     data = spread(fit_input(series, k, ["cap"] if "cap" in series.columns else []), k)
-    return data.groupBy(*k).cogroup(spread(settings.select(*k, *names), k).groupBy(*k)).applyInPandas(fit_group, schema)
+    own = settings.select(*[F.col(c).alias(c) for c in k], *names)  # may come from the same table as the series
+    return data.groupBy(*k).cogroup(spread(own, k).groupBy(*k)).applyInPandas(fit_group, schema)
 
 
 # ------------------------------------------------------------------- ARIMA
