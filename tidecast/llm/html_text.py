@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from dataclasses import dataclass
 from html import unescape
 
@@ -21,9 +21,18 @@ _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "me
 #: Elements inside a block; any other begins and ends one.
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 #: Elements that hold no part of an article.
-BOILERPLATE = {"nav", "footer", "aside", "form", "menu", "dialog", "fieldset"}
+BOILERPLATE = {"nav", "footer", "aside", "menu", "dialog"}
+#: Elements that hold boilerplate on most pages, and on some the whole page.
+WRAPPERS = {"form", "fieldset"}
 #: Words in class, id or role that name what surrounds an article.
-_BOILERPLATE_NAME = re.compile(r"(?:^|[\s_-])(ads?|adverts?|advertisement|alert|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|login|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|outbrain|pagination|popup|promos?|promotion|related|replies|responses|search|share|sharing|sidebar|signup|skip|social|sponsor(?:ed)?|subscribe|taboola|tags|toolbar|widget)(?:$|[\s_-])", re.IGNORECASE)
+_BOILERPLATE_NAME = re.compile(r"(?:^|[\s_-])(ads?|adverts?|advertisement|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|masthead|nav|navbar|navigation|newsletter|outbrain|pagination|popup|promos?|related|replies|responses|sharing|signup|social|sponsor(?:ed)?|subscribe|taboola)(?:$|[\s_-])", re.IGNORECASE)
+#: Names that do so unless the element holds most of the page's prose.
+_WRAPPER_NAME = re.compile(r"(?:^|[\s_-])sidebar(?:$|[\s_-])|(?<!\S)(?:alert|banner|login|menu|modal|notices?|promotion|search|share|skip|tags|toolbar)(?!\S)", re.IGNORECASE)
+#: Words that say less as part of a name: share-price, menu-content, elementor-widget.
+_DOUBTFUL_NAME = re.compile(r"(?:^|[\s_-])(alert|banner|login|menu|modal|notices?|promotion|search|share|skip|tags|toolbar|widget)(?:$|[\s_-])", re.IGNORECASE)
+_DOUBTFUL_OR_WRAPPER = re.compile(f"{_WRAPPER_NAME.pattern}|{_DOUBTFUL_NAME.pattern}", re.IGNORECASE)
+#: What it costs to call text content that lies in boilerplate, or in an element with a doubtful name.
+SURE, DOUBTFUL = 30, 6
 #: Names that tell how a page is laid out or filed, not what an element is: has-sidebar, no-ads, category-social.
 _LAYOUT_NAME = re.compile(r"(?:^|(?<=[\s_-]))(?:has|no|with|without)[_-]+\S+|(?<!\S)(?:category|tag)-\S+", re.IGNORECASE)
 #: Words in class, id or role that name an article.
@@ -31,6 +40,7 @@ _CONTENT_NAME = re.compile(r"(?:^|[\s_-])(article|body|content|entry|main|post|s
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*+)>|<[!?/][^>]*>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)(?:>|\Z)|[^<]+|<""", re.DOTALL)
 _SPACE = re.compile(r"\s+")
+_SENTENCE_MARK = re.compile(r"[.!?:;,…。！？]")
 
 #: Price of parting two neighbours, and what more it costs within one parent element.
 NEIGHBOURS, SIBLINGS = 2, 4
@@ -45,15 +55,16 @@ class Block:
     parent: int
     heading: bool
     inside: int
-    outside: int
+    outside: int  # the price of calling it content, by what it lies in
+    wrapper: int
 
     def costs(self, has_article: bool) -> tuple[int, int]:
         """What it costs to call the block boilerplate, and what to call it content."""
-        content, boilerplate = 1 + 12 * self.inside, 30 * self.outside
+        content, boilerplate = 1 + 12 * self.inside, self.outside
         if self.heading:
             content += 2
         content += min(6, len(self.text) // 40)
-        if re.search(r"[.!?:;,…。！？]", self.text):
+        if _SENTENCE_MARK.search(self.text):
             content += 2
         if 2 * self.linked > len(self.text):
             boilerplate += 8
@@ -65,7 +76,9 @@ class Block:
 def blocks_of(html: str) -> list[Block]:
     """The text blocks of a page in order, without scripts, styles, comments and controls."""
     blocks: list[Block] = []
-    stack = [("", 0, 0, 0, 0)]  # element, its number, how many content elements, boilerplate elements and boilerplate names it lies in
+    stack = [("", 0, 0, 0, 0, 0)]  # element, its number, how many content elements, boilerplate elements and boilerplate names it lies in, and its wrapper
+    wrappers = [(0, 0)]  # for each wrapper, the one around it, and the price of text in it
+    opened: Counter[str] = Counter()
     article = False  # whether one has begun outside boilerplate
     parts: list[str] = []
     linked = elements = links = 0
@@ -74,12 +87,16 @@ def blocks_of(html: str) -> list[Block]:
         nonlocal linked
         text = _SPACE.sub(" ", unescape("".join(parts))).strip()
         if text:
-            _, parent, inside, outside, named = next(e for e in reversed(stack) if e[0] not in INLINE and e[0] not in _PARAGRAPHS or not e[0])
-            inside, outside = max(inside, stack[-1][2]), max(outside + named, stack[-1][3] + stack[-1][4])
-            blocks.append(Block(text, linked, parent, any(e[0] in _HEADINGS for e in stack[-3:]), min(inside, 1), min(outside, 1)))
+            parent = next(e[1] for e in reversed(stack) if e[0] not in INLINE and e[0] not in _PARAGRAPHS or not e[0])
+            _, _, inside, outside, named, wrapper = stack[-1]
+            blocks.append(Block(text, linked, parent, any(e[0] in _HEADINGS for e in stack[-3:]), min(inside, 1), SURE * min(outside + named, 1), wrapper))
         parts.clear()
         linked = 0
 
+    def leave(depth: int) -> None:
+        opened.subtract(e[0] for e in stack[depth:])
+        del stack[depth:]
+
     at = 0
     while found := _TOKEN.match(html, at):
         at = found.end()
@@ -95,10 +112,11 @@ def blocks_of(html: str) -> list[Block]:
         elif name == "br":
             parts.append(" ")
         if closing:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name), 0)
-            if depth and not (name in INLINE and any(e[0] not in INLINE for e in stack[depth + 1 :])):
-                del stack[depth:]
-            links = any(e[0] == "a" for e in stack)
+            if opened[name] > 0:
+                depth = next(i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name or name in INLINE and stack[i][0] not in INLINE)
+                if stack[depth][0] == name:
+                    leave(depth)
+            links = opened["a"] > 0
             continue
         if name in SKIPPED and not attributes.endswith("/"):
             at = _end_of(html, name, at)
@@ -108,29 +126,50 @@ def blocks_of(html: str) -> list[Block]:
         if name not in INLINE:  # a new block ends open paragraphs and what they hold
             depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] not in INLINE), 0)
             if stack[depth][0] in _PARAGRAPHS and (name in _PARAGRAPHS or stack[depth][0] in ("p", *_HEADINGS)):
-                del stack[depth:]
+                leave(depth)
             else:
-                del stack[depth + 1 :]
+                leave(depth + 1)
             links = False
         names = " ".join(n.strip("\"'") for n in _NAMES.findall(attributes)) if "=" in attributes else ""
-        _, _, inside, outside, named = stack[-1]
+        _, _, inside, outside, named, wrapper = stack[-1]
         page_header = name == "header" and not inside
         outside += name in BOILERPLATE or page_header
         if name in ("article", "main") and not outside:
             if named and (name == "main" or not article):  # what holds the page's article is no boilerplate, whatever its name
-                stack = [(*element[:4], 0) for element in stack]
-                named = 0
+                stack = [(*element[:4], 0, 0) for element in stack]
+                named = wrapper = 0
             article |= name == "article" and not named
         elif names and name not in ("html", "body", "article", "main"):
-            named += bool(_BOILERPLATE_NAME.search(_LAYOUT_NAME.sub("", names)))
+            names = _LAYOUT_NAME.sub("", names)
+            named += bool(_BOILERPLATE_NAME.search(names))
+        if name in WRAPPERS or names and name not in ("html", "body", "article", "main") and _DOUBTFUL_OR_WRAPPER.search(names):
+            wrappers.append((wrapper, SURE if name in WRAPPERS or _WRAPPER_NAME.search(names) else DOUBTFUL))
+            wrapper = len(wrappers) - 1
         inside += name in ("article", "main") or bool(names and name not in ("html", "body") and _CONTENT_NAME.search(names))
         elements += 1
-        stack.append((name, elements, inside, outside, named))
+        stack.append((name, elements, inside, outside, named, wrapper))
+        opened[name] += 1
         links = links or name == "a"
     end_block()
+    _judge_wrappers(blocks, wrappers)
     return blocks
 
 
+def _judge_wrappers(blocks: list[Block], wrappers: list[tuple[int, int]]) -> None:
+    """Price the text in wrappers, but for those that hold most of the prose outside of boilerplate."""
+    prose = [0] * len(wrappers)
+    for block in blocks:
+        if not block.outside and 2 * block.linked <= len(block.text) and len(block.text) >= 40 and _SENTENCE_MARK.search(block.text):
+            prose[block.wrapper] += len(block.text)
+    for number in range(len(wrappers) - 1, 0, -1):
+        prose[wrappers[number][0]] += prose[number]
+    prices = [0] * len(wrappers)
+    for number, (around, price) in enumerate(wrappers[1:], 1):
+        prices[number] = max(prices[around], price if 2 * prose[number] <= prose[0] or not prose[0] else 0)
+    for block in blocks:
+        block.outside = max(block.outside, prices[block.wrapper])
+
+
 _HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 _PARAGRAPHS = ("p", "li", "dt", "dd", "tr", "td", "th", "option", *_HEADINGS)
 
@@ -207,7 +246,9 @@ def main_text(html: str | None) -> str:
     """The content blocks of a page, with an empty line between them.
 
     Each block prefers one of two labels, content or boilerplate, by the
-    elements it lies in, its length, its punctuation and its links. Neighbours
+    elements it lies in and their names, its length, its punctuation and its
+    links. A form or a sidebar that holds most of the page's prose is its frame,
+    not boilerplate. Neighbours
     in the page, and more so in one parent element, prefer the same label. The
     cheapest labelling is a minimum cut.
     """
