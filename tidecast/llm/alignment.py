@@ -172,7 +172,7 @@ class WordAligner:
         split = [self.words(text) if text else [] for text in texts]
         bounds = np.cumsum([0, *map(len, split)])
         words = pa.array([word for words in split for word in words], pa.string()).dictionary_encode()
-        each = self._look_up(words.dictionary.to_pylist())[words.indices.to_numpy()]
+        each = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())[words.indices.to_numpy()]
         digests = []
         for start, end in pairwise(bounds.tolist()):
             own = each[start:end]

@@ -44,7 +44,7 @@ class WordEncoder:
 
     def whole(self, text: str) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit numbers."""
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes() if text else b""
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes() if text else b""
 
     def batches(self, texts: pa.Array, end_id: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For some texts at a time, their ids in a row, each text's followed by ``end_id``, and where each text ends."""
@@ -60,35 +60,44 @@ class WordEncoder:
         firsts = [text if whole else text.partition(" ")[0] for text, whole in zip(texts, odd, strict=True)]
         parts = pc.split_pattern(pa.array(["" if whole else text for text, whole in zip(texts, odd, strict=True)], pa.string()), " ")
         words = parts.values.dictionary_encode()
-        different = words.dictionary.to_pylist()
-        if len(self.known) > GENERATION:
-            self.known, self.older = {}, self.known
-        new = set(different).difference(self.known)
-        met = {word for word in new if word in self.older}
-        self.known.update((word, self.older[word]) for word in met)
-        self._learn(new - met)
-
-        ids = [*map(self.known.__getitem__, different), *map(self.whole, firsts)]
+        stems = pc.utf8_rtrim(words.dictionary, characters=_MARKS)
+        stems = pc.if_else(pc.match_substring_regex(stems, r"[\pL\pN]$"), stems, words.dictionary).dictionary_encode()
+        different = stems.dictionary.to_numpy(zero_copy_only=False).tolist()  # much faster than to_pylist
+        self._learn(different)
+        marked = pc.less(pc.binary_length(stems.cast(pa.string())), pc.binary_length(words.dictionary))
+        tails = pc.struct_field(pc.extract_regex(words.dictionary, f"(?P<tail>[{_MARKS}]*)$"), "tail")
+        tails = pc.if_else(marked, tails, "").dictionary_encode()
+
+        ids = [*map(self.known.__getitem__, different), *map(self.whole, tails.dictionary.to_pylist()), *map(self.whole, firsts)]
         lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         pool, starts = np.frombuffer(b"".join(ids), "<u4"), np.cumsum(lengths) - lengths
-        each, bounds = words.indices.to_numpy().copy(), parts.offsets.to_numpy()
-        each[bounds[:-1]] = len(different) + np.arange(len(texts))  # a first word has no space before it
+        bounds = parts.offsets.to_numpy()
+        each = np.empty((len(words), 2), np.int64)  # a word's stem, and the marks behind it
+        each[:, 0] = stems.indices.to_numpy()[words.indices.to_numpy()]
+        each[:, 1] = len(different) + tails.indices.to_numpy()[words.indices.to_numpy()]
+        each[bounds[:-1], 0] = len(ids) - len(texts) + np.arange(len(texts))  # a first word has no space before it
+        each[bounds[:-1], 1] = len(ids)  # the entry without ids
+        lengths, starts, each = np.append(lengths, 0), np.append(starts, 0), each.ravel()
 
         n = lengths[each]
         behind = np.cumsum(n)
         at = np.repeat((starts[each] - behind + n).astype(np.int32), n)  # a batch never has 2^31 ids
         at += np.arange(len(at), dtype=np.int32)
         row = pool[at]
-        ends = behind[bounds[1:] - 1] + np.arange(1, len(texts) + 1)
+        ends = behind[2 * bounds[1:] - 1] + np.arange(1, len(texts) + 1)
         return np.insert(row, ends - np.arange(1, len(ends) + 1), np.uint32(end_id)), ends
 
-    def _learn(self, words: set[str]) -> None:
-        """Remember the ids that new words have behind a space."""
-        stems, tails = {}, {}
+    def _learn(self, words: list[str]) -> None:
+        """Remember the ids that words have behind a space."""
+        if len(self.known) > GENERATION:
+            self.known, self.older = {}, self.known
+        new = []
         for word in words:
-            if word[-1:] in _MARKS and (stem := word.rstrip(_MARKS))[-1:].isalnum():
-                stems[word], tails[word] = stem, word[len(stem) :]
-        new = list((words.difference(stems) | set(stems.values())).difference(self.known))
+            if word not in self.known:
+                if word in self.older:
+                    self.known[word] = self.older[word]
+                else:
+                    new.append(word)
         for at in range(0, len(new), 32):  # cut the ids of some words in a row where the words end
             some = new[at : at + 32]
             row = self.whole(" " + " ".join(some))
@@ -97,9 +106,6 @@ class WordEncoder:
             cuts = [0, *((np.searchsorted(ends, words_end) + 1) * 4).tolist()]
             for word, a, b in zip(some, cuts, cuts[1:], strict=False):
                 self.known[word] = row[a:b]
-        marks = {tail: self.whole(tail) for tail in set(tails.values())}
-        for word, stem in stems.items():
-            self.known[word] = self.known[stem] + marks[tails[word]]
 
 
 @lru_cache(maxsize=2)
