@@ -110,18 +110,29 @@ def scan_run_partition(spark: SparkSession, root: str, run_id: str) -> DataFrame
 
 
 def sink_table(df: DataFrame, table_name: str, database: str = "default", path: str | None = None) -> str:
-    """Write ``df`` as a catalog table, replacing an existing one; return its name.
-
-    With ``path`` the table's files live there (an external table on shared
-    storage); otherwise under the catalog's warehouse.
+    """Publish ``df`` as a catalog table, replacing an existing one; return its name.
+
+    The rows are written to a new folder under ``path``, or under the
+    database's own. Only then is the table pointed at it, so a write that fails
+    leaves the old table readable, and ``df`` may read the table that it
+    replaces. Folders of earlier versions are left for their owner to clear.
+    A table whose columns change is created anew, and one whose files belong to
+    the catalog is kept under another name.
     """
     spark = df.sparkSession
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     name = f"{database}.{table_name}"
-    writer = df.write.mode("overwrite").format("parquet")
-    if path is not None:
-        writer = writer.option("path", path)
-    writer.saveAsTable(name)
+    root = path or f"{spark.catalog.getDatabase(database).locationUri}/{table_name}-versions"
+    folder = f"{root}/version-{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "MANAGED":  # dropping it would delete its files
+        spark.sql(f"ALTER TABLE `{database}`.`{table_name}` RENAME TO `{database}`.`{table_name}_before_{uuid.uuid4().hex}`")
+    if spark.catalog.tableExists(name) and spark.table(name).dtypes == df.dtypes:
+        spark.sql(f"ALTER TABLE `{database}`.`{table_name}` SET LOCATION '{folder}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{table_name}`")
+        spark.catalog.createTable(name, path=folder, source="parquet")
     return name
 
 
