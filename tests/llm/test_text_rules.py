@@ -43,6 +43,7 @@ def test_texts_unlike_every_language_are_rejected(spark):
 
     rows = [(i, lang, text(words)) for i in range(100) for lang, words in common.items()]
     rows += [(900, None, text(common["de"])), (901, "en", text(common["de"])), (902, "en", text(common["en"], 30))]
+    rows += [(903, "en", text(common["en"], 200) + " " + text(common["de"], 200))]  # a text in two languages
     strange = [(950, "en", text(["the### %%%", "&&& $$$ of"])), (951, "en", text(["ab", "cd", "ef"])), (952, "xx", " ".join(str(choose.random()) for _ in range(300)))]
     docs = spark.createDataFrame([*rows, *strange], "doc_id int, lang string, text string")
     found = {r.doc_id: r for r in judge_texts(docs, learn_languages(docs, languages=2)).collect()}

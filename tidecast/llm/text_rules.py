@@ -87,7 +87,11 @@ class LanguageReferences:
         self.words /= np.maximum(self.words.sum(1, keepdims=True), 1)
 
     def nearest(self, text: bytes) -> tuple[str | None, int, float | None, int, float | None]:
-        """The language that a text is nearest to; its number of characters and their distance, its number of words and theirs."""
+        """The language that a text is nearest to; its number of characters and their distance, its number of words and theirs.
+
+        A text in two languages is far from each, so the distances are the least to
+        that language alone or in equal parts with another.
+        """
         characters = character_counts(text)
         words = text.translate(_LETTERS).split()
         counts = np.zeros(len(self.place) + 1)
@@ -100,7 +104,9 @@ class LanguageReferences:
         by_character = divergence(characters, self.characters)
         by_word = divergence(counts, self.words) if words else np.ones(len(self.languages))
         best = int((by_character + by_word).argmin())
-        return self.languages[best], n, float(by_character[best]), len(words), float(by_word[best]) if words else None
+        by_character = divergence(characters, (self.characters[best] + self.characters) / 2).min()
+        by_word = divergence(counts, (self.words[best] + self.words) / 2).min() if words else None
+        return self.languages[best], n, float(by_character), len(words), by_word if by_word is None else float(by_word)
 
 
 def learn_languages(docs: DataFrame, common_words: int = 100, languages: int = 200, lang_col: str = "lang", text_col: str = "text") -> LanguageReferences:
@@ -161,7 +167,7 @@ def judge_texts(
     more; ``base_failed`` for texts of fewer than ``least_words`` words or a
     more than ``most_repeated`` percent of repeated ones; ``language``,
     ``character_distance`` and ``word_distance``, Jensen-Shannon distances from
-    0 to 1; and ``kept``.
+    0 to 1, to that language or to a mixture of it with another; and ``kept``.
 
     A text fails by a distance above its limit, but only with at least
     ``judged_characters`` characters or ``judged_words`` words of letters: the
