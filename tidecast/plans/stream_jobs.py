@@ -10,7 +10,6 @@ folders to :mod:`tidecast.streaming.pipelines` instead.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidecast.plans.common import forecasts
 from tidecast.plans.feed_jobs import FIRST_ARRIVALS_SQL, FIRST_COPIES_SQL
