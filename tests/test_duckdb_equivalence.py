@@ -9,13 +9,14 @@ from __future__ import annotations
 import pytest
 
 from table_checks import assert_frames_match, duck, spark_rows
-from tidecast.plans import feed_jobs, forecast_jobs, run_jobs, series_jobs, stream_jobs, table_jobs
+from tidecast.plans import feed_jobs, forecast_jobs, load_jobs, run_jobs, series_jobs, stream_jobs, table_jobs
 
 CASES = {
     "cast_measurement": (series_jobs.cast_measurement, series_jobs.CAST_MEASUREMENT_SQL),
     "parse_date": (series_jobs.parse_date, series_jobs.PARSE_DATE_SQL),
     "calendar_features": (series_jobs.calendar_features, series_jobs.CALENDAR_FEATURES_SQL),
     "mean_by_time": (series_jobs.mean_by_time, series_jobs.MEAN_BY_TIME_SQL),
+    "series_revisions": (load_jobs.series_revisions, load_jobs.SERIES_REVISIONS_SQL),
     "time_bounds": (series_jobs.time_bounds, series_jobs.TIME_BOUNDS_SQL),
     "holdout_split": (series_jobs.holdout_split, series_jobs.HOLDOUT_SPLIT_SQL),
     "monthly_series": (series_jobs.monthly_series, series_jobs.MONTHLY_SERIES_SQL),
