@@ -77,6 +77,7 @@ CASES = {
     "stream_upsert_clean_series": (stream_jobs.stream_upsert_clean_series, stream_jobs.STREAM_UPSERT_CLEAN_SERIES_SQL),
     "stream_feed_dedupe": (stream_jobs.stream_feed_dedupe, stream_jobs.STREAM_FEED_DEDUPE_SQL),
     "stream_hourly_series": (stream_jobs.stream_hourly_series, stream_jobs.STREAM_HOURLY_SERIES_SQL),
+    "stream_reading_alerts": (stream_jobs.stream_reading_alerts, stream_jobs.STREAM_READING_ALERTS_SQL),
     "stream_forecast_accuracy": (stream_jobs.stream_forecast_accuracy, stream_jobs.STREAM_FORECAST_ACCURACY_SQL),
 }
 

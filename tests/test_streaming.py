@@ -16,6 +16,7 @@ from tidecast.plans.stream_jobs import (
     STREAM_FORECAST_ACCURACY_SQL,
     STREAM_HOURLY_SERIES_SQL,
     STREAM_INGEST_READINGS_SQL,
+    STREAM_READING_ALERTS_SQL,
     STREAM_UPSERT_CLEAN_SERIES_SQL,
 )
 from tidecast.streaming import pipelines
@@ -94,6 +95,30 @@ def test_accuracy_stream_survives_restart(spark, tmp_path, small_dir):
     assert_frames_match(spark_rows(result), expected)
 
 
+def test_alerts_survive_restart_and_redelivery(spark, tmp_path, odd_dir):
+    in_force = pipelines.forecasts_in_force(spark.read.parquet(os.path.join(odd_dir, "forecast_log.parquet")))
+    src = os.path.join(odd_dir, "readings.parquet")
+    result = _run_twice(spark, tmp_path, src, lambda s, t, c: pipelines.reading_alerts(s, in_force, t, c))
+    expected = duck(STREAM_READING_ALERTS_SQL, odd_dir)
+    assert len(expected) > 0
+    assert_frames_match(spark_rows(result), expected)
+
+
+def test_the_newest_forecast_before_a_line_arrives_is_in_force(spark, tmp_path):
+    def at(hour):
+        return dt.datetime(2024, 5, 1, hour)
+
+    day = dt.date(2024, 5, 1)
+    made = [("a", 2, 0.0, 1.0), ("b", 4, 0.0, 9.0), ("c", 4, 0.0, 2.0), ("d", 6, 0.0, float("inf"))]  # c replaces b; d is unusable
+    stored = spark.createDataFrame([(run, "s", "f", at(h), day, (lo + 1.0), lo, up) for run, h, lo, up in made],
+                                   "run_id string, sensor_code string, family string, made_at timestamp, ds date, yhat double, yhat_lower double, yhat_upper double")
+    lines = [("x", n, "s", "5/1/2024", value, None, at(h)) for n, (value, h) in enumerate([("5", 1), ("5", 2), ("1", 3), ("5", 4), ("2", 7), ("-1", 7)])]
+    live, schema = str(tmp_path / "live"), "source_file string, line_no int, sensor_code string, obs_date string, obs_value string, remarks string, ingested_at timestamp"
+    spark.createDataFrame(lines, schema).coalesce(1).write.parquet(live)
+    alerts = pipelines.reading_alerts(pipelines.stream_of(spark, live, schema), pipelines.forecasts_in_force(stored), str(tmp_path / "t"), str(tmp_path / "c"))
+    assert sorted((r.line_no, r.run_id) for r in alerts.collect()) == [(1, "a"), (3, "c"), (5, "c")]
+
+
 def test_the_hourly_table_grows_by_the_hours_that_changed(spark, tmp_path):
     def message(number, minute, value, arrived):
         return number, 1, number, dt.datetime(2024, 5, 1, minute // 60, minute % 60), value, dt.datetime(2024, 5, 1, 8, arrived)

@@ -309,3 +309,26 @@ def predict(state: dict, t_days: np.ndarray) -> tuple[np.ndarray, np.ndarray, np
     z = NormalDist().inv_cdf(0.5 + settings.interval_width / 2.0)
     half = z * state["sigma"] * np.sqrt(1.0 + np.maximum(lever, 0.0))
     return pred * y_scale, (pred - half) * y_scale, (pred + half) * y_scale
+
+
+def components(state: dict, t_days: np.ndarray) -> dict[str, np.ndarray]:
+    """The parts of the prediction at ``t_days``: ``trend``, and one for each kind of seasonality.
+
+    The prediction is their sum, or for seasons that multiply, the trend times
+    one plus the sum of the seasons.
+    """
+    settings = Settings(**state["settings"])
+    design = _Design(settings, state["t_scale"], np.asarray(state["changepoints"], dtype=float))
+    theta, t = np.asarray(state["theta"], dtype=float), np.asarray(t_days, dtype=float)
+    columns = design.trend_columns(t)
+    start, trend = columns.shape[1], columns @ theta[: columns.shape[1]]
+    if settings.growth == "logistic":
+        trend = state["cap"] / (1.0 + np.exp(-np.clip(trend, -60, 60)))
+    else:
+        trend = trend * state["y_scale"]
+    parts = {"trend": trend}
+    for name, (period, _) in SEASONALITIES.items():
+        columns = fourier(t, period, settings.order(name))
+        parts[name] = columns @ theta[start : start + columns.shape[1]] * (state["y_scale"] if settings.seasonality_mode == "additive" else 1.0)
+        start += columns.shape[1]
+    return parts

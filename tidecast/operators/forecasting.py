@@ -434,6 +434,34 @@ def predict(
     return spread(frame, k).groupBy(*k).cogroup(model_side.groupBy(*k)).applyInPandas(predict_group, schema)
 
 
+def components(models: DataFrame, frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """What trend and seasons contribute to trend-seasonality models at the dates of ``frame``.
+
+    ``frame`` is ``keys..., ds``. A series may have several models; each gives
+    a row per date: ``keys..., growth, seasonality_mode, ds, trend, yearly,
+    weekly, daily, yhat``. Models that aren't ``ok`` have no rows.
+    """
+    k = list(keys)
+    parts = ["trend", *SEASONALITIES]
+    fields = [StructField("growth", StringType()), StructField("seasonality_mode", StringType()), StructField("ds", DateType())]
+    schema = _schema(frame, k, fields + [StructField(name, DoubleType()) for name in parts])
+
+    def split_group(dates: pd.DataFrame, fitted: pd.DataFrame) -> pd.DataFrame:
+        tables = []
+        for text in fitted["state"] if len(dates) else ():
+            state = json.loads(text)
+            values = seasonal_trend.components(state, _days(dates["ds"], pd.Timestamp(state["origin"])))
+            kind = {name: state["settings"][name] for name in ("growth", "seasonality_mode")}
+            tables.append(dates[[*k, "ds"]].assign(**kind, **values)[schema.fieldNames()])
+        return pd.concat(tables) if tables else _frame([], schema)
+
+    usable = models.where((F.col("status") == "ok") & (F.col("family") == SEASONAL_TREND)).select(*k, "state")
+    rows = spread(frame.select(*k, "ds"), k).groupBy(*k).cogroup(spread(usable, k).groupBy(*k)).applyInPandas(split_group, schema)
+    seasons = sum((F.col(name) for name in SEASONALITIES), F.lit(0.0))
+    added = F.col("seasonality_mode") == "additive"
+    return rows.withColumn("yhat", F.when(added, F.col("trend") + seasons).otherwise(F.col("trend") * (1 + seasons)))
+
+
 # ---------------------------------------------------------------- backtest
 
 

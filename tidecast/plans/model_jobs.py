@@ -68,6 +68,23 @@ def seasonal_trend_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fc.fit_with_settings(s, kinds.union(saturating), KEYS, series.MIN_OBS)
 
 
+def forecast_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trend and weekly pattern of the chamber sensors' fits and 30-day forecasts, under every kind of trend and season.
+
+    A saturating trend is capped at twice a series' highest value.
+    """
+    chamber = series.mean_by_time(table(spark, tables_dir, "chamber_series"), KEYS, "ds", "y").where("y is not null")
+    sizes = chamber.groupBy(*KEYS).agg(F.count("*").alias("n"), (2 * F.max("y")).alias("cap")).where(F.col("n") >= series.MIN_OBS)
+    s = _saved(join_on_keys(chamber, sizes.drop("n"), KEYS), fresh_dir(spark, "chamber_series"))
+    seasons = {"seasonality_mode": list(MODES), "weekly_seasonality": ["true"], "yearly_seasonality": ["false"], "daily_seasonality": ["false"]}
+    kinds = search_space(s, KEYS, {"growth": ["linear", "flat"], **seasons})
+    saturating = search_space(s.where("cap > 0"), KEYS, {"growth": ["logistic"], **seasons})
+    models = fc.fit_with_settings(s, kinds.union(saturating), KEYS, series.MIN_OBS)
+    parts = fc.components(models, series.future_frame(s, KEYS, HORIZON, "day"), KEYS)
+    out = join_on_keys(parts, s.select(*KEYS, "ds", "y"), KEYS, how="left", extra=["ds"])
+    return out.select(*KEYS, "growth", "seasonality_mode", "ds", "y", "trend", "weekly", "yhat")
+
+
 def predict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fitted values over history and 30 days of forecasts with 95% intervals."""
     s = _series(spark, tables_dir)

@@ -16,7 +16,7 @@ from tidecast.plans.feed_jobs import FIRST_ARRIVALS_SQL, FIRST_COPIES_SQL
 from tidecast.plans.forecast_jobs import DISTINCT_FORECASTS_SQL
 from tidecast.plans.series_jobs import CLEAN_LINE_VALUES_SQL, DAILY_SERIES_SQL
 from tidecast.plans.table_jobs import READINGS_SCHEMA
-from tidecast.sources.io import fresh_dir
+from tidecast.sources.io import fresh_dir, table
 from tidecast.streaming import pipelines
 
 
@@ -57,6 +57,15 @@ def stream_hourly_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pipelines.hourly_series(_stream(spark, tables_dir, "sensor_feed"), target, checkpoint)
 
 
+def stream_reading_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts for readings outside the 95% interval of the forecast in force when they arrived."""
+    target, checkpoint = _folders(spark, "stream_alerts")
+    in_force = pipelines.forecasts_in_force(table(spark, tables_dir, "forecast_log"))
+    in_force.write.parquet(f"{target}-forecasts")  # sorted once, not in each batch
+    known = spark.read.schema(in_force.schema).parquet(f"{target}-forecasts")
+    return pipelines.reading_alerts(_stream(spark, tables_dir, "readings"), known, target, checkpoint)
+
+
 # Equivalent statements in DuckDB SQL over the same tables, used by the tests:
 # the tables each stream should hold once all input has been read.
 
@@ -91,3 +100,13 @@ FROM ({DISTINCT_FORECASTS_SQL}) f JOIN ({DAILY_SERIES_SQL}) d ON f.sensor_code =
 WHERE isfinite(d.y)
 GROUP BY f.sensor_code, f.family
 """
+
+STREAM_READING_ALERTS_SQL = f"""
+SELECT source_file, line_no, family, sensor_code, ds, y, ingested_at, run_id, yhat, yhat_lower, yhat_upper
+FROM (SELECT l.source_file, l.line_no, l.measurement AS y, l.ingested_at, f.*,
+             row_number() OVER (PARTITION BY l.source_file, l.line_no, f.family ORDER BY f.made_at DESC, f.run_id DESC) AS age
+      FROM (SELECT DISTINCT source_file, line_no, sensor_code, date, measurement, ingested_at FROM ({CLEAN_LINE_VALUES_SQL})) l
+      JOIN forecast_log f ON l.sensor_code = f.sensor_code AND l.date = f.ds AND f.made_at <= l.ingested_at
+      WHERE isfinite(l.measurement) AND isfinite(f.yhat) AND isfinite(f.yhat_lower) AND isfinite(f.yhat_upper))
+WHERE age = 1 AND (y < yhat_lower OR y > yhat_upper)
+"""

@@ -24,7 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidecast.functions.cleaning import is_finite
@@ -141,6 +141,37 @@ def forecast_accuracy(lines: DataFrame, forecasts: DataFrame, target: str, check
     return latest_per_key(read_log(spark, acc_root), ["sensor_code", "family"], ["n", "rmse", "mae", "last_ds"])
 
 
+def forecasts_in_force(forecasts: DataFrame) -> DataFrame:
+    """Usable forecasts with the time ``until`` which none newer replaces them, null for the newest.
+
+    A forecast replaces those of the same series, family and date that were made
+    before it, or at the same time by a run of smaller name. One that is replaced
+    at once is never in force.
+    """
+    usable = is_finite(F.col("yhat")) & is_finite(F.col("yhat_lower")) & is_finite(F.col("yhat_upper")) & F.col("made_at").isNotNull()
+    newer = Window.partitionBy("sensor_code", "ds", "family").orderBy("made_at", "run_id")
+    return forecasts.where(usable).withColumn("until", F.lead("made_at").over(newer)).where("until is null or until > made_at")
+
+
+def reading_alerts(lines: DataFrame, in_force: DataFrame, target: str, checkpoint: str) -> DataFrame:
+    """Append to ``target`` each line whose value lies outside the interval of the forecast in force when it arrived.
+
+    ``in_force`` is a static table made by :func:`forecasts_in_force`. A line is
+    matched by series, date and time of arrival, one forecast per family, so its
+    alerts don't depend on what else is in its batch.
+    """
+    fresh = clean_lines(lines.dropDuplicates(list(LINE_ID))).where(F.col("date").isNotNull() & is_finite(F.col("measurement")))
+    fresh = fresh.select(*LINE_ID, F.col("sensor_code").alias("_sensor"), "date", F.col("measurement").alias("y"), "ingested_at")
+    at = F.col("ingested_at")
+    same = (F.col("_sensor") == F.col("sensor_code")) & (F.col("date") == F.col("ds"))
+    current = (F.col("made_at") <= at) & (F.col("until").isNull() | (at < F.col("until")))
+    alerts = fresh.join(in_force, same & current).where("y < yhat_lower or y > yhat_upper").select(
+        *LINE_ID, "family", "sensor_code", "ds", "y", "ingested_at", "run_id", "yhat", "yhat_lower", "yhat_upper"
+    )
+    run_available(alerts.writeStream.format("parquet").option("path", target).outputMode("append"), checkpoint)
+    return lines.sparkSession.read.schema(alerts.schema).parquet(target)
+
+
 # -------------------------------------------------------------- telemetry
 
 MESSAGE_COLUMNS = ["message_id", "sensor_id", "seq", "event_ts", "value", "arrived_at"]
