@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from table_checks import assert_frames_match, spark_rows
 from tidecast.models.seasonal_trend import Settings
 from tidecast.operators import forecasting as fc
 from tidecast.operators.tuning import tune
@@ -111,3 +112,15 @@ def test_tuning_stays_in_budget_repeats_no_candidate_and_is_seeded(spark, tmp_pa
         assert (g.growth != "logistic").all(), "no cap, so no saturating candidates"
     assert runs[0][["sensor_code", "trial_no", "trial_id"]].equals(runs[1][["sensor_code", "trial_no", "trial_id"]])
     np.testing.assert_allclose(runs[0].loss.to_numpy(dtype=float), runs[1].loss.to_numpy(dtype=float))
+
+
+def test_saved_models_forecast_without_a_shuffle(spark, tmp_path):
+    rows = [(k, dt.date(2024, 1, 1) + dt.timedelta(days=d), 5.0 + d % 7 + d / 50) for k in ("a", None) for d in range(120)] + [("short", dt.date(2024, 1, 1), 1.0)]
+    s = spark.createDataFrame(rows, "k string, ds date, y double")
+    fc.fit_seasonal_trend(s, ["k"]).union(fc.fit_arima(s.where("k is null"), ["k"], (7,)).withColumn("k", F.lit("arima"))).write.parquet(str(tmp_path / "models"))
+    models = spark.read.parquet(str(tmp_path / "models"))
+    found = fc.forecast_ahead(models, ["k"], 30)
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    days = found.select("k", "ds")
+    assert days.count() == 90
+    assert_frames_match(spark_rows(found), spark_rows(fc.predict(models, days, ["k"]).select(found.columns)))

@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, replace
 from itertools import product
 
@@ -434,6 +434,28 @@ def predict(
     return spread(frame, k).groupBy(*k).cogroup(model_side.groupBy(*k)).applyInPandas(predict_group, schema)
 
 
+def forecast_ahead(models: DataFrame, keys: Sequence[str], horizon: int, interval_width: float = 0.95) -> DataFrame:
+    """Forecasts for the ``horizon`` days after each model's last training date: ``keys..., ds, family, yhat`` and bounds.
+
+    A saved model has all that these days need, so each task forecasts from the
+    model rows that it reads, and nothing is shuffled. Models that aren't
+    ``ok`` have no rows.
+    """
+    k = list(keys)
+    schema = _schema(models, k, [PREDICTION_FIELDS[0], MODEL_FIELDS[0], *PREDICTION_FIELDS[2:]])
+
+    def forecast(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        single_threaded_blas()
+        for batch in batches:
+            for model in batch.to_dict("records"):
+                days = pd.DataFrame({"ds": pd.date_range(model["ds_max"], periods=horizon + 1)[1:]})
+                step = _predict_arima if model["family"] == ARIMA else _predict_seasonal_trend
+                days["yhat"], days["yhat_lower"], days["yhat_upper"] = step(model, days, interval_width)
+                yield days.assign(**{c: model[c] for c in (*k, "family")})[schema.fieldNames()]
+
+    return models.where(F.col("status") == "ok").select(*k, *MODEL_COLUMNS).mapInPandas(forecast, schema)
+
+
 def components(models: DataFrame, frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     """What trend and seasons contribute to trend-seasonality models at the dates of ``frame``.
 

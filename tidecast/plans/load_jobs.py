@@ -35,9 +35,8 @@ def forecast_run(lines: DataFrame, root: str, run_id: str, table_name: str, most
     s = join_on_keys(every_day, long_enough, KEYS)
     if not resumable.fit_unfinished(s, KEYS, lambda part: fc.fit_seasonal_trend(part, KEYS), models, run_id, fresh_dir(spark, "series_parts"), most=most):
         return False
-    kept = scan_run_partition(spark, models, run_id).where("status = 'ok'")
-    ahead = kept.select(*KEYS, F.explode(F.sequence(F.date_add("ds_max", 1), F.date_add("ds_max", HORIZON))).alias("ds"))
-    sink_table(fc.predict(kept, ahead, KEYS).drop("y").withColumn("run_id", F.lit(run_id)), table_name, path=f"{root}/forecasts")
+    forecast = fc.forecast_ahead(scan_run_partition(spark, models, run_id), KEYS, HORIZON)
+    sink_table(forecast.withColumn("run_id", F.lit(run_id)), table_name, path=f"{root}/forecasts")
     return True
 
 
