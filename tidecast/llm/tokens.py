@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -69,19 +70,19 @@ class WordEncoder:
         tails = pc.if_else(marked, tails, "").dictionary_encode()
 
         ids = [*map(self.known.__getitem__, different), *map(self.whole, tails.dictionary.to_pylist()), *map(self.whole, firsts)]
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        pool, starts = np.frombuffer(b"".join(ids), "<u4"), np.cumsum(lengths) - lengths
+        lengths = np.fromiter(map(len, ids), np.int32, len(ids)) // 4
+        pool, starts = np.frombuffer(b"".join(ids), "<u4"), np.cumsum(lengths, dtype=np.int32) - lengths  # a batch never has 2^31 ids
         bounds = parts.offsets.to_numpy()
-        each = np.empty((len(words), 2), np.int64)  # a word's stem, and the marks behind it
+        each = np.empty((len(words), 2), np.int32)  # a word's stem, and the marks behind it
         each[:, 0] = stems.indices.to_numpy()[words.indices.to_numpy()]
         each[:, 1] = len(different) + tails.indices.to_numpy()[words.indices.to_numpy()]
         each[bounds[:-1], 0] = len(ids) - len(texts) + np.arange(len(texts))  # a first word has no space before it
         each[bounds[:-1], 1] = len(ids)  # the entry without ids
-        lengths, starts, each = np.append(lengths, 0), np.append(starts, 0), each.ravel()
+        lengths, starts, each = np.append(lengths, np.int32(0)), np.append(starts, np.int32(0)), each.ravel()
 
         n = lengths[each]
-        behind = np.cumsum(n)
-        at = np.repeat((starts[each] - behind + n).astype(np.int32), n)  # a batch never has 2^31 ids
+        behind = np.cumsum(n, dtype=np.int32)
+        at = np.repeat(starts[each] - behind + n, n)
         at += np.arange(len(at), dtype=np.int32)
         row = pool[at]
         ends = behind[2 * bounds[1:] - 1] + np.arange(1, len(texts) + 1)
@@ -91,21 +92,21 @@ class WordEncoder:
         """Remember the ids that words have behind a space."""
         if len(self.known) > GENERATION:
             self.known, self.older = {}, self.known
-        new = []
-        for word in words:
-            if word not in self.known:
-                if word in self.older:
-                    self.known[word] = self.older[word]
-                else:
-                    new.append(word)
-        for at in range(0, len(new), 32):  # cut the ids of some words in a row where the words end
-            some = new[at : at + 32]
-            row = self.whole(" " + " ".join(some))
-            ends = np.cumsum(self.sizes[np.frombuffer(row, "<u4")])
-            words_end = np.cumsum([len(word.encode()) + 1 for word in some])
-            cuts = [0, *((np.searchsorted(ends, words_end) + 1) * 4).tolist()]
-            for word, a, b in zip(some, cuts, cuts[1:], strict=False):
-                self.known[word] = row[a:b]
+        new = [word for word in words if word not in self.known]
+        if self.older:
+            self.known.update((word, self.older[word]) for word in new if word in self.older)
+            new = [word for word in new if word not in self.known]
+        for at in range(0, len(new), 1 << 14):
+            self._learn_new(new[at : at + (1 << 14)])
+
+    def _learn_new(self, words: list[str]) -> None:
+        """Encode different words in rows of some words each, and cut the ids where the words end."""
+        rows = self.tokenizer.encode_batch_fast([" " + " ".join(words[at : at + 32]) for at in range(0, len(words), 32)], add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(row.ids for row in rows), "<u4")
+        ends = np.cumsum(pc.binary_length(pa.array(words, pa.string())).to_numpy() + 1, dtype=np.int64)
+        cuts = (np.searchsorted(np.cumsum(self.sizes[ids]), ends) + 1) * 4
+        whole = ids.tobytes()
+        self.known.update(zip(words, map(whole.__getitem__, map(slice, [0, *cuts[:-1].tolist()], cuts.tolist())), strict=True))
 
 
 @lru_cache(maxsize=2)
