@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 import xxhash
 
+from tidecast.llm import simhash
 from tidecast.llm.embeddings import QuantisedCodes, similar_vectors, table_layout
 from tidecast.llm.simhash import fingerprint, keep_one_of_each, near_duplicates
 from tidecast.llm.suffixes import remove_repeats
@@ -77,6 +78,13 @@ def test_documents_link_by_the_bits_of_their_fingerprints(make_docs, prose):
     assert sorted(r.doc_id for r in kept.where("doc_id is not null").collect()) == sorted(set(_groups(links).values()))
 
 
+def test_variants_of_fingerprints_are_never_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "connected_components", lambda pairs: pairs.withColumnRenamed("a", "node"))
+    pairs = simhash.fingerprint_components(spark.createDataFrame([(1,), (3,), (7,), (96,)], "fingerprint bigint"))
+    assert {(r.fingerprint, r.b) for r in pairs.collect()} >= {(3, 1), (7, 3)}
+    assert "Broadcast" not in pairs._jdf.queryExecution().toString()
+
+
 def test_vectors_link_by_cosine(spark):
     choose = random.Random(5)
     centres = [[choose.gauss(0, 1) for _ in range(32)] for _ in range(30)]

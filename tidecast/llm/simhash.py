@@ -9,7 +9,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidecast.llm.common import connected_components, per_row, shared_checkpoints
+from tidecast.llm.common import connected_components, per_row, written
 
 
 def fingerprint(text: str | None, shingle: int = 3, seed: int = 42) -> int:
@@ -54,15 +54,17 @@ def fingerprint_components(prints: DataFrame, distance: int = 2) -> DataFrame:
     Each distinct fingerprint emits all variants within half the distance, so
     two that link have a variant in common. Those that share a variant are all
     linked, since each is at most half the distance away from it. It is enough
-    to pair each with the smallest of them.
+    to pair each with the smallest of them. No more fingerprints share a variant
+    than there are variants of one, so each window is small.
     """
     if distance % 2:
         raise ValueError("the distance must be even: half of it is the radius of the variants")
     masks = [sum(1 << bit for bit in bits) for n in range(distance // 2 + 1) for bits in combinations(range(64), n)]
     signed = F.array(*(F.lit(m - (1 << 64) if m >> 63 else m).cast("bigint") for m in masks))
-    variants = prints.select("fingerprint").distinct().select("fingerprint", F.explode(signed).alias("mask")).select("fingerprint", F.col("fingerprint").bitwiseXOR(F.col("mask")).alias("variant"))
-    shared = variants.groupBy("variant").agg(F.min("fingerprint").alias("b"), F.count("*").alias("n")).where("n > 1")
-    pairs = variants.join(shared, "variant").select(F.col("fingerprint").alias("a"), "b").where("a <> b").distinct()
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # few bytes here, but many variants of them
+    different = prints.select("fingerprint").repartition(tasks, "fingerprint").distinct()
+    variants = different.select("fingerprint", F.explode(signed).alias("mask")).select("fingerprint", F.col("fingerprint").bitwiseXOR(F.col("mask")).alias("variant"))
+    pairs = variants.select(F.col("fingerprint").alias("a"), F.min("fingerprint").over(Window.partitionBy("variant")).alias("b")).where("a <> b").distinct()
     near = pairs.where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance)
     return connected_components(near).withColumnRenamed("node", "fingerprint")
 
@@ -76,8 +78,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2, seed:
     component that has another id. Repeated rows stay repeated; other columns
     are ignored.
     """
-    shared_checkpoints(docs.sparkSession)
-    prints = fingerprints(docs, shingle, seed, id_col, text_col).checkpoint()
+    prints = written(fingerprints(docs, shingle, seed, id_col, text_col), "fingerprints")
     first = prints.groupBy("fingerprint").agg(F.min(id_col).alias("first"))
     groups = first.join(fingerprint_components(prints, distance), "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
     least = groups.groupBy("component").agg(F.min("first").alias("component_id"))
