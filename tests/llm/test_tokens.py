@@ -28,6 +28,13 @@ def test_words_encode_as_whole_texts_do(tokenizer, prose):
     assert sum(map(len, ends)) == len(texts)
 
 
+def test_a_small_encoder_forgets_words_and_gives_the_same_ids(tokenizer, prose):
+    text = open(tokenizer).read()
+    small, usual = WordEncoder(text, generation=100, at_once=2000), WordEncoder(text)
+    ids = [np.concatenate([ids for ids, _ in encoder.batches(pa.array([*ODD, *prose]), 2)]) for encoder in (small, usual)]
+    assert np.array_equal(*ids) and len(small.known) + len(small.older) < len(usual.known)
+
+
 def test_names_of_special_tokens_get_their_ids(tokenizer):
     ((ids, _),) = WordEncoder(open(tokenizer).read()).batches(pa.array(["x <|endoftext|> y"]), 2)
     assert np.array_equal(ids, _ids(tokenizer, "x <|endoftext|> y")) and 50256 in ids

@@ -95,12 +95,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Each round points the larger neighbours of a node, and then all its smaller
     neighbours, at its smallest one, so a component shrinks to a star in a
     number of rounds that grows with the logarithm of its size. The written
-    result of a round is all that the next one reads. A node with many
+    result of a round is all that the next one reads, and the size of its files
+    tells which side of a join is small enough to broadcast. A node with many
     neighbours is reduced by a partial minimum before its rows meet, and the
     join that hands the minimum back can be split by adaptive execution.
     """
-    shared_checkpoints(edges.sparkSession)
-    links = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    links = written(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
     before = None
     while (now := links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()) != before:
         before = now
@@ -109,6 +109,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
         large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        links = small.union(least).distinct().checkpoint()
+        links = written(small.union(least).distinct(), "links")
     stars = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return stars.union(links.select("b", "b").distinct())

@@ -18,6 +18,11 @@ from tidecast.llm.common import written
 from tidecast.llm.tokens import word_encoder
 
 
+#: Words that the encoder keeps and characters that it encodes at once: little, since packing
+#: comes after other stages in the same executors, whose heaps have grown by then.
+_ENCODER_SIZE = (250_000, 2_000_000)
+
+
 def best_two_fit(counts: dict[int, int], capacity: int) -> list[tuple[list[int], int]]:
     """How to fill sequences: lists of piece lengths, each with the number of sequences filled so.
 
@@ -80,7 +85,7 @@ def _pieces(docs: DataFrame, tokenizer_json: str, end_id: int, capacity: int) ->
     schema = StructType([key, *(StructField(name, kind) for name, kind in zip(names, kinds, strict=True))])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, task, seen = word_encoder(tokenizer_json), TaskContext.get().partitionId(), Counter()
+        encoder, task, seen = word_encoder(tokenizer_json, *_ENCODER_SIZE), TaskContext.get().partitionId(), Counter()
         for batch in batches:
             done = 0
             for ids, ends in encoder.batches(batch.column(1), end_id):

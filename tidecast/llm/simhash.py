@@ -62,7 +62,7 @@ def fingerprint_components(prints: DataFrame, distance: int = 2) -> DataFrame:
     masks = [sum(1 << bit for bit in bits) for n in range(distance // 2 + 1) for bits in combinations(range(64), n)]
     signed = F.array(*(F.lit(m - (1 << 64) if m >> 63 else m).cast("bigint") for m in masks))
     tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # few bytes here, but many variants of them
-    different = prints.select("fingerprint").repartition(tasks, "fingerprint").distinct()
+    different = prints.select("fingerprint").distinct().repartition(tasks)
     variants = different.select("fingerprint", F.explode(signed).alias("mask")).select("fingerprint", F.col("fingerprint").bitwiseXOR(F.col("mask")).alias("variant"))
     pairs = variants.select(F.col("fingerprint").alias("a"), F.min("fingerprint").over(Window.partitionBy("variant")).alias("b")).where("a <> b").distinct()
     near = pairs.where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance)

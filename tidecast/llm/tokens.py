@@ -31,9 +31,11 @@ class WordEncoder:
     behind a word doesn't change the word's. Texts with other white space
     behind a space are encoded whole, and so are texts that name a token which
     the tokenizer has beside its vocabulary of words: it gets that token's id.
+    Smaller values of ``generation`` and ``at_once`` take less memory and more time.
     """
 
-    def __init__(self, tokenizer_json: str):
+    def __init__(self, tokenizer_json: str, generation: int = GENERATION, at_once: int = _AT_ONCE):
+        self.generation, self.at_once = generation, at_once
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         vocabulary = self.tokenizer.get_vocab()
@@ -52,7 +54,7 @@ class WordEncoder:
         sizes = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
         start = 0
         while start < len(texts):
-            end = max(start + 1, int(np.searchsorted(sizes, (sizes[start - 1] if start else 0) + _AT_ONCE, "right")))
+            end = max(start + 1, int(np.searchsorted(sizes, (sizes[start - 1] if start else 0) + self.at_once, "right")))
             yield self._encode(texts.slice(start, end - start).to_pylist(), end_id)
             start = end
 
@@ -90,7 +92,7 @@ class WordEncoder:
 
     def _learn(self, words: list[str]) -> None:
         """Remember the ids that words have behind a space."""
-        if len(self.known) > GENERATION:
+        if len(self.known) > self.generation:
             self.known, self.older = {}, self.known
         new = [word for word in words if word not in self.known]
         if self.older:
@@ -110,6 +112,6 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=2)
-def word_encoder(tokenizer_json: str) -> WordEncoder:
+def word_encoder(tokenizer_json: str, generation: int = GENERATION, at_once: int = _AT_ONCE) -> WordEncoder:
     """The encoder of this Python worker, which keeps its words from task to task."""
-    return WordEncoder(tokenizer_json)
+    return WordEncoder(tokenizer_json, generation, at_once)
