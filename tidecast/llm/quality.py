@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from math import exp
 from operator import eq
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidecast.llm.common import per_row, rewrite
+from tidecast.llm.common import per_row, rewrite, written
 
 #: Bytes by what they are in text; the shares of the groups are features.
 BYTE_GROUPS = {
@@ -44,54 +47,103 @@ def features(text: str | None) -> np.ndarray:
 
 
 class PairwiseRanking:
-    """A linear score by which preferred texts come before others (Bradley and Terry's model).
+    """A linear score by which preferred texts come before others (Bradley and Terry's model), and its threshold."""
 
-    A pair's probability is the logistic function of the difference of two
-    scores, so the weights are fitted by logistic loss on feature differences.
-    ``weights`` tells how many texts each good and each poor one stands for.
-    """
-
-    def __init__(self, good: np.ndarray, poor: np.ndarray, pairs: int = 50_000, penalty: float = 1e-4, steps: int = 25, seed: int = 7, weights: tuple[float, float] = (1.0, 1.0)):
-        choose = np.random.default_rng(seed)
-        n = max(pairs, len(good), len(poor))
-        order = [np.resize(choose.permutation(len(side)), n) for side in (good, poor)]
-        choose.shuffle(order[1])
-        differences = good[order[0]] - poor[order[1]]
-        self.weights = np.zeros(differences.shape[1])
-        for _ in range(steps):  # Newton's method
-            wrong = 1 / (1 + np.exp(np.clip(differences @ self.weights, -30, 30)))
-            slope = differences.T @ wrong / n - penalty * self.weights
-            curve = (differences * (wrong * (1 - wrong))[:, None]).T @ differences / n + penalty * np.eye(len(slope))
-            self.weights += np.linalg.solve(curve, slope)
-        scores = np.concatenate((good, poor)) @ self.weights
-        order = np.argsort(scores, kind="stable")
-        below = np.cumsum(np.repeat(weights, (len(good), len(poor)))[order])
-        last = min(int(np.searchsorted(below, len(poor) * weights[1] * (1 - 1e-12))), len(scores) - 2)
-        #: The quantile of the scores that leaves the share of poor texts below it.
-        self.threshold = float(scores[order[last : last + 2]].mean())
+    def __init__(self, weights: np.ndarray, threshold: float):
+        self.weights, self.threshold = weights, threshold
 
     def score(self, text: str | None) -> float:
         """From 0 to 1, and :data:`GOOD` at the threshold."""
         return 1 / (1 + (1 / GOOD - 1) * exp(-min(500.0, max(-500.0, float(features(text) @ self.weights) - self.threshold))))
 
 
-def learn_quality(docs: DataFrame, labels: DataFrame, sample: int = 10_000, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality") -> PairwiseRanking | None:
-    """The ranking of texts labelled 1 above texts labelled 0.
+def _pairs(texts: DataFrame, counts: dict[int, int], block: int, least: int = 50_000, seed: int = 7) -> DataFrame:
+    """Differences between the features of good and poor texts, as rows of bytes with many pairs each.
+
+    ``texts`` has the columns ``id, label, features``. They are dealt into blocks
+    of about ``block`` texts of the commoner kind, and the rarer kind is repeated
+    until each block has as many. Every text is in a pair; few texts are in
+    several, so that there are ``least`` pairs.
+    """
+    most = max(counts.values())
+    blocks = -(-most // block)
+    copies = {kind: min(blocks, -(-most // n)) for kind, n in counts.items()}
+
+    def subtract(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("id")
+        sides = [np.array(rows["features"][rows["label"] == kind].tolist()) for kind in (1, 0)]
+        if not all(map(len, sides)):
+            return pd.DataFrame({"pairs": []})
+        choose = np.random.default_rng(seed)
+        n = max(-(-least // blocks), *map(len, sides))
+        order = [np.resize(choose.permutation(len(side)), n) for side in sides]
+        choose.shuffle(order[1])
+        return pd.DataFrame({"pairs": [(sides[0][order[0]] - sides[1][order[1]]).tobytes()]})
+
+    copy = F.explode(F.sequence(F.lit(0), F.when(F.col("label") == 1, copies[1]).otherwise(copies[0]) - 1))
+    dealt = texts.withColumn("copy", copy).withColumn("block", F.pmod(F.pmod(F.xxhash64("id"), F.lit(blocks)) + F.col("copy"), F.lit(blocks)))
+    return dealt.groupBy("block").applyInPandas(subtract, "pairs binary")
+
+
+def _fit(pairs: DataFrame, size: int, penalty: float = 1e-4, steps: int = 25) -> np.ndarray:
+    """The weights by which the first text of each pair most likely comes before the second.
+
+    That probability is the logistic function of the difference of two scores.
+    Each of Newton's steps adds up slope and curvature over all pairs.
+    """
+    weights = np.zeros(size)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((size + 1, size + 1))
+        for batch in batches:
+            for block in batch.column(0):
+                differences = np.frombuffer(block.as_buffer(), float).reshape(-1, size)
+                wrong = 1 / (1 + np.exp(np.clip(differences @ weights, -30, 30)))
+                total[:size, :size] += (differences * (wrong * (1 - wrong))[:, None]).T @ differences
+                total[size, :size] += differences.T @ wrong
+                total[size, size] += len(differences)
+        yield pa.RecordBatch.from_arrays([pa.array([total.ravel().tolist()])], names=["total"])
+
+    for _ in range(steps):
+        total = sum(np.array(row.total) for row in pairs.mapInArrow(add_up, "total array<double>").collect()).reshape(size + 1, size + 1)
+        total /= total[size, size]
+        step = np.linalg.solve(total[:size, :size] + penalty * np.eye(size), total[size, :size] - penalty * weights)
+        weights = weights + step
+        if np.abs(step).max() <= 1e-9 * np.abs(weights).max():
+            break
+    return weights
+
+
+def _between(scores: DataFrame, rank: int, n: int) -> float:
+    """The middle between the values of ``score`` at a rank, from 1, and the next one, out of ``n``.
+
+    Approximate percentiles enclose the two, and only what lies between those is counted value by value.
+    """
+    around = [max(0.0, rank / n - 1e-4), min(1.0, (rank + 1) / n + 1e-4)]
+    low, high = scores.agg(F.percentile_approx("score", around, 100_000)).first()[0]
+    below = scores.where(F.col("score") < low).count()
+    near = scores.where(F.col("score").between(low, high)).groupBy("score").count().orderBy("score").collect()
+    ends = below + np.cumsum([row["count"] for row in near])
+    return float(np.mean([near[int(np.searchsorted(ends, at))].score for at in (rank, rank + 1)]))
+
+
+def learn_quality(docs: DataFrame, labels: DataFrame, block: int = 10_000, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality") -> PairwiseRanking | None:
+    """The ranking of texts labelled 1 above texts labelled 0, fitted on all of them.
 
-    It is fitted on at most ``sample`` labelled ids of each kind, chosen by a hash
-    of the id; this bounds what reaches the driver, a row of features for each
-    text. The threshold follows the share of each kind among all labelled ids.
-    Ids with both labels, nulls and labels without a document are left
+    A task compares about ``block`` texts of each kind at once, and only sums
+    reach the driver. The threshold leaves the share of texts labelled 0 below
+    it. Ids with both labels, nulls and labels without a document are left
     out. Without texts of both kinds there is nothing to learn: None.
     """
-    known = labels.where(F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("id")).agg(F.min(label_col).alias("label"), F.max(label_col).alias("other")).where("label = other")
-    counts = dict(known.where(F.col("label").isin(0, 1)).groupBy("label").count().collect())
-    chosen = [known.where(F.col("label") == kind).orderBy(F.xxhash64("id"), "id").limit(sample) for kind in (1, 0)]
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(chosen[0].union(chosen[1]), "id")
-    rows = per_row(texts.select("label", "text"), lambda: lambda text: (features(text).tolist(),), "features array<double>").collect()
-    sides = [np.array([row[1] for row in rows if row[0] == kind]) for kind in (1, 0)]
-    weights = tuple(max(1.0, counts.get(kind, 0) / sample) for kind in (1, 0))
-    return PairwiseRanking(*sides, weights=weights) if len(sides[0]) and len(sides[1]) else None
+    known = labels.where(F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("id")).agg(F.min(label_col).alias("label"), F.max(label_col).alias("other")).where("label = other and label in (0, 1)")
+    made = per_row(docs.select(F.col(id_col).alias("id"), F.col(text_col)), lambda: lambda text: (features(text).tolist(),), "features array<double>")
+    texts = written(made.join(known, "id").select("id", F.col("label").cast("int").alias("label"), "features"), "quality-features")
+    counts = dict(texts.groupBy("label").count().collect())
+    if len(counts) < 2:
+        return None
+    weights = _fit(written(_pairs(texts, counts, block), "quality-pairs"), len(features(None)))
+    scores = per_row(texts.select("label", "features"), lambda: lambda values: (float(np.dot(values, weights)),), "score double")
+    return PairwiseRanking(weights, _between(scores, counts[0], sum(counts.values())))
 
 
 def score_quality(docs: DataFrame, ranking: PairwiseRanking | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
