@@ -137,20 +137,22 @@ def _split(beta, ar_lags, ma_lags, const):
 def _innovations(w: np.ndarray, c: float, ar: dict, ma: dict) -> np.ndarray:
     """Innovations of an ARMA on ``w`` by the recursion, zero before the start."""
     n = len(w)
-    e = np.zeros(n)
     p = max(ar) if ar else 0
-    ar_items = list(ar.items())
-    ma_items = list(ma.items())
     base = np.full(n, c)
-    for lag, a in ar_items:
+    for lag, a in ar.items():
         base[lag:] += a * w[:-lag]
-    for t in range(p, n):
-        v = w[t] - base[t]
+    e = w - base
+    e[:p] = 0.0
+    if not ma:
+        return e
+    ma_items, past = list(ma.items()), max(ma)
+    e = [0.0] * past + e.tolist()  # plain floats: numpy's cost more than the arithmetic
+    for t in range(past + p, past + n):
+        v = e[t]
         for lag, b in ma_items:
-            if t >= lag:
-                v -= b * e[t - lag]
+            v -= b * e[t - lag]
         e[t] = v
-    return e
+    return np.array(e[past:])
 
 
 def _aicc(sse: float, n: int, k: int) -> float:

@@ -562,43 +562,45 @@ def backtest(
         obs = _observed(pdf)
         if obs.empty:
             return _frame([], schema)
-        cuts = [(f, c) for f, c in _fold_cuts(obs["ds"].max(), folds, horizon, step)
-                if (obs["ds"] <= c).sum() >= max(min_train, 2)]
+        origin, dates, y = obs["ds"].min(), obs["ds"].to_numpy(), obs["y"].to_numpy(dtype=float)
+        days = _days(obs["ds"], origin).astype(int)
+        cuts = [(fold, cut, int(np.searchsorted(days, (cut - origin).days, "right")))
+                for fold, cut in _fold_cuts(obs["ds"].max(), folds, horizon, step)]
+        cuts = [(fold, cut, end) for fold, cut, end in cuts if end >= max(min_train, 2)]
         if not cuts:
             return _frame([], schema)
         orders = None
         if family == ARIMA:
-            grid, _ = _daily_grid(obs[obs["ds"] <= cuts[-1][1]])
+            grid, _ = _daily_grid(obs)  # gaps are filled from before them, so each fold's grid is a first part of it
             try:
-                orders = arima.search_orders(grid, m)
+                orders = arima.search_orders(grid[: days[cuts[-1][2] - 1] + 1], m)
             except (ValueError, np.linalg.LinAlgError):
                 orders = None  # each fold counts as failed
-        running = running_fits(obs, settings, [cut for _, cut in cuts]) if family == SEASONAL_TREND and is_linear(settings) else {}
-        rows = []
-        for fold, cut in cuts:
-            train = obs[obs["ds"] <= cut]
-            test = obs[(obs["ds"] > cut) & (obs["ds"] <= cut + pd.Timedelta(days=horizon))]
-            if test.empty:
+        running = running_fits(obs, settings, [cut for _, cut, _ in cuts]) if family == SEASONAL_TREND and is_linear(settings) else {}
+        parts = []
+        for fold, cut, end in cuts:
+            test = slice(end, int(np.searchsorted(days, (cut - origin).days + horizon, "right")))
+            n = test.stop - end
+            if not n:
                 continue
             try:
                 if family == ARIMA:
                     if orders is None:
                         raise ValueError("no orders fit")
-                    grid, idx = _daily_grid(train)
-                    state = arima.fit(grid, orders)
-                    steps = ((test["ds"] - idx[-1]) / pd.Timedelta(days=1)).astype(int).to_numpy()
+                    state = arima.fit(grid[: days[end - 1] + 1], orders)
+                    steps = days[test] - days[end - 1]
                     f, fl, fh = arima.forecast(state, int(steps.max()), settings.interval_width)
                     yhat, lo, hi = f[steps - 1], fl[steps - 1], fh[steps - 1]
                 else:
-                    state = running.get(cut) or _seasonal_trend_state(train, settings, _cap_of(pdf, "cap"))
-                    yhat, lo, hi = seasonal_trend.predict(state, _days(test["ds"], pd.Timestamp(state["origin"])))
+                    state = running.get(cut) or _seasonal_trend_state(obs[:end], settings, _cap_of(pdf, "cap"))
+                    yhat, lo, hi = seasonal_trend.predict(state, days[test].astype(float))
             except (ValueError, np.linalg.LinAlgError, FloatingPointError):
-                yhat = lo = hi = np.full(len(test), np.nan)
-            for i, (ds, y) in enumerate(zip(test["ds"], test["y"])):
-                rows.append({**key, "family": family, "period": m, "fold": fold, "cutoff": cut.date(),
-                             "ds": ds.date(), "y": float(y), "yhat": float(yhat[i]),
-                             "yhat_lower": float(lo[i]), "yhat_upper": float(hi[i])})
-        return _frame(rows, schema)
+                yhat = lo = hi = np.full(n, np.nan)
+            parts.append((np.full(n, fold), np.full(n, cut.to_datetime64()), dates[test], y[test], yhat, lo, hi))
+        if not parts:
+            return _frame([], schema)
+        columns = dict(zip(["fold", "cutoff", "ds", "y", "yhat", "yhat_lower", "yhat_upper"], map(np.concatenate, zip(*parts)), strict=True))
+        return pd.DataFrame(columns).assign(**key, family=family, period=m)[schema.fieldNames()]
 
     extra = ["cap"] if "cap" in series.columns else []
     data = fit_input(series, k, extra)
