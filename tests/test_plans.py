@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tidecast.plans import feed_jobs, forecast_jobs, run_jobs, series_jobs, table_jobs
+from tidecast.plans import feed_jobs, forecast_jobs, model_jobs, run_jobs, series_jobs, table_jobs
 
 JVM_ONLY = [
     series_jobs.rename_columns, series_jobs.cast_measurement, series_jobs.parse_date,
@@ -52,3 +52,8 @@ def test_one_run_of_a_store_prunes_to_its_partition(spark, tmp_path, small_dir):
     write_run_partition(series, root, "r2")
     plan = _plan(scan_run_partition(spark, root, "r1"))
     assert "PartitionFilters: [isnotnull(run_id" in plan and "(run_id" in plan and "= r1)" in plan
+
+
+@pytest.mark.parametrize("job", [model_jobs.predict, model_jobs.seasonal_trend_fit], ids=lambda j: j.__name__)
+def test_fits_and_dates_share_one_reading_of_the_exports(spark, small_dir, job):
+    assert "obs_value" not in _plan(job(spark, small_dir))

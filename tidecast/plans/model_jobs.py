@@ -32,6 +32,11 @@ def _series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series.observed(daily(spark, tables_dir))
 
 
+def _kept_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The observed series, written once for jobs that read it for a fit and for its dates."""
+    return _saved(_series(spark, tables_dir), f"{fresh_dir(spark, 'series')}/daily")
+
+
 def _with_caps(spark: SparkSession, tables_dir: str, s: DataFrame) -> DataFrame:
     """The series with its sensor's saturation cap (``value_cap``) as ``cap``."""
     caps = current_sensors(table(spark, tables_dir, "sensors")).select("sensor_code", F.col("value_cap").alias("cap"))
@@ -62,7 +67,7 @@ def arima_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def seasonal_trend_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every kind of trend and both kinds of seasonality per sensor; a saturating trend where its cap is known."""
-    s = _with_caps(spark, tables_dir, _series(spark, tables_dir))
+    s = _with_caps(spark, tables_dir, _kept_series(spark, tables_dir))
     kinds = search_space(s, KEYS, {"growth": ["linear", "flat"], "seasonality_mode": list(MODES)})
     saturating = search_space(s.where("cap is not null"), KEYS, {"growth": ["logistic"], "seasonality_mode": list(MODES)})
     return fc.fit_with_settings(s, kinds.union(saturating), KEYS, series.MIN_OBS)
@@ -87,7 +92,7 @@ def forecast_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def predict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fitted values over history and 30 days of forecasts with 95% intervals."""
-    s = _series(spark, tables_dir)
+    s = _kept_series(spark, tables_dir)
     models = fc.fit_seasonal_trend(s, KEYS, Settings())
     frame = join_on_keys(series.future_frame(s, KEYS, HORIZON, "day"), s, KEYS, how="left", extra=["ds"])
     return fc.predict(models, frame.drop("is_future"), KEYS, include_history=True)
@@ -180,7 +185,7 @@ def seasonal_trend_tuning_run(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def model_save_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Save each sensor's model under a run with an input example, load it, score 30 days."""
-    s = _series(spark, tables_dir)
+    s = _kept_series(spark, tables_dir)
     run_id = _new_run()
     root = fresh_dir(spark, "model_store")
     models = fc.fit_seasonal_trend(s, KEYS, Settings())
@@ -194,7 +199,7 @@ def model_save_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scheduled_forecast_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load each sensor's saved model and write history fit and 30-day forecast to a table."""
-    s = _series(spark, tables_dir)
+    s = _kept_series(spark, tables_dir)
     run_id = _new_run()
     root = fresh_dir(spark, "scoring")
     write_run_partition(fc.fit_seasonal_trend(s, KEYS, Settings()), f"{root}/models", run_id)
