@@ -41,8 +41,11 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The place of each piece of a document in sequences of 1,024 tokens."""
-    return pack_documents(docs, tokenizer_file(), capacity=1024)
+    """The place of each piece of a document in sequences of 1,024 tokens.
+
+    The encoder is a small one, since the earlier stages leave less memory in the same executors.
+    """
+    return pack_documents(docs, tokenizer_file(), capacity=1024, encoder_size=(250_000, 2_000_000))
 
 
 STAGES = [

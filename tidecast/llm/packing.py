@@ -18,11 +18,6 @@ from tidecast.llm.common import written
 from tidecast.llm.tokens import word_encoder
 
 
-#: Words that the encoder keeps and characters that it encodes at once: little, since packing
-#: comes after other stages in the same executors, whose heaps have grown by then.
-_ENCODER_SIZE = (250_000, 2_000_000)
-
-
 def best_two_fit(counts: dict[int, int], capacity: int) -> list[tuple[list[int], int]]:
     """How to fill sequences: lists of piece lengths, each with the number of sequences filled so.
 
@@ -77,7 +72,7 @@ def best_two_fit(counts: dict[int, int], capacity: int) -> list[tuple[list[int],
     return lists
 
 
-def _pieces(docs: DataFrame, tokenizer_json: str, end_id: int, capacity: int) -> DataFrame:
+def _pieces(docs: DataFrame, tokenizer_json: str, end_id: int, capacity: int, encoder_size: tuple[int, ...]) -> DataFrame:
     """Pieces of documents, each with its number among those of its length in the same task."""
     key = docs.schema.fields[0]
     names = ["piece", "start", "length", "ids_crc32", "task", "number"]
@@ -85,7 +80,7 @@ def _pieces(docs: DataFrame, tokenizer_json: str, end_id: int, capacity: int) ->
     schema = StructType([key, *(StructField(name, kind) for name, kind in zip(names, kinds, strict=True))])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, task, seen = word_encoder(tokenizer_json, *_ENCODER_SIZE), TaskContext.get().partitionId(), Counter()
+        encoder, task, seen = word_encoder(tokenizer_json, *encoder_size), TaskContext.get().partitionId(), Counter()
         for batch in batches:
             done = 0
             for ids, ends in encoder.batches(batch.column(1), end_id):
@@ -104,7 +99,7 @@ def _pieces(docs: DataFrame, tokenizer_json: str, end_id: int, capacity: int) ->
     return docs.mapInArrow(cut, schema)
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int = 2, id_col: str = "doc_id", text_col: str = "text", encoder_size: tuple[int, ...] = ()) -> DataFrame:
     """One row per piece of a document, with its place in a training sequence.
 
     Columns: the id, ``piece, start, length, ids_crc32, sequence_id, offset``.
@@ -112,14 +107,16 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id
     the query is built. A document is its token ids and ``end_id``. One of more
     than ``capacity`` ids is cut into full pieces behind a first one with the
     rest. A null text counts as empty: a piece with the end id alone. Repeated
-    rows are packed each on its own; other columns are ignored.
+    rows are packed each on its own; other columns are ignored. ``encoder_size``
+    may name how many words an encoder keeps and how many characters it encodes
+    at once; smaller numbers take less memory and more time.
 
     Only the number of pieces of each length, ``capacity`` numbers at most,
     reaches the driver, which plans how lengths share sequences. Each piece
     finds its place by its number among the pieces of its length.
     """
     texts = docs.select(F.col(id_col), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    pieces = written(_pieces(texts, Path(tokenizer).read_text(encoding="utf-8"), end_id, capacity), "pieces")
+    pieces = written(_pieces(texts, Path(tokenizer).read_text(encoding="utf-8"), end_id, capacity, encoder_size), "pieces")
     by_task = pieces.groupBy("task", "length").agg(F.count("*").alias("n"))
     before = F.sum("n").over(Window.partitionBy("length").orderBy("task")) - F.col("n")
     counts = {row.length: row.n for row in by_task.groupBy("length").agg(F.sum("n").alias("n")).collect()}
