@@ -158,16 +158,17 @@ def reading_alerts(lines: DataFrame, in_force: DataFrame, target: str, checkpoin
 
     ``in_force`` is a static table made by :func:`forecasts_in_force`. A line is
     matched by series, date and time of arrival, one forecast per family, so its
-    alerts don't depend on what else is in its batch.
+    alerts don't depend on what else is in its batch. Copies of a line raise equal
+    alerts, of which the first is kept: the state holds the alerts, not all lines.
     """
-    fresh = clean_lines(lines.dropDuplicates(list(LINE_ID))).where(F.col("date").isNotNull() & is_finite(F.col("measurement")))
+    fresh = clean_lines(lines).where(F.col("date").isNotNull() & is_finite(F.col("measurement")))
     fresh = fresh.select(*LINE_ID, F.col("sensor_code").alias("_sensor"), "date", F.col("measurement").alias("y"), "ingested_at")
     at = F.col("ingested_at")
     same = (F.col("_sensor") == F.col("sensor_code")) & (F.col("date") == F.col("ds"))
     current = (F.col("made_at") <= at) & (F.col("until").isNull() | (at < F.col("until")))
     alerts = fresh.join(in_force, same & current).where("y < yhat_lower or y > yhat_upper").select(
         *LINE_ID, "family", "sensor_code", "ds", "y", "ingested_at", "run_id", "yhat", "yhat_lower", "yhat_upper"
-    )
+    ).dropDuplicates([*LINE_ID, "family"])
     run_available(alerts.writeStream.format("parquet").option("path", target).outputMode("append"), checkpoint)
     return lines.sparkSession.read.schema(alerts.schema).parquet(target)
 
