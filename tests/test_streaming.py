@@ -119,6 +119,21 @@ def test_the_newest_forecast_before_a_line_arrives_is_in_force(spark, tmp_path):
     assert sorted((r.line_no, r.run_id) for r in alerts.collect()) == [(1, "a"), (3, "c"), (5, "c")]
 
 
+def test_line_ids_are_not_kept_in_state_for_alerts_and_accuracy(spark, tmp_path):
+    day, made = dt.date(2024, 5, 1), dt.datetime(2024, 4, 30)
+    stored = spark.createDataFrame([("r", "s", "f", made, day, 1.0, 0.0, 2.0)],
+                                   "run_id string, sensor_code string, family string, made_at timestamp, ds date, yhat double, yhat_lower double, yhat_upper double")
+    lines = [("x", n, "s", "5/1/2024", value, None, dt.datetime(2024, 5, 1)) for n, value in [(1, "1"), (2, "1.5"), (3, "5"), (3, "5")]]
+    live, schema = str(tmp_path / "live"), "source_file string, line_no int, sensor_code string, obs_date string, obs_value string, remarks string, ingested_at timestamp"
+    spark.createDataFrame(lines, schema).coalesce(1).write.parquet(live)
+    alerts = pipelines.reading_alerts(pipelines.stream_of(spark, live, schema), pipelines.forecasts_in_force(stored), str(tmp_path / "t1"), str(tmp_path / "c1"))
+    assert [r.line_no for r in alerts.collect()] == [3]
+    assert spark.read.format("statestore").load(str(tmp_path / "c1")).count() == 1
+    accuracy = pipelines.forecast_accuracy(pipelines.stream_of(spark, live, schema), stored.select("sensor_code", "family", "ds", "yhat"), str(tmp_path / "t2"), str(tmp_path / "c2"))
+    assert [(r.n, r.mae) for r in accuracy.collect()] == [(1, pytest.approx(1.5))]
+    assert not os.path.exists(tmp_path / "c2" / "state")
+
+
 def test_the_hourly_table_grows_by_the_hours_that_changed(spark, tmp_path):
     def message(number, minute, value, arrived):
         return number, 1, number, dt.datetime(2024, 5, 1, minute // 60, minute % 60), value, dt.datetime(2024, 5, 1, 8, arrived)

@@ -15,9 +15,10 @@ Two kinds of sink are used:
   twice. The current table is resolved from the log when read.
 
 De-duplication keeps what it has seen in the streaming state store
-(partitioned by id, checkpointed with the query): the line ids for export
-lines, and the earliest arrival and value per message id for telemetry. It
-never re-reads the target, so each batch costs in proportion to the batch.
+(partitioned by id, checkpointed with the query): the line ids for clean
+lines, those of alerts for alerts, and the earliest arrival and value per
+message id for telemetry. It never re-reads the target, so each batch costs
+in proportion to the batch. Only running accuracy drops copies from its log.
 """
 
 from __future__ import annotations
@@ -99,31 +100,26 @@ def upsert_lines(lines: DataFrame, target: str, checkpoint: str) -> DataFrame:
 def forecast_accuracy(lines: DataFrame, forecasts: DataFrame, target: str, checkpoint: str) -> DataFrame:
     """Running accuracy per sensor and family as actuals stream in.
 
-    Each batch adds its lines' finite sums and counts per sensor and date to
-    a log, then recomputes the accuracy of the sensors it touched (their
-    daily means joined to the stored forecasts) and logs it; the current
-    accuracy of a sensor and family is the one from the latest batch that
-    touched it. ``forecasts`` is a static ``sensor_code, family, ds, yhat``
-    table.
+    Each batch adds its lines to a log, then recomputes the accuracy of the
+    sensors it touched (their daily means joined to the stored forecasts) and
+    logs it; the current accuracy of a sensor and family is the one from the
+    latest batch that touched it. Copies of a line are dropped when the log is
+    read, so no state is kept. ``forecasts`` is a static ``sensor_code, family,
+    ds, yhat`` table.
     """
     spark = lines.sparkSession
-    sums_root, acc_root = f"{target}/daily_sums", f"{target}/accuracy"
-    m = F.col("measurement")
-    fresh = clean_lines(lines.dropDuplicates(list(LINE_ID))).where(F.col("date").isNotNull())
+    lines_root, acc_root = f"{target}/lines", f"{target}/accuracy"
+    usable = F.col("date").isNotNull() & is_finite(F.col("measurement"))
+    values = clean_lines(lines).where(usable).select(*LINE_ID, "sensor_code", F.col("date").alias("ds"), F.col("measurement").alias("y"))
+    schema = ", ".join(f"{name} {kind}" for name, kind in values.dtypes)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        sums = batch.groupBy("sensor_code", F.col("date").alias("ds")).agg(
-            F.sum(F.when(is_finite(m), m)).alias("s"), F.count(F.when(is_finite(m), 1)).alias("c")
-        )
-        write_batch(sums, sums_root, batch_id)
-        touched = read_log(spark, sums_root).where(F.col(BATCH) == batch_id).select("sensor_code").distinct()
-        all_sums = read_log(spark, sums_root).where(F.col(BATCH) <= batch_id)
-        daily = (
-            all_sums.join(touched, all_sums["sensor_code"].eqNullSafe(touched["sensor_code"]), "left_semi")
-            .groupBy("sensor_code", "ds")
-            .agg(F.try_divide(F.sum("s"), F.sum("c")).alias("y"))
-            .where(is_finite(F.col("y")))
-        )
+        write_batch(batch, lines_root, batch_id)
+        known = read_log(spark, lines_root, schema).where(F.col(BATCH) <= batch_id)
+        if batch_id:  # the first batch has all lines so far
+            touched = read_log(spark, lines_root, schema).where(F.col(BATCH) == batch_id).select("sensor_code").distinct()
+            known = known.join(touched, known["sensor_code"].eqNullSafe(touched["sensor_code"]), "left_semi")
+        daily = known.dropDuplicates(list(LINE_ID)).groupBy("sensor_code", "ds").agg(F.avg("y").alias("y")).where(is_finite(F.col("y")))
         e = F.col("y") - F.col("yhat")
         acc = (
             forecasts.join(daily, on=["sensor_code", "ds"])
@@ -137,7 +133,7 @@ def forecast_accuracy(lines: DataFrame, forecasts: DataFrame, target: str, check
         )
         write_batch(acc, acc_root, batch_id)
 
-    run_available(fresh.writeStream.foreachBatch(update), checkpoint)
+    run_available(values.writeStream.foreachBatch(update), checkpoint)
     return latest_per_key(read_log(spark, acc_root), ["sensor_code", "family"], ["n", "rmse", "mae", "last_ds"])
 
 
