@@ -49,6 +49,26 @@ def test_order_search_finds_weekly_differencing():
     assert orders["D"] == 1
 
 
+def test_order_search_decomposes_no_candidate_of_its_own(monkeypatch):
+    y = 20 + np.random.default_rng(3).normal(0, 1, 900).cumsum()
+    calls, full = [], np.linalg.lstsq
+    monkeypatch.setattr(np.linalg, "lstsq", lambda *a, **k: calls.append(1) or full(*a, **k))
+    arima.search_orders(y, 7)
+    assert not calls
+    constant = arima.search_orders(np.full(900, 3.0), 7)  # singular, so solved one by one
+    assert calls and constant["p"] == constant["q"] == 0
+
+
+@pytest.mark.parametrize("ma", [{1: 0.4}, {1: -0.9, 2: 0.3, 7: 0.5}, {70: 0.8}])
+@pytest.mark.parametrize("n", [1, 63, 64, 500])
+def test_innovations_by_blocks_are_those_of_the_recursion(ma, n):
+    w = np.random.default_rng(n).normal(0, 1, n)
+    expected = w - 0.1
+    for t in range(n):
+        expected[t] -= sum(b * expected[t - lag] for lag, b in ma.items() if lag <= t)
+    np.testing.assert_allclose(arima._innovations(w, 0.1, {}, ma), expected, rtol=1e-9, atol=1e-12)
+
+
 def test_flat_model_is_the_mean():
     rng = np.random.default_rng(4)
     y = rng.normal(10, 2, 200)

@@ -27,6 +27,8 @@ import numpy as np
 
 KPSS_CRITICAL_5PCT = 0.463
 SEASONAL_STRENGTH_THRESHOLD = 0.64
+MIN_EIGENVALUE = 1e-8
+BLOCK = 64
 
 
 def difference(y: np.ndarray, d: int, D: int = 0, m: int = 1) -> np.ndarray:
@@ -96,6 +98,8 @@ def _is_stable(coefs: dict[int, float]) -> bool:
     if not coefs:
         return True
     top = max(coefs)
+    if sum(map(abs, coefs.values())) * (1.0 + 1e-6) ** top < 1.0:
+        return True  # the sum can't reach 1 that close to the circle
     poly = np.zeros(top + 1)
     poly[0] = 1.0
     for lag, a in coefs.items():
@@ -104,10 +108,27 @@ def _is_stable(coefs: dict[int, float]) -> bool:
     return bool(np.all(np.abs(roots) > 1.0 + 1e-6))
 
 
+def _solve(gram: np.ndarray, moments: np.ndarray) -> np.ndarray | None:
+    """Least-squares coefficients from normal equations; None where these are too close to singular to be trusted."""
+    scale = np.sqrt(gram.diagonal())
+    if not len(scale) or not (np.isfinite(scale).all() and scale.all()):
+        return None
+    scaled = gram / np.outer(scale, scale)
+    if np.linalg.eigvalsh(scaled)[0] < MIN_EIGENVALUE:
+        return None
+    return np.linalg.solve(scaled, moments / scale) / scale
+
+
+def _least_squares(x: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Coefficients of the columns of ``x``, by a full decomposition only where normal equations would lose digits."""
+    beta = _solve(x.T @ x, x.T @ target)
+    return np.linalg.lstsq(x, target, rcond=None)[0] if beta is None else beta
+
+
 def _long_ar_residuals(w: np.ndarray, k: int) -> np.ndarray:
     n = len(w)
     x = np.column_stack([np.ones(n - k)] + [w[k - i: n - i] for i in range(1, k + 1)])
-    beta = np.linalg.lstsq(x, w[k:], rcond=None)[0]
+    beta = _least_squares(x, w[k:])
     e = np.zeros(n)
     e[k:] = w[k:] - x @ beta
     return e
@@ -122,7 +143,7 @@ def _arma_regression(w, e, ar_lags, ma_lags, const, start):
     if not cols:
         return np.zeros(0), target
     x = np.column_stack(cols)
-    beta = np.linalg.lstsq(x, target, rcond=None)[0]
+    beta = _least_squares(x, target)
     return beta, target - x @ beta
 
 
@@ -145,14 +166,31 @@ def _innovations(w: np.ndarray, c: float, ar: dict, ma: dict) -> np.ndarray:
     e[:p] = 0.0
     if not ma:
         return e
-    ma_items, past = list(ma.items()), max(ma)
-    e = [0.0] * past + e.tolist()  # plain floats: numpy's cost more than the arithmetic
-    for t in range(past + p, past + n):
-        v = e[t]
-        for lag, b in ma_items:
-            v -= b * e[t - lag]
-        e[t] = v
-    return np.array(e[past:])
+    e[p:] = _without_ma(e[p:], ma)
+    return e
+
+
+def _without_ma(x: np.ndarray, ma: dict) -> np.ndarray:
+    """``e`` of ``x_t = e_t + sum b_i e_(t-i)``, zero before the start.
+
+    A block of values depends on those before it through the last ``max(ma)``
+    of them alone, so the recursion runs over blocks instead of single values.
+    """
+    past, size = max(ma), max(BLOCK, max(ma))
+    response = [0.0] * (past - 1) + [1.0]  # of e to a single 1 in x
+    for _ in range(size - 1):
+        response.append(-sum(b * response[-lag] for lag, b in ma.items()))
+    steps = np.arange(size)
+    behind = steps[:, None] - steps
+    within = np.where(behind >= 0, np.array(response[past - 1:])[np.maximum(behind, 0)], 0.0)
+    carried = np.zeros((size, past))
+    for lag, b in ma.items():
+        carried[steps[:lag], past - lag + steps[:lag]] = -b
+    carried = within @ carried
+    blocks = np.concatenate([x, np.zeros(-len(x) % size)]).reshape(-1, size) @ within.T
+    for before, block in zip(blocks, blocks[1:]):
+        block += carried @ before[-past:]
+    return blocks.ravel()[: len(x)]
 
 
 def _aicc(sse: float, n: int, k: int) -> float:
@@ -179,19 +217,30 @@ def search_orders(y: np.ndarray, m: int, max_p: int = 3, max_q: int = 3, max_P:
     if n - start < 10:
         return {"p": 0, "d": d, "q": 0, "P": 0, "D": D, "Q": 0, "m": m, "const": d + D <= 1 and n > 0, "search": "too_short"}
     e = _long_ar_residuals(w, k_long)
-    best, best_aicc = None, math.inf
     consts = [False, True] if d + D <= 1 else [False]
+    all_ar, all_ma = _lags(max_p, max_P, m), _lags(max_q, max_Q, m)
+    target = w[start:]
+    x = np.column_stack([np.ones(n - start), *[w[start - lag: n - lag] for lag in all_ar], *[e[start - lag: n - lag] for lag in all_ma]])
+    gram, moments, squares = x.T @ x, x.T @ target, float(target @ target)
+    sound = _solve(gram, moments) is not None  # then so is every choice of columns
+    ranked = []
     for p, q, P, Q, const in itertools.product(range(max_p + 1), range(max_q + 1), range(max_P + 1),
                                                 range(max_Q + 1), consts):
         ar_lags, ma_lags = _lags(p, P, m), _lags(q, Q, m)
-        beta, resid = _arma_regression(w, e, ar_lags, ma_lags, const, start)
-        _, ar, ma = _split(beta, ar_lags, ma_lags, const)
-        if not (_is_stable(ar) and _is_stable({k: -v for k, v in ma.items()})):
-            continue
-        score = _aicc(float(resid @ resid), len(resid), len(beta) + 1)
-        if score < best_aicc:
-            best, best_aicc = {"p": p, "d": d, "q": q, "P": P, "D": D, "Q": Q, "m": m, "const": const}, score
-    return best or {"p": 0, "d": d, "q": 0, "P": 0, "D": D, "Q": 0, "m": m, "const": d + D <= 1}
+        at = [0] * const + [1 + all_ar.index(lag) for lag in ar_lags] + [1 + len(all_ar) + all_ma.index(lag) for lag in ma_lags]
+        beta = np.linalg.solve(gram[np.ix_(at, at)], moments[at]) if sound else None
+        sse = squares - float(beta @ moments[at]) if sound else 0.0
+        if sse <= 1e-6 * squares:  # too small a difference of large sums
+            beta, resid = _arma_regression(w, e, ar_lags, ma_lags, const, start)
+            sse = float(resid @ resid)
+        score = _aicc(sse, n - start, len(beta) + 1)
+        if score < math.inf:
+            orders = {"p": p, "d": d, "q": q, "P": P, "D": D, "Q": Q, "m": m, "const": const}
+            ranked.append((score, orders, _split(beta, ar_lags, ma_lags, const)))
+    for _, orders, (_, ar, ma) in sorted(ranked, key=lambda candidate: candidate[0]):
+        if _is_stable(ar) and _is_stable({k: -v for k, v in ma.items()}):
+            return orders
+    return {"p": 0, "d": d, "q": 0, "P": 0, "D": D, "Q": 0, "m": m, "const": d + D <= 1}
 
 
 def _expand(ar: dict, d: int, D: int, m: int) -> np.ndarray:
