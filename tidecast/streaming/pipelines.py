@@ -119,7 +119,7 @@ def forecast_accuracy(lines: DataFrame, forecasts: DataFrame, target: str, check
         if batch_id:  # the first batch has all lines so far
             touched = read_log(spark, lines_root, schema).where(F.col(BATCH) == batch_id).select("sensor_code").distinct()
             known = known.join(touched, known["sensor_code"].eqNullSafe(touched["sensor_code"]), "left_semi")
-        daily = known.dropDuplicates(list(LINE_ID)).groupBy("sensor_code", "ds").agg(F.avg("y").alias("y")).where(is_finite(F.col("y")))
+        daily = known.drop(BATCH).distinct().groupBy("sensor_code", "ds").agg(F.avg("y").alias("y")).where(is_finite(F.col("y")))
         e = F.col("y") - F.col("yhat")
         acc = (
             forecasts.join(daily, on=["sensor_code", "ds"])
