@@ -57,3 +57,7 @@ def test_one_run_of_a_store_prunes_to_its_partition(spark, tmp_path, small_dir):
 @pytest.mark.parametrize("job", [model_jobs.predict, model_jobs.seasonal_trend_fit], ids=lambda j: j.__name__)
 def test_fits_and_dates_share_one_reading_of_the_exports(spark, small_dir, job):
     assert "obs_value" not in _plan(job(spark, small_dir))
+
+
+def test_lines_are_shuffled_once_for_the_daily_series(spark, small_dir):
+    assert _plan(series_jobs.mean_by_time(spark, small_dir)).count("Exchange hashpartitioning") == 1

@@ -23,7 +23,7 @@ MDY_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
 
 def trim_space(c: Column) -> Column:
     """Remove leading and trailing white space of any kind (spaces, tabs)."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.trim(c, F.lit(" \t\n\x0b\f\r"))
 
 
 def parse_decimal(c: Column) -> Column:
@@ -48,10 +48,10 @@ def parse_mdy_date(c: Column, pattern: str = "M/d/yyyy") -> Column:
     patterns are handed to Spark's strict parser as they are; the pattern is
     never guessed.
     """
-    parsed = F.try_to_date(c, pattern)
-    if pattern == "M/d/yyyy":
-        return F.when(c.rlike(MDY_PATTERN), parsed)
-    return parsed
+    if pattern == "M/d/yyyy":  # read as year-month-day, which takes Spark half the time of a pattern
+        iso = F.concat(F.substring_index(c, "/", -1), F.lit("-"), F.translate(F.substring_index(c, "/", 2), "/", "-"))
+        return F.when(c.rlike(MDY_PATTERN), iso.try_cast("date"))
+    return F.try_to_date(c, pattern)
 
 
 def is_finite(c: Column) -> Column:

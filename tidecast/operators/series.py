@@ -130,13 +130,16 @@ def mean_by_time(
 def daily_series(readings: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
     """Raw export lines to the daily series ``keys..., ds, y``.
 
-    Copies of a line are identical, so the lines are de-duplicated with a
-    plain ``distinct`` over the few columns the series needs: a hash
-    aggregate with no buffers, instead of a sort-based one carrying every
-    column of the line.
+    Copies of a line are identical, so a line is known by a 64-bit hash of its
+    id and text beside its series, date and number. Lines are shuffled once, in
+    this short form, by series and date: copies meet there, and so do the lines
+    of a mean. If all lines are one series, dates are too few to spread them
+    evenly, so its lines go by their hash too.
     """
-    needed = [*LINE_ID, *[k for k in _keys(keys) if k not in LINE_ID], "obs_date", "obs_value"]
-    lines = clean_lines(readings.select(*needed).distinct()).select(*_keys(keys), "date", "measurement")
+    k = _keys(keys)
+    line = F.xxhash64(*LINE_ID, "obs_date", "obs_value").alias("_line")
+    lines = clean_lines(readings.select(*k, "obs_date", "obs_value", line)).where(F.col("date").isNotNull())
+    lines = lines.repartition(*k, "date", *([] if k else ["_line"])).distinct()
     return mean_by_time(lines, keys)
 
 
