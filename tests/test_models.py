@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 import numpy as np
 import pytest
 
@@ -129,3 +131,11 @@ def test_boolean_and_digit_seasonality_settings():
     assert seasonal_trend.seasonality_order("false", 3) == 0
     with pytest.raises(ValueError):
         seasonal_trend.seasonality_order("weekly", 3)
+
+
+def test_a_saved_trend_model_is_small_and_keeps_its_intervals():
+    days = np.arange(1200.0)
+    state = seasonal_trend.fit(days, 8 + np.sin(days / 58) + np.cos(days * 1.7), seasonal_trend.Settings())
+    assert len(json.dumps(state)) < 20_000
+    rows = {**state, "cov": seasonal_trend._unpacked(state["cov"], len(state["theta"])).tolist()}
+    assert np.array_equal(seasonal_trend.predict(state, days), seasonal_trend.predict(rows, days))

@@ -17,6 +17,7 @@ grouped pandas functions.
 
 from __future__ import annotations
 
+import base64
 import math
 from dataclasses import asdict, dataclass, replace
 from statistics import NormalDist
@@ -143,6 +144,23 @@ class _Design:
         return g * (1.0 + s), jac
 
 
+def _packed(cov: np.ndarray) -> str:
+    """One half of a symmetric matrix with all its digits, in a quarter of the space of its numbers as text.
+
+    The covariance is nearly all of a saved model.
+    """
+    return base64.b64encode(cov[np.triu_indices(len(cov))].astype("<f8").tobytes()).decode()
+
+
+def _unpacked(cov: str | list, size: int) -> np.ndarray:
+    """The whole matrix; models saved with a list of its rows are read too."""
+    if isinstance(cov, list):
+        return np.asarray(cov, dtype=float)
+    half = np.zeros((size, size))
+    half[np.triu_indices(size)] = np.frombuffer(base64.b64decode(cov), dtype="<f8")
+    return half + np.triu(half, 1).T
+
+
 def _changepoints(t: np.ndarray, n: int, span: float) -> np.ndarray:
     """Up to ``n`` changepoints at evenly spaced rows of the first ``span`` of history."""
     hist = int(math.floor(len(t) * span))
@@ -220,7 +238,7 @@ def fit(t_days: np.ndarray, y: np.ndarray, settings: Settings, cap: float | None
         "cap": cap,
         "changepoints": design.cp.tolist(),
         "theta": theta.tolist(),
-        "cov": cov.tolist(),
+        "cov": _packed(cov),
         "sigma": sigma,
         "n": n,
     }
@@ -295,7 +313,7 @@ class NormalEquations:
             "cap": None,
             "changepoints": self.design.cp[self.design.cp <= last_changepoint].tolist(),
             "theta": theta.tolist(),
-            "cov": np.linalg.pinv(products + np.diag(self.design.penalty()[at]), hermitian=True).tolist(),
+            "cov": _packed(np.linalg.pinv(products + np.diag(self.design.penalty()[at]), hermitian=True)),
             "sigma": math.sqrt(error / max(self.n - len(at), 1)),
             "n": self.n,
         }
@@ -306,7 +324,7 @@ def predict(state: dict, t_days: np.ndarray) -> tuple[np.ndarray, np.ndarray, np
     settings = Settings(**state["settings"])
     design = _Design(settings, state["t_scale"], np.asarray(state["changepoints"], dtype=float))
     theta = np.asarray(state["theta"], dtype=float)
-    cov = np.asarray(state["cov"], dtype=float)
+    cov = _unpacked(state["cov"], len(theta))
     y_scale = state["y_scale"]
     cap_s = None if state["cap"] is None else state["cap"] / y_scale
     pred, jac = design.evaluate(theta, np.asarray(t_days, dtype=float), cap_s)
