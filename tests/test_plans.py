@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from tidecast.operators import daily_state
 from tidecast.plans import feed_jobs, forecast_jobs, model_jobs, run_jobs, series_jobs, table_jobs
 
 JVM_ONLY = [
@@ -61,3 +62,8 @@ def test_fits_and_dates_share_one_reading_of_the_exports(spark, small_dir, job):
 
 def test_lines_are_shuffled_once_for_the_daily_series(spark, small_dir):
     assert _plan(series_jobs.mean_by_time(spark, small_dir)).count("Exchange hashpartitioning") == 1
+
+
+def test_kept_lines_are_compared_without_their_text(spark, small_dir):
+    kept = daily_state.typed_lines(series_jobs.readings(spark, small_dir))
+    assert [name for name, kind in kept.dtypes if kind == "string"] == ["source_file", "sensor_code"]

@@ -39,16 +39,19 @@ def matching(rows: DataFrame, others: DataFrame, columns: list[str] | tuple[str,
     return rows.alias("a").join(others.alias("b"), same, how)
 
 
-def counting_lines(readings: DataFrame) -> DataFrame:
-    """Each export line with a real date and a finite number, once, with the UTC day on which it was loaded."""
-    needed = readings.select(*LINE_ID, "sensor_code", "obs_date", "obs_value", "ingested_at").dropDuplicates(list(LINE_ID))
-    dated = clean_lines(needed).where(F.col("date").isNotNull() & is_finite(F.col("measurement")))
-    return dated.select(
+def typed_lines(readings: DataFrame) -> DataFrame:
+    """Export lines in the short form that is kept: date, number and the UTC day on which they were loaded."""
+    return clean_lines(readings.select(*LINE_ID, "sensor_code", "obs_date", "obs_value", "ingested_at")).select(
         *LINE_ID, "sensor_code", F.col("date").alias("ds"), utc_date(F.col("ingested_at")).alias("load_date"),
         F.col("measurement").alias("value"), F.trunc("date", "month").alias("month"),
     )
 
 
+def counting(lines: DataFrame) -> DataFrame:
+    """Lines with a real date and a finite number."""
+    return lines.where(F.col("ds").isNotNull() & is_finite(F.col("value")))
+
+
 def add_load(readings: DataFrame, root: str, load: int) -> None:
     """Bring the kept tables up to date with the export lines of one load.
 
@@ -59,8 +62,9 @@ def add_load(readings: DataFrame, root: str, load: int) -> None:
     """
     spark = readings.sparkSession
     lines, revisions = f"{root}/lines", f"{root}/revisions"
-    brought = counting_lines(readings)
-    months = months_of(brought)
+    typed = typed_lines(readings)
+    months = months_of(counting(typed))
+    brought = counting(typed.dropDuplicates(list(LINE_ID)))
     known = read_loads(spark, lines, LINE_SCHEMA).where((F.col(LOAD) < load) & F.col("month").isin(months))
     write_load(matching(brought, known.select(*LINE_ID), LINE_ID, "left_anti"), lines, load, by="month")
 
