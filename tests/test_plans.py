@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tidecast.operators import daily_state
-from tidecast.plans import feed_jobs, forecast_jobs, model_jobs, run_jobs, series_jobs, table_jobs
+from tidecast.plans import feed_jobs, forecast_jobs, model_jobs, run_jobs, selection_jobs, series_jobs, table_jobs
 
 JVM_ONLY = [
     series_jobs.rename_columns, series_jobs.cast_measurement, series_jobs.parse_date,
@@ -64,6 +64,11 @@ def test_lines_are_shuffled_once_for_the_daily_series(spark, small_dir):
     assert _plan(series_jobs.mean_by_time(spark, small_dir)).count("Exchange hashpartitioning") == 1
 
 
+def test_series_of_a_load_are_found_without_shuffling_its_lines(spark, small_dir):
+    plan = _plan(selection_jobs.series_with_numbers(series_jobs.readings(spark, small_dir)))
+    assert plan.count("Exchange") == 1 and plan.count("HashAggregate") == 2 and "source_file" not in plan
+
+
 def test_kept_lines_are_compared_without_their_text(spark, small_dir):
     kept = daily_state.typed_lines(series_jobs.readings(spark, small_dir))
     assert [name for name, kind in kept.dtypes if kind == "string"] == ["source_file", "sensor_code"]

@@ -158,6 +158,12 @@ def forecast_one_series(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame
     return out.select(*k, "ds", F.col("y").isNull().alias("is_future"), "y", "yhat", "yhat_lower", "yhat_upper")
 
 
+def series_with_numbers(lines: DataFrame) -> DataFrame:
+    """The series for which export lines bring a dated number; tasks reduce their lines to series before the shuffle."""
+    counts = F.col("date").isNotNull() & is_finite(F.col("measurement"))
+    return series.clean_lines(lines.select(*KEYS, "obs_date", "obs_value")).where(counts).select(*KEYS).distinct()
+
+
 def refit_changed(lines: DataFrame, new: DataFrame, models_path: str, load: str) -> None:
     """Fit the series that a load of export lines changed and keep their models as that load's.
 
@@ -166,9 +172,8 @@ def refit_changed(lines: DataFrame, new: DataFrame, models_path: str, load: str)
     stay as they are. Loads are named in ascending order, and repeating one
     writes its own models again.
     """
-    brought = series.observed(series.daily_series(new, KEYS)).select(*KEYS).distinct()
-    every_day = series.daily_series(lines, KEYS)
-    changed = join_on_keys(_long_enough(series.observed(every_day), series.series_catalog(every_day, KEYS)), brought, KEYS)
+    every_day = _saved(series.daily_series(lines, KEYS), f"{fresh_dir(lines.sparkSession, 'refit_series')}/daily")
+    changed = join_on_keys(_long_enough(series.observed(every_day), series.series_catalog(every_day, KEYS)), series_with_numbers(new), KEYS)
     write_run_partition(fc.fit_seasonal_trend(changed, KEYS, Settings()), models_path, load)
 
 
@@ -180,6 +185,7 @@ def kept_models(lines: DataFrame, models_path: str, load: str) -> DataFrame:
         F.count("*").cast("int").alias("model_version"), F.max(F.col("run_id") == load).alias("refitted"), F.max_by(F.struct(*fc.MODEL_COLUMNS), "run_id").alias("_m")
     )
     catalog = series.series_catalog(series.daily_series(lines, KEYS), KEYS).select(*KEYS, "n_obs", F.col("ds_max").alias("last_ds"))
+    catalog = _saved(catalog, f"{fresh_dir(lines.sparkSession, 'kept_models')}/catalog")
     next_day = catalog.where("last_ds is not null").select(*KEYS, F.date_add("last_ds", 1).alias("ds"))
     ahead = fc.predict(latest.select(*KEYS, "_m.*"), next_day, KEYS).select(*KEYS, F.col("yhat").alias("next_yhat"))
     rows = join_on_keys(join_on_keys(catalog, latest.drop("_m"), KEYS, how="left"), ahead, KEYS, how="left")
