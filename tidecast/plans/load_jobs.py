@@ -9,7 +9,7 @@ from tidecast.operators import daily_state, resumable, series
 from tidecast.operators import forecasting as fc
 from tidecast.operators.series import MIN_OBS, join_on_keys
 from tidecast.plans.common import KEYS, readings
-from tidecast.plans.model_jobs import HORIZON
+from tidecast.plans.model_jobs import HORIZON, _saved
 from tidecast.plans.series_jobs import CLEAN_LINE_VALUES_SQL
 from tidecast.sources.io import fresh_dir, scan_run_partition, sink_table
 
@@ -30,7 +30,7 @@ def forecast_run(lines: DataFrame, root: str, run_id: str, table_name: str, most
     ``most`` is the share of the waiting series' parts to fit in this call.
     """
     spark, models = lines.sparkSession, f"{root}/models"
-    every_day = series.observed(series.daily_series(lines, KEYS))
+    every_day = _saved(series.observed(series.daily_series(lines, KEYS)), f"{fresh_dir(spark, 'run_series')}/daily")
     long_enough = every_day.groupBy(*KEYS).agg(F.count("*").alias("n")).where(F.col("n") >= MIN_OBS).select(*KEYS)
     s = join_on_keys(every_day, long_enough, KEYS)
     if not resumable.fit_unfinished(s, KEYS, lambda part: fc.fit_seasonal_trend(part, KEYS), models, run_id, fresh_dir(spark, "series_parts"), most=most):
