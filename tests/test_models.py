@@ -139,3 +139,16 @@ def test_a_saved_trend_model_is_small_and_keeps_its_intervals():
     assert len(json.dumps(state)) < 20_000
     rows = {**state, "cov": seasonal_trend._unpacked(state["cov"], len(state["theta"])).tolist()}
     assert np.array_equal(seasonal_trend.predict(state, days), seasonal_trend.predict(rows, days))
+
+
+@pytest.mark.parametrize("growth", ["flat", "linear"])
+def test_multiplying_seasons_that_never_change_are_solved_in_few_steps(growth):
+    """Daily terms of one value a day are a level beside the trend; more steps must find no better split of the two."""
+    rng = np.random.default_rng(3)
+    t = np.arange(700.0)
+    y = (20 + 0.01 * t) * (1 + 0.2 * np.sin(2 * np.pi * t / 7)) + rng.normal(0, 1, len(t))
+    settings = seasonal_trend.Settings(growth=growth, seasonality_mode="multiplicative", yearly_seasonality="false", daily_seasonality="true")
+    few, many = (seasonal_trend.fit(t, y, settings, max_iter=n) for n in (25, 2000))
+    assert few["theta"] == many["theta"]
+    ahead = np.arange(700.0, 730.0)
+    assert np.allclose(seasonal_trend.predict(few, ahead)[0], (20 + 0.01 * ahead) * (1 + 0.2 * np.sin(2 * np.pi * ahead / 7)), atol=3 if growth == "linear" else 8)
