@@ -96,3 +96,14 @@ def test_proposals_have_the_highest_sums_of_choice_scores(spark):
         assert [total[number] for _, number in chosen] == pytest.approx(sorted(total.values(), reverse=True)[:5])
     plan = next_candidates(series, ["s"], 5, seed=3)._jdf.queryExecution().executedPlan().toString()
     assert "Join" not in plan and "Window" not in plan
+
+
+def test_daily_terms_of_one_value_a_day_need_no_equation():
+    """They repeat the trend's level, so a model solved without them is the same model."""
+    days, y = _history(500)
+    settings = Settings(yearly_seasonality="false", weekly_seasonality="3", daily_seasonality="true")
+    sums = NormalEquations.of(days, y, settings)
+    every = sums.chosen(settings)
+    fewer = every[sums.needed()[every]]
+    assert len(every) - len(fewer) == 8
+    np.testing.assert_allclose(sums.columns(days)[:, fewer] @ sums.solve(fewer), sums.columns(days)[:, every] @ sums.solve(every), atol=1e-8)
